@@ -33,17 +33,22 @@ class Warehouse:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
-    def as_of(self) -> dt.datetime:
-        """Reporting time for this folder: the start of the hour after the newest bar.
+    def as_of(self, table: str = "prices", column: str = "timestamp") -> dt.datetime:
+        """Reporting time for this folder: the start of the hour after the newest value
+        of `table.column` (by default the newest bar).
 
         Falls back to the current wall clock for an empty table.
         """
-        newest = self.prices.agg(F.max("timestamp")).first()[0]
+        newest = getattr(self, table).agg(F.max(column)).first()[0]
         if newest is None:
             return dt.datetime.now(dt.timezone.utc)
         newest = to_utc(newest)
         return newest.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
 
+    def log_as_of(self) -> dt.datetime:
+        """Reporting time for collector reports: the hour after the newest ingest_log event."""
+        return self.as_of("ingest_log", "event_ts")
+
     def time_bounds(self) -> tuple[dt.datetime | None, dt.datetime | None]:
         row = self.prices.agg(F.min("timestamp"), F.max("timestamp")).first()
         return to_utc(row[0]), to_utc(row[1])
