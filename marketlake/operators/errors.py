@@ -71,3 +71,31 @@ def error_summary(errors: DataFrame) -> DataFrame:
     return (grouped.select("collector_name", "error_category", "error_hour", "error_count", "first_occurrence",
                            "last_occurrence", messages.alias("sample_messages"))
             .orderBy(F.desc("error_hour"), F.desc("error_count"), F.asc("collector_name"), F.asc("error_category")))
+
+
+_CATEGORY_CASE = "CASE " + " ".join(
+    "WHEN " + " OR ".join(f"contains(lower(error_message), '{w}')" for w in words) + f" THEN '{category}'"
+    for category, words in CATEGORY_KEYWORDS) + " ELSE 'UNKNOWN' END"
+
+ERROR_TRIAGE_SQL = """
+WITH as_of AS (
+    SELECT date_trunc('hour', max(timezone('UTC', error_timestamp))) + INTERVAL 1 HOUR AS now FROM collection_errors
+)
+SELECT error_id, collector_name, timezone('UTC', error_timestamp) AS error_timestamp, error_message,
+       coalesce(error_category, """ + _CATEGORY_CASE + """) AS error_category,
+       stack_trace, api_endpoint, http_status_code, retry_count,
+       CASE WHEN resolved_timestamp IS NULL AND timezone('UTC', error_timestamp) < now - INTERVAL 24 HOUR
+                 AND retry_count >= 3 THEN now
+            ELSE timezone('UTC', resolved_timestamp) END AS resolved_timestamp
+FROM collection_errors, as_of
+"""
+
+ERROR_SUMMARY_SQL = """
+SELECT collector_name, error_category, date_trunc('hour', timezone('UTC', error_timestamp)) AS error_hour,
+       count(*) AS error_count, min(timezone('UTC', error_timestamp)) AS first_occurrence,
+       max(timezone('UTC', error_timestamp)) AS last_occurrence,
+       list_sort(list_distinct(list(left(error_message, 100))))
+         || CASE WHEN bool_or(error_message IS NULL) THEN [NULL::VARCHAR] ELSE []::VARCHAR[] END AS sample_messages
+FROM collection_errors WHERE resolved_timestamp IS NULL
+GROUP BY ALL
+"""

@@ -347,3 +347,232 @@ def backfill_estimate(progress: DataFrame, now) -> DataFrame:
                             "items_processed", "api_calls_made", "started_at",
                             hours_between(now_ts, F.col("started_at")).alias("hours_running"),
                             estimate.alias("estimated_progress_percentage"))
+
+
+# Reference SQL (DuckDB). Collector state is written as a recursive fold over
+# each collector's control events, one event per step, in seq order.
+_STATE_FOLD_CTE = """
+WITH RECURSIVE ev AS (
+    SELECT l.collector_name, l.seq, l.event, timezone('UTC', l.event_ts) AS event_ts, l.status, l.metadata, l.message,
+           timezone('UTC', l.slot) AS slot,
+           row_number() OVER (PARTITION BY l.collector_name ORDER BY l.seq) AS n
+    FROM ingest_log l
+    WHERE l.event IN ('save', 'error', 'clear')
+      AND l.seq >= (SELECT min(f.seq) FROM ingest_log f WHERE f.collector_name = l.collector_name AND f.event = 'save')
+),
+fold AS (
+    SELECT collector_name, n, slot AS last_processed_timestamp, status, coalesce(metadata, '{}') AS metadata,
+           event_ts AS started_at, event_ts AS updated_at, CAST(NULL AS VARCHAR) AS last_error_message,
+           CAST(NULL AS TIMESTAMP) AS last_error_at, 0 AS consecutive_errors
+    FROM ev WHERE n = 1
+    UNION ALL
+    SELECT f.collector_name, e.n,
+           CASE WHEN e.event = 'save' THEN e.slot ELSE f.last_processed_timestamp END,
+           CASE WHEN e.event = 'save' THEN e.status
+                WHEN e.event = 'error' AND f.consecutive_errors >= 5 THEN 'error' ELSE f.status END,
+           CASE WHEN e.event = 'save' THEN coalesce(e.metadata, '{}') ELSE f.metadata END,
+           f.started_at,
+           CASE WHEN e.event = 'save' THEN e.event_ts ELSE f.updated_at END,
+           CASE WHEN e.event = 'error' THEN e.message WHEN e.event = 'clear' THEN NULL ELSE f.last_error_message END,
+           CASE WHEN e.event = 'error' THEN e.event_ts WHEN e.event = 'clear' THEN NULL ELSE f.last_error_at END,
+           CASE WHEN e.event = 'error' THEN f.consecutive_errors + 1 WHEN e.event = 'clear' THEN 0
+                ELSE f.consecutive_errors END
+    FROM fold f JOIN ev e ON e.collector_name = f.collector_name AND e.n = f.n + 1
+),
+state AS (
+    SELECT collector_name, last_processed_timestamp, status, metadata, started_at, updated_at, last_error_message,
+           last_error_at, CAST(consecutive_errors AS INTEGER) AS consecutive_errors
+    FROM fold QUALIFY row_number() OVER (PARTITION BY collector_name ORDER BY n DESC) = 1
+),
+log_as_of AS (SELECT date_trunc('hour', max(timezone('UTC', event_ts))) + INTERVAL 1 HOUR AS now FROM ingest_log)
+"""
+
+FEED_STATE_REBUILD_SQL = _STATE_FOLD_CTE + "SELECT * FROM state"
+
+FEED_STATUS_SQL = _STATE_FOLD_CTE + """
+SELECT collector_name, status, last_processed_timestamp, consecutive_errors, updated_at,
+       (epoch_us(now) - epoch_us(updated_at)) / 1e6 AS seconds_since_update
+FROM state, log_as_of ORDER BY collector_name
+"""
+
+FEED_LAG_SQL = _STATE_FOLD_CTE + """
+SELECT collector_name, status, last_processed_timestamp,
+       (epoch_us(now) - epoch_us(last_processed_timestamp)) / 6e7 AS minutes_since_last, consecutive_errors,
+       CASE WHEN json_valid(metadata) AND json_type(metadata) = 'OBJECT' THEN json_extract_string(metadata, '$.mode') END
+           AS mode
+FROM state, log_as_of ORDER BY collector_name
+"""
+
+FEED_STATE_GUARDED_SQL = """
+WITH RECURSIVE ev AS (
+    SELECT l.collector_name, l.seq, l.event, timezone('UTC', l.event_ts) AS event_ts, l.status, l.metadata, l.message,
+           timezone('UTC', l.slot) AS slot,
+           row_number() OVER (PARTITION BY l.collector_name ORDER BY l.seq) AS n
+    FROM ingest_log l
+    WHERE l.event IN ('save', 'error', 'clear')
+      AND l.seq >= (SELECT min(f.seq) FROM ingest_log f
+                    WHERE f.collector_name = l.collector_name AND f.event = 'save' AND f.status IS NOT NULL)
+),
+step AS (
+    SELECT e.*, e.event = 'save' AND e.status IS NOT NULL AS usable_save,
+           e.metadata IS NULL OR CASE WHEN json_valid(e.metadata)
+                                      THEN json_type(e.metadata) = 'OBJECT' AND len(json_keys(e.metadata)) = 0
+                                      ELSE false END AS empty_meta
+    FROM ev e
+),
+fold AS (
+    SELECT collector_name, n, slot AS last_processed_timestamp, status, coalesce(metadata, '{}') AS metadata,
+           CASE WHEN status = 'running' THEN event_ts END AS started_at, event_ts AS updated_at,
+           CAST(NULL AS VARCHAR) AS last_error_message, CAST(NULL AS TIMESTAMP) AS last_error_at, 0 AS consecutive_errors
+    FROM step WHERE n = 1
+    UNION ALL
+    SELECT collector_name, n,
+           CASE WHEN ok THEN slot ELSE last_processed_timestamp END,
+           CASE WHEN ok THEN e_status WHEN event = 'error' AND consecutive_errors >= 5 THEN 'error' ELSE status END,
+           CASE WHEN ok AND NOT empty_meta THEN e_metadata ELSE metadata END,
+           CASE WHEN ok AND started_at IS NULL AND e_status = 'running' THEN event_ts ELSE started_at END,
+           CASE WHEN ok OR event = 'error' THEN event_ts ELSE updated_at END,
+           CASE WHEN ok OR event = 'clear' THEN NULL WHEN event = 'error' THEN message ELSE last_error_message END,
+           CASE WHEN ok OR event = 'clear' THEN NULL WHEN event = 'error' THEN event_ts ELSE last_error_at END,
+           CASE WHEN ok OR event = 'clear' THEN 0 WHEN event = 'error' THEN consecutive_errors + 1
+                ELSE consecutive_errors END
+    FROM (
+        SELECT f.collector_name, e.n, f.last_processed_timestamp, f.status, f.metadata, f.started_at, f.updated_at,
+               f.last_error_message, f.last_error_at, f.consecutive_errors, e.event, e.slot, e.event_ts, e.message,
+               e.status AS e_status, e.metadata AS e_metadata, e.empty_meta,
+               e.usable_save AND NOT (f.status = 'error' AND e.status <> 'running') AS ok
+        FROM fold f JOIN step e ON e.collector_name = f.collector_name AND e.n = f.n + 1
+    )
+)
+SELECT collector_name, last_processed_timestamp, status, metadata, started_at, updated_at, last_error_message,
+       last_error_at, CAST(consecutive_errors AS INTEGER) AS consecutive_errors
+FROM fold QUALIFY row_number() OVER (PARTITION BY collector_name ORDER BY n DESC) = 1
+"""
+
+SLOT_OUTCOMES_CTE = """
+WITH outcomes AS (
+    SELECT collector_name, timezone('UTC', slot) AS slot, count(*) AS attempts,
+           count(*) FILTER (WHERE records > 0) AS productive,
+           timezone('UTC', min(event_ts)) AS first_attempt_at, timezone('UTC', max(event_ts)) AS last_attempt_at,
+           CASE WHEN count(*) FILTER (WHERE records > 0) > 0 THEN 'ingested'
+                WHEN starts_with(collector_name, 'backfill') OR count(*) >= 900 THEN 'skipped'
+                ELSE 'pending' END AS outcome
+    FROM ingest_log WHERE event = 'attempt' AND slot IS NOT NULL GROUP BY collector_name, slot
+)
+"""
+
+SLOT_OUTCOMES_SQL = SLOT_OUTCOMES_CTE + "SELECT * FROM outcomes"
+
+FEED_SLOT_SUMMARY_SQL = SLOT_OUTCOMES_CTE + """
+SELECT collector_name, CAST(slot AS DATE) AS day, count(*) AS slots,
+       count(*) FILTER (WHERE outcome = 'ingested') AS ingested, count(*) FILTER (WHERE outcome = 'skipped') AS skipped,
+       count(*) FILTER (WHERE outcome = 'pending') AS pending, CAST(sum(attempts) AS BIGINT) AS attempts,
+       max(attempts) AS max_attempts_per_slot
+FROM outcomes GROUP BY ALL
+"""
+
+INGEST_LAG_SQL = """
+WITH a AS (
+    SELECT collector_name, seq, timezone('UTC', slot) AS slot,
+           coalesce((epoch_us(event_ts) - epoch_us(slot)) / 6e7, 0) AS lag_minutes
+    FROM ingest_log WHERE event = 'attempt' AND NOT starts_with(collector_name, 'backfill')
+)
+SELECT collector_name, seq, slot, lag_minutes,
+       CASE WHEN slot IS NULL THEN 'INIT' WHEN lag_minutes > 2 THEN 'CATCH-UP' ELSE 'LIVE' END AS mode,
+       CASE WHEN lag_minutes > 30 THEN 'significant' WHEN lag_minutes > 10 THEN 'catching_up' ELSE 'normal' END AS severity
+FROM a
+"""
+
+BACKFILL_PROGRESS_CTE = """
+WITH runs AS (SELECT * FROM ingest_log WHERE run_id IS NOT NULL),
+starts AS (
+    SELECT run_id, collector_name, timezone('UTC', target_timestamp) AS target_timestamp,
+           timezone('UTC', event_ts) AS started_at, timezone('UTC', slot) AS start_position
+    FROM runs WHERE event = 'run_start'
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq) = 1
+),
+totals AS (
+    SELECT run_id,
+           count(*) FILTER (WHERE event = 'attempt') AS api_calls_made,
+           count(*) FILTER (WHERE event = 'attempt' AND records > 0) AS intervals_processed,
+           CAST(coalesce(sum(records) FILTER (WHERE event = 'attempt'), 0) AS BIGINT) AS items_processed,
+           count(*) FILTER (WHERE event = 'error') AS errors_encountered,
+           first(timezone('UTC', slot) ORDER BY seq DESC) FILTER (WHERE event = 'attempt') AS last_attempt_slot,
+           first(status ORDER BY seq DESC) FILTER (WHERE status IS NOT NULL) AS status,
+           first(timezone('UTC', event_ts) ORDER BY seq DESC) AS updated_at
+    FROM runs GROUP BY run_id
+),
+j AS (
+    SELECT s.*, t.*, coalesce(t.last_attempt_slot, s.start_position) AS position_ts,
+           CAST(floor((epoch_us(s.start_position) - epoch_us(s.target_timestamp)) / 300000000.0) AS BIGINT)
+               AS total_intervals_to_process
+    FROM starts s JOIN totals t ON t.run_id = s.run_id
+),
+progress AS (
+    SELECT j.run_id, collector_name, target_timestamp, started_at, position_ts, total_intervals_to_process,
+           intervals_processed, items_processed, api_calls_made, errors_encountered, status,
+           CASE WHEN total_intervals_to_process <= 0 THEN 0.0
+                ELSE CAST(round(CAST(100 * intervals_processed AS DECIMAL(38, 6)) / total_intervals_to_process, 2)
+                          AS DOUBLE) END AS progress_percentage,
+           updated_at,
+           CASE WHEN status IS DISTINCT FROM 'completed' THEN updated_at + to_microseconds(CAST(1200000 * floor(
+               (epoch_us(position_ts) - epoch_us(target_timestamp)) / 300000000.0) AS BIGINT)) END
+               AS estimated_completion_at
+    FROM j
+),
+log_as_of AS (SELECT date_trunc('hour', max(timezone('UTC', event_ts))) + INTERVAL 1 HOUR AS now FROM ingest_log)
+"""
+
+BACKFILL_PROGRESS_REPORT_SQL = BACKFILL_PROGRESS_CTE + "SELECT * FROM progress"
+
+ACTIVE_BACKFILLS_SQL = BACKFILL_PROGRESS_CTE + """
+SELECT collector_name, run_id, position_ts, target_timestamp, status, progress_percentage AS pct_complete,
+       intervals_processed, api_calls_made, updated_at,
+       CASE WHEN epoch_us(position_ts) = epoch_us(target_timestamp) THEN NULL
+            ELSE round(100.0 * intervals_processed / ((epoch_us(position_ts) - epoch_us(target_timestamp)) / 300000000.0), 2)
+       END AS calculated_progress
+FROM progress WHERE status IN ('running', 'paused')
+QUALIFY row_number() OVER (PARTITION BY collector_name ORDER BY started_at DESC, run_id DESC) = 1
+"""
+
+BACKFILL_ESTIMATE_SQL = BACKFILL_PROGRESS_CTE + """
+SELECT collector_name, run_id, target_timestamp, position_ts, intervals_processed, items_processed, api_calls_made,
+       started_at, (epoch_us(now) - epoch_us(started_at)) / 3.6e9 AS hours_running,
+       CASE WHEN position_ts IS NULL OR target_timestamp IS NULL THEN 0.0
+            WHEN epoch_us(now) = epoch_us(target_timestamp) THEN NULL
+            ELSE round(100.0 * (epoch_us(position_ts) - epoch_us(target_timestamp))
+                       / (epoch_us(now) - epoch_us(target_timestamp)), 2) END AS estimated_progress_percentage
+FROM progress, log_as_of WHERE status IS DISTINCT FROM 'completed'
+QUALIFY row_number() OVER (PARTITION BY collector_name ORDER BY started_at DESC, run_id DESC) = 1
+"""
+
+RESUME_POINTS_SQL = """
+WITH c AS (SELECT DISTINCT collector_name FROM ingest_log),
+s AS (
+    SELECT collector_name, first(timezone('UTC', slot) ORDER BY seq DESC) AS cursor
+    FROM ingest_log WHERE event = 'save' GROUP BY collector_name
+),
+n AS (SELECT max(timezone('UTC', "timestamp")) AS newest_bar FROM prices),
+r AS (
+    SELECT c.collector_name, s.cursor, n.newest_bar,
+           CASE WHEN s.cursor IS NULL THEN n.newest_bar WHEN n.newest_bar IS NULL THEN s.cursor
+                ELSE least(s.cursor, n.newest_bar) END - INTERVAL 5 MINUTE AS resume_ts
+    FROM c LEFT JOIN s ON s.collector_name = c.collector_name, n
+)
+SELECT collector_name, cursor, newest_bar, resume_ts, resume_ts + INTERVAL 5 MINUTE AS next_slot,
+       (epoch_us(cursor) - epoch_us(newest_bar)) / 6e7 AS discrepancy_minutes
+FROM r
+"""
+
+BACKFILL_SLOTS_SQL = """
+WITH b AS (
+    SELECT min(timezone('UTC', "timestamp")) AS oldest,
+           date_trunc('day', date_trunc('hour', max(timezone('UTC', "timestamp"))) + INTERVAL 1 HOUR - INTERVAL 6 MONTH)
+               AS target
+    FROM prices
+)
+SELECT slot, target FROM (
+    SELECT unnest(generate_series(oldest, target, -INTERVAL 5 MINUTE)) AS slot, target
+    FROM b WHERE oldest > target + INTERVAL 10 MINUTE
+) WHERE slot > target
+"""

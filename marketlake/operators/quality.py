@@ -81,3 +81,49 @@ def check_constraints(prices: DataFrame, items: DataFrame, latest: DataFrame, ga
                                     "s.row_key", "s.rows").filter(F.col("rows") > 0))
     parts = [dup_prices, orphan_prices, orphan_latest, dup_items, bad_status, bad_range, bad_save, *nulls]
     return reduce(DataFrame.unionByName, parts)
+
+
+PAYLOAD_QUALITY_REPORT_SQL = P.PAYLOAD_TAGS_CTE + """
+SELECT feed, kind, CAST(received_at AS DATE) AS day, count(*) AS payloads,
+       count(*) FILTER (WHERE tag = 'ok') AS ok, count(*) FILTER (WHERE tag = 'empty') AS empty,
+       count(*) FILTER (WHERE tag = 'no_data') AS no_data, count(*) FILTER (WHERE tag = 'corrupt') AS corrupt,
+       count(DISTINCT requested_ts) AS distinct_slots
+FROM slotted GROUP BY ALL
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH nulls AS (
+    SELECT 'prices' AS t, 'timestamp' AS c, count(*) FILTER (WHERE "timestamp" IS NULL) AS n FROM prices
+    UNION ALL SELECT 'prices', 'item_id', count(*) FILTER (WHERE item_id IS NULL) FROM prices
+    UNION ALL SELECT 'prices', 'inserted_at', count(*) FILTER (WHERE inserted_at IS NULL) FROM prices
+    UNION ALL SELECT 'item_catalog', 'name', count(*) FILTER (WHERE name IS NULL) FROM item_catalog
+    UNION ALL SELECT 'data_gaps', 'gap_start', count(*) FILTER (WHERE gap_start IS NULL) FROM data_gaps
+    UNION ALL SELECT 'data_gaps', 'gap_end', count(*) FILTER (WHERE gap_end IS NULL) FROM data_gaps
+    UNION ALL SELECT 'data_gaps', 'status', count(*) FILTER (WHERE status IS NULL) FROM data_gaps
+)
+SELECT 'prices' AS table_name, 'duplicate_key' AS rule,
+       strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S.%f') || '|' || CAST(item_id AS VARCHAR) AS row_key,
+       count(*) AS "rows"
+FROM prices GROUP BY "timestamp", item_id HAVING count(*) > 1
+UNION ALL
+SELECT 'prices', 'orphan_item', CAST(item_id AS VARCHAR), count(*) FROM prices
+WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM item_catalog WHERE item_id IS NOT NULL)
+GROUP BY item_id
+UNION ALL
+SELECT 'latest_prices', 'orphan_item', CAST(item_id AS VARCHAR), count(*) FROM latest_prices
+WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM item_catalog WHERE item_id IS NOT NULL)
+GROUP BY item_id
+UNION ALL
+SELECT 'item_catalog', 'duplicate_key', CAST(item_id AS VARCHAR), count(*) FROM item_catalog
+WHERE item_id IS NOT NULL GROUP BY item_id HAVING count(*) > 1
+UNION ALL
+SELECT 'data_gaps', 'bad_status', CAST(gap_id AS VARCHAR), count(*) FROM data_gaps
+WHERE status IS NULL OR status NOT IN ('open', 'in_progress', 'filled', 'unfillable') GROUP BY gap_id
+UNION ALL
+SELECT 'data_gaps', 'bad_range', CAST(gap_id AS VARCHAR), count(*) FROM data_gaps WHERE gap_end <= gap_start GROUP BY gap_id
+UNION ALL
+SELECT 'ingest_log', 'bad_status', CAST(seq AS VARCHAR), count(*) FROM ingest_log
+WHERE event = 'save' AND (status IS NULL OR status NOT IN ('running', 'stopped', 'error', 'paused')) GROUP BY seq
+UNION ALL
+SELECT t, 'null_required', c, n FROM nulls WHERE n > 0
+"""

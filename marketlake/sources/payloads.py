@@ -230,3 +230,95 @@ def catalog_ids(catalog_payloads: DataFrame) -> DataFrame:
               .withColumn("_r", F.row_number().over(Window.partitionBy("fetch_date").orderBy("_pref")))
               .filter(F.col("_r") == 1).select("fetch_date", "arrival", F.col("n").alias("item_count")))
     return ids.join(chosen, ["fetch_date", "arrival"]).select("fetch_date", "item_id", "source", "item_count").distinct()
+
+
+# Reference SQL (DuckDB) for the payload decoders. Times become naive UTC.
+# `tagged`: one row per payload with its tag, body timestamp and bar slot.
+PAYLOAD_TAGS_CTE = """
+WITH p AS (
+    SELECT arrival, feed, kind, timezone('UTC', requested_ts) AS requested_ts,
+           timezone('UTC', received_at) AS received_at, body,
+           CASE WHEN json_valid(body) THEN json_type(body) END AS body_type
+    FROM payloads
+),
+q AS (
+    SELECT *, CASE WHEN body_type = 'OBJECT' THEN json_type(body, '$.data') END AS data_type,
+              CASE WHEN body_type = 'OBJECT' AND json_type(body, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+                   THEN CAST(json_extract(body, '$.timestamp') AS BIGINT) END AS body_timestamp
+    FROM p
+),
+tagged AS (
+    SELECT *,
+           CASE WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 'corrupt'
+                WHEN data_type IS NULL OR data_type = 'NULL' THEN 'no_data'
+                WHEN data_type <> 'OBJECT' THEN 'corrupt'
+                WHEN len(json_keys(body, '$.data')) = 0 THEN 'empty' ELSE 'ok' END AS tag,
+           CASE WHEN starts_with(feed, 'backfill') THEN 'backfill'
+                WHEN body_timestamp IS NULL THEN 'received'
+                WHEN requested_ts IS NOT NULL
+                     AND abs(epoch_us(requested_ts) - body_timestamp * 1000000) > 300000000 THEN 'requested'
+                ELSE 'body' END AS rule
+    FROM q
+),
+slotted AS (
+    SELECT *, CASE rule WHEN 'backfill' THEN requested_ts WHEN 'received' THEN received_at
+                        WHEN 'requested' THEN requested_ts ELSE make_timestamp(body_timestamp * 1000000) END AS slot
+    FROM tagged
+)
+"""
+
+# `entries`: every data entry with a decimal-integer key of ok payloads (last occurrence of a key).
+ENTRIES_CTE = PAYLOAD_TAGS_CTE + """,
+raw_entries AS (
+    SELECT s.arrival, s.feed, s.kind, s.requested_ts, s.received_at, s.body_timestamp, s.slot, j.key, j.value
+    FROM slotted s, json_each(s.body, '$.data') j
+    WHERE s.tag = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY s.arrival, j.key ORDER BY j.id DESC) = 1
+),
+entries AS (
+    SELECT arrival, feed, kind, requested_ts, received_at, body_timestamp, slot, CAST(key AS BIGINT) AS item_id, value,
+           CASE WHEN json_type(value, '$.avgHighPrice') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(value, '$.avgHighPrice') AS BIGINT) END AS avg_high_price,
+           CASE WHEN json_type(value, '$.avgLowPrice') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(value, '$.avgLowPrice') AS BIGINT) END AS avg_low_price,
+           CASE WHEN json_type(value, '$.highPriceVolume') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(value, '$.highPriceVolume') AS BIGINT) END AS high_price_volume,
+           CASE WHEN json_type(value, '$.lowPriceVolume') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(value, '$.lowPriceVolume') AS BIGINT) END AS low_price_volume
+    FROM raw_entries WHERE regexp_full_match(key, '[0-9]+')
+)
+"""
+
+READ_PAYLOADS_SQL = PAYLOAD_TAGS_CTE + """
+SELECT arrival, feed, kind, requested_ts, received_at, tag, body_timestamp,
+       CASE WHEN tag IN ('ok', 'empty') THEN CAST(len(list_distinct(json_keys(body, '$.data'))) AS INTEGER) END AS entries
+FROM slotted
+"""
+
+DECODE_BARS_SQL = ENTRIES_CTE + """
+SELECT arrival, feed, item_id, avg_high_price, avg_low_price, high_price_volume, low_price_volume,
+       make_timestamp(body_timestamp * 1000000) AS body_ts
+FROM entries WHERE kind = '5m' AND (avg_high_price IS NOT NULL OR avg_low_price IS NOT NULL)
+"""
+
+DECODE_QUOTES_SQL = ENTRIES_CTE + """,
+quotes AS (
+    SELECT arrival, item_id, received_at,
+           CASE WHEN json_type(value, '$.high') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(value, '$.high') AS BIGINT) END AS high,
+           CASE WHEN json_type(value, '$.low') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(value, '$.low') AS BIGINT) END AS low,
+           CASE WHEN json_type(value, '$.highTime') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(value, '$.highTime') AS BIGINT) END AS high_time,
+           CASE WHEN json_type(value, '$.lowTime') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(value, '$.lowTime') AS BIGINT) END AS low_time
+    FROM entries WHERE kind = 'latest'
+)
+SELECT arrival, item_id,
+       coalesce(make_timestamp(nullif(high_time, 0) * 1000000), make_timestamp(nullif(low_time, 0) * 1000000), received_at)
+           AS "timestamp",
+       high AS avg_high_price, low AS avg_low_price,
+       CAST(NULL AS BIGINT) AS high_price_volume, CAST(NULL AS BIGINT) AS low_price_volume
+FROM quotes WHERE high IS NOT NULL OR low IS NOT NULL
+"""
+
+RESOLVE_SLOTS_SQL = PAYLOAD_TAGS_CTE + """
+SELECT arrival, feed, slot, rule, CASE WHEN slot IS NOT NULL THEN epoch_us(slot) % 300000000 = 0 END AS on_grid
+FROM slotted WHERE kind = '5m' AND tag IN ('ok', 'empty')
+"""
