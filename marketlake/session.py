@@ -7,12 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: all calendar arithmetic (hour of day, UTC day,
-# truncation) is done in UTC, and a JSON object that repeats a key keeps its
-# last value, as a JSON reader applying the keys in order would.
+# truncation) is done in UTC, a JSON object that repeats a key keeps its last
+# value, as a JSON reader applying the keys in order would, and written
+# timestamps keep Parquet statistics.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # INT96 timestamps carry no min/max statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

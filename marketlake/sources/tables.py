@@ -12,10 +12,24 @@ from marketlake.functions.time import to_utc
 from marketlake.session import configure
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as it is, a single file as a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read `<root>/<name>.parquet` with the declared schema of `name`."""
     configure(spark)
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
 class Warehouse:
