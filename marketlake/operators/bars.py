@@ -64,3 +64,31 @@ def time_window_rows(prices: DataFrame, now=None, span=None, start=None, end=Non
     if now is not None and span is not None:
         return in_last(prices, now, span).select(*PRICE_COLUMNS)
     return in_range(prices, start, end).select(*PRICE_COLUMNS)
+
+
+# Reference SQL (DuckDB); times become naive UTC, the reporting time is the hour after the newest bar.
+_ROWS = """
+WITH as_of AS (
+    SELECT date_trunc('hour', max(timezone('UTC', "timestamp"))) + INTERVAL 1 HOUR AS now FROM prices
+),
+rows AS (
+    SELECT timezone('UTC', "timestamp") AS "timestamp", item_id, avg_high_price, avg_low_price, high_price_volume,
+           low_price_volume, timezone('UTC', inserted_at) AS inserted_at
+    FROM prices
+)
+"""
+
+WITH_MEASURES_SQL = _ROWS + """
+SELECT *, avg_high_price - avg_low_price AS spread,
+       coalesce(high_price_volume, 0) + coalesce(low_price_volume, 0) AS total_volume
+FROM rows
+"""
+
+TIME_WINDOW_ROWS_SQL = _ROWS + """
+SELECT rows.* FROM rows, as_of WHERE "timestamp" > now - INTERVAL 24 HOUR
+"""
+
+TIME_BUCKET_SQL = _ROWS + """
+SELECT "timestamp", item_id, inserted_at, time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMP '1970-01-01') AS bucket
+FROM rows
+"""

@@ -576,3 +576,30 @@ SELECT slot, target FROM (
     FROM b WHERE oldest > target + INTERVAL 10 MINUTE
 ) WHERE slot > target
 """
+
+BACKFILL_PLAN_WITH_HOLES_SQL = """
+WITH b AS (
+    SELECT min(timezone('UTC', "timestamp")) AS oldest, max(timezone('UTC', "timestamp")) AS newest,
+           date_trunc('day', date_trunc('hour', max(timezone('UTC', "timestamp"))) + INTERVAL 1 HOUR - INTERVAL 6 MONTH)
+               AS target
+    FROM prices
+),
+history AS (
+    SELECT slot FROM (
+        SELECT unnest(generate_series(oldest, target, -INTERVAL 5 MINUTE)) AS slot, target
+        FROM b WHERE oldest > target + INTERVAL 10 MINUTE
+    ) WHERE slot > target
+),
+grid AS (
+    SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, oldest, TIMESTAMP '1970-01-01'), newest,
+                                  INTERVAL 5 MINUTE)) AS slot, oldest, newest, target FROM b
+),
+holes AS (
+    SELECT slot FROM grid
+    WHERE slot > oldest AND slot < newest AND slot > target
+      AND slot NOT IN (SELECT timezone('UTC', "timestamp") FROM prices)
+)
+SELECT slot, 'history' AS reason FROM history
+UNION ALL
+SELECT slot, 'hole' FROM holes WHERE slot NOT IN (SELECT slot FROM history)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import market
+from marketlake.operators import bars, market
 from marketlake.sources.tables import Warehouse
 
 
@@ -50,3 +50,19 @@ def volume_by_hour_of_day(spark: SparkSession, root: str, now=None) -> DataFrame
 def slot_volume_stats(spark: SparkSession, root: str, now=None) -> DataFrame:
     wh = Warehouse(spark, root)
     return market.slot_volume_stats(wh.prices, now or wh.as_of())
+
+
+def with_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row with spread and total volume."""
+    return bars.with_measures(Warehouse(spark, root).prices)
+
+
+def time_window_rows(spark: SparkSession, root: str, now=None, span="24 hours") -> DataFrame:
+    """Stored rows in the trailing day before the reporting time (rows after it kept)."""
+    wh = Warehouse(spark, root)
+    return bars.time_window_rows(wh.prices, now=now or wh.as_of(), span=span)
+
+
+def time_bucket(spark: SparkSession, root: str, width="5 minutes") -> DataFrame:
+    """Every stored row's timestamp floored to 5-minute buckets."""
+    return bars.time_bucket(Warehouse(spark, root).prices, width)
