@@ -66,7 +66,7 @@ def time_window_rows(prices: DataFrame, now=None, span=None, start=None, end=Non
     return in_range(prices, start, end).select(*PRICE_COLUMNS)
 
 
-# Reference SQL (DuckDB); times become naive UTC, the reporting time is the hour after the newest bar.
+# Expected-result SQL (DuckDB); times become naive UTC, the reporting time is the hour after the newest bar.
 _ROWS = """
 WITH as_of AS (
     SELECT date_trunc('hour', max(timezone('UTC', "timestamp"))) + INTERVAL 1 HOUR AS now FROM prices

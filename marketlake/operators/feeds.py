@@ -349,7 +349,7 @@ def backfill_estimate(progress: DataFrame, now) -> DataFrame:
                             estimate.alias("estimated_progress_percentage"))
 
 
-# Reference SQL (DuckDB). Collector state is written as a recursive fold over
+# Expected-result SQL (DuckDB). Collector state is written as a recursive fold over
 # each collector's control events, one event per step, in seq order.
 _STATE_FOLD_CTE = """
 WITH RECURSIVE ev AS (

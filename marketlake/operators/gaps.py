@@ -304,7 +304,7 @@ def new_ledger_gaps(prices: DataFrame, gaps: DataFrame, start, end, now, detecte
         "status", "detected_at", "detected_by")
 
 
-# Reference SQL (DuckDB). Range reports cover the day before the reporting time:
+# Expected-result SQL (DuckDB). Range reports cover the day before the reporting time:
 # start = now - 1 day, end = now - 5 minutes.
 _LAST_DAY = """,
 params AS (SELECT now - INTERVAL 1 DAY AS s, now - INTERVAL 5 MINUTE AS e, now FROM as_of),

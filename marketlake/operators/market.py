@@ -138,7 +138,7 @@ def slot_volume_stats(prices: DataFrame, now, span="1 hour", k: int = 12) -> Dat
     )
 
 
-# Reference SQL (DuckDB) for the reports above, with default parameters and the
+# Expected-result SQL (DuckDB) for the reports above, with default parameters and the
 # reporting time of `sql_parts.BARS_CTE`.
 TOP_VOLUME_ITEMS_SQL = BARS_CTE + """
 SELECT b.item_id, c.name,

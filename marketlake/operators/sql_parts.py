@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that tests compare the reports with.
+"""Shared pieces of the DuckDB SQL that states what each report returns; tests compare the reports with it.
 
-The reference SQL reads the same tables as DuckDB views. Times are turned into
+That SQL reads the same tables as DuckDB views. Times are turned into
 naive UTC first so results do not depend on DuckDB's time zone. The reporting
 time is the start of the hour after the newest bar, as the report runners use.
 """

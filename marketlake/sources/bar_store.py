@@ -198,7 +198,7 @@ def storage_report(store: BarStore) -> DataFrame:
             .orderBy(F.desc("day")))
 
 
-# Reference SQL (DuckDB) for the store jobs; the reporting time is the hour after the newest bar.
+# Expected-result SQL (DuckDB) for the store jobs; the reporting time is the hour after the newest bar.
 _STORE_AS_OF = """
 WITH as_of AS (
     SELECT date_trunc('hour', max(timezone('UTC', "timestamp"))) + INTERVAL 1 HOUR AS now FROM prices

@@ -232,7 +232,7 @@ def catalog_ids(catalog_payloads: DataFrame) -> DataFrame:
     return ids.join(chosen, ["fetch_date", "arrival"]).select("fetch_date", "item_id", "source", "item_count").distinct()
 
 
-# Reference SQL (DuckDB) for the payload decoders. Times become naive UTC.
+# Expected-result SQL (DuckDB) for the payload decoders. Times become naive UTC.
 # `tagged`: one row per payload with its tag, body timestamp and bar slot.
 PAYLOAD_TAGS_CTE = """
 WITH p AS (

@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, job, sql, ordered):
+def test_matches_expected_sql(spark, sf_dir, job, sql, ordered):
     got = rows_of_spark(job(spark, sf_dir))
     want = rows_of_sql(duck(sf_dir), sql)
     assert got, "the report should not be empty at this scale"

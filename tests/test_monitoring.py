@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql, ordered):
+def test_matches_expected_sql(spark, data_dir, folder, job, sql, ordered):
     root = f"{data_dir}/{folder}"
     got = rows_of_spark(job(spark, root))
     want = rows_of_sql(duck(root), sql)
