@@ -75,11 +75,20 @@ def freshness(prices: DataFrame, now) -> DataFrame:
 def insert_rate(prices: DataFrame, now, span="10 minutes") -> DataFrame:
     """Mean, peak and lowest bars written per minute over minutes that saw writes.
 
-    A bar's write time is its first arrival, so the filter on inserted_at comes
-    after the first-arrival aggregate.
+    A bar's write time is its first arrival. Only keys with a write inside the
+    window can qualify, so those keys are found from the recent rows alone; a
+    key is then dropped if any row of it was written earlier, which only needs
+    the older rows in the slot range the recent keys cover.
     """
-    bars = in_last(first_arrival(prices, []), now, span, col="inserted_at")
-    per_minute = bars.groupBy(floor_to("inserted_at", "1 minute").alias("minute")).count()
+    bound = ts(to_utc(now) - to_span(span))
+    recent = (prices.filter(F.col("inserted_at") > bound).groupBy("timestamp", "item_id")
+              .agg(F.min("inserted_at").alias("inserted_at")))
+    lo, hi = recent.agg(F.min("timestamp"), F.max("timestamp")).first()
+    if lo is not None:
+        earlier = (prices.filter(F.col("timestamp").between(ts(lo), ts(hi)) & (F.col("inserted_at") <= bound))
+                   .select("timestamp", "item_id"))
+        recent = recent.join(earlier, ["timestamp", "item_id"], "left_anti")
+    per_minute = recent.groupBy(floor_to("inserted_at", "1 minute").alias("minute")).count()
     return per_minute.agg(
         F.avg("count").alias("avg_records_per_minute"),
         F.max("count").alias("peak_records_per_minute"),
@@ -95,27 +104,33 @@ def data_flowing(prices: DataFrame, now, span="10 minutes") -> DataFrame:
 
 
 def newest_bars(prices: DataFrame, k: int = 5) -> DataFrame:
-    """The k newest bars (ties: smaller item_id) with all seven columns."""
-    return first_arrival(prices).select(*PRICE_COLUMNS).orderBy(F.desc("timestamp"), F.asc("item_id")).limit(k)
+    """The k newest bars (ties: smaller item_id) with all seven columns.
+
+    Every distinct timestamp holds at least one bar, so the k newest bars lie
+    at or after the k-th newest distinct timestamp. That bound comes from a
+    timestamps-only distinct (collapsed map-side), and only rows at or after it
+    are de-duplicated.
+    """
+    stamps = prices.select("timestamp").distinct().orderBy(F.desc("timestamp")).limit(k).collect()
+    rows = prices.filter(F.col("timestamp") >= ts(stamps[-1][0])) if stamps else prices
+    return first_arrival(rows).select(*PRICE_COLUMNS).orderBy(F.desc("timestamp"), F.asc("item_id")).limit(k)
 
 
 def monitoring_snapshot(prices: DataFrame, now) -> DataFrame:
     """One-row health panel: newest bar, freshness, last-hour bars and completeness, flow.
 
-    All figures come from one pass over the distinct bar keys; the last-hour
-    ones are conditional aggregates over the same rows.
+    The newest bar is a plain maximum over the table (duplicates cannot change
+    it); only the last hour is reduced to distinct bar keys.
     """
     now_ts = ts(now)
-    hour_ago = ts(_shift(now, "1 hour"))
     ten_ago = ts(_shift(now, "10 minutes"))
-    keys = bar_keys(prices)
-    recent = F.col("timestamp") > hour_ago
+    newest = prices.agg(F.max("timestamp")).first()[0]
+    keys = bar_keys(in_last(prices, now, "1 hour"))
     agg = keys.agg(
-        F.max("timestamp").alias("newest_bar"),
-        F.count_if(recent).alias("bars_last_hour"),
-        F.countDistinct(F.when(recent, F.col("timestamp"))).alias("slots_last_hour"),
+        F.count("*").alias("bars_last_hour"),
+        F.countDistinct("timestamp").alias("slots_last_hour"),
         F.max(F.col("timestamp") > ten_ago).alias("flowing"),
-    )
+    ).withColumn("newest_bar", F.lit(None).cast("timestamp") if newest is None else ts(newest))
     lag = minutes_between(now_ts, F.col("newest_bar"))
     slots = F.col("slots_last_hour")
     return agg.select(

@@ -96,8 +96,16 @@ class BarStore:
         (staged.write.mode("errorifexists").option("compression", "zstd")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy("day").parquet(f"{self.data}/batch={batch}"))
-        days = self.spark.read.schema(STORED).parquet(f"{self.data}/batch={batch}").select("day").distinct()
-        return batch, days
+        return batch, self._days_of(f"{self.data}/batch={batch}")
+
+    def _days_of(self, folder: str) -> DataFrame:
+        """The `day=` partitions a batch folder holds, listed from the file system."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        days = [dt.date.fromisoformat(st.getPath().getName()[4:]) for st in fs.listStatus(path)
+                if st.isDirectory() and st.getPath().getName().startswith("day=")]
+        return self.spark.createDataFrame([(d,) for d in days], "day date")
 
     def _commit(self, manifest: DataFrame) -> None:
         write_version(manifest.coalesce(1), self.manifest_root)

@@ -153,7 +153,12 @@ TRUE_BY_DEFAULT = ("tradeable", "tradeable_on_ge")
 
 
 def _catalog_shapes(payloads: DataFrame) -> DataFrame:
-    """Adds `_form` (object, list or null) and the parsed `_obj` / `_arr`."""
+    """Adds `_form` (object, list or null) and the parsed `_obj` / `_arr`.
+
+    Catalog bodies are few and large, so they are first spread one per task;
+    an explicit partition count keeps adaptive execution from merging them back.
+    """
+    payloads = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "arrival")
     v = J.parse(F.col("body"))
     obj, arr = J.as_object(v), J.as_array(v)
     all_objects_map = F.forall(F.map_values(obj), lambda x: J.as_object(x).isNotNull())
