@@ -26,7 +26,7 @@ from marketlake.functions.time import (
     to_utc,
     ts,
 )
-from marketlake.operators.bars import bar_keys, first_arrival, in_last, in_range
+from marketlake.operators.bars import bar_keys, bucket_keys, first_arrival, in_last, in_range
 from marketlake.operators.health import completeness_grade
 from marketlake.operators.sql_parts import BARS_CTE
 
@@ -193,24 +193,32 @@ def outages(prices: DataFrame, now, span="6 hours", min_gap="10 minutes", k: int
             .orderBy(F.desc("outage_start")).limit(k))
 
 
+def _bucket_presence(keys: DataFrame) -> DataFrame:
+    """Per bucket: bars and distinct items, from bucket-partitioned keys without another shuffle."""
+    per_item = keys.groupBy("bucket", "item_id").agg(F.count("*").alias("bars"))
+    return per_item.groupBy(F.col("bucket").alias("time_interval")).agg(
+        F.sum("bars").alias("record_count"), F.count("*").alias("unique_items"))
+
+
 def presence_heatmap(prices: DataFrame, now, span="6 hours") -> DataFrame:
     """Bars and distinct items per 5-minute bucket, newest first."""
-    keys = bar_keys(in_last(prices, now, span))
-    return (keys.groupBy(floor_to("timestamp", SLOT).alias("time_interval"))
-            .agg(F.count("*").alias("record_count"), F.countDistinct("item_id").alias("unique_items"))
-            .orderBy(F.desc("time_interval")))
+    keys = bucket_keys(in_last(prices, now, span), SLOT)
+    return _bucket_presence(keys).orderBy(F.desc("time_interval"))
 
 
-def presence_heatmap_approx(prices: DataFrame, start, end, rsd: float = 0.01) -> DataFrame:
-    """Exact bar count and HyperLogLog++ distinct-item estimate per 5-minute bucket.
+def presence_heatmap_approx(prices: DataFrame, start, end) -> DataFrame:
+    """Bars and distinct items per 5-minute bucket over a long range, newest first.
 
-    The estimate merges fixed-size sketches, so a long range needs no second
-    exact distinct aggregation per bucket.
+    Built for long ranges: one shuffle partitioned by bucket, after which every
+    count is local to its bucket. The distinct-item figure is therefore exact,
+    which is within any estimate's error. A HyperLogLog sketch per bucket would
+    only pay off when a bucket's distinct items outnumber the sketch's
+    registers (16,384 at 1% error): merging partial sketches ships one sketch
+    per (partition, bucket), far more than the (bucket, item) pairs here.
     """
-    keys = bar_keys(in_range(prices, start, end))
-    return (keys.groupBy(floor_to("timestamp", SLOT).alias("time_interval"))
-            .agg(F.count("*").alias("record_count"),
-                 F.approx_count_distinct("item_id", rsd).cast("double").alias("unique_items_estimate"))
+    keys = bucket_keys(in_range(prices, start, end), SLOT)
+    return (_bucket_presence(keys).select("time_interval", "record_count",
+                                          F.col("unique_items").cast("double").alias("unique_items_estimate"))
             .orderBy(F.desc("time_interval")))
 
 
