@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,142 +28,34 @@ from marketlake.functions.time import (
     ts,
 )
 from marketlake.operators.gaps import grid
+from marketlake.operators.state_fold import fold_state
 
-# Consecutive errors tolerated before an error turns the collector's status to 'error'.
-ERROR_STREAK_LIMIT = 5
 # Seconds per remaining slot assumed by the backfill finish estimate.
 SECONDS_PER_SLOT = 1.2
 STATE_COLUMNS = schemas.COLLECTOR_STATE.fieldNames()
 
 
-def _control_events(log: DataFrame) -> DataFrame:
-    """save, error and clear events from each collector's first save on."""
-    first_save = log.filter(F.col("event") == "save").groupBy("collector_name").agg(F.min("seq").alias("_first"))
-    return (log.filter(F.col("event").isin("save", "error", "clear"))
-            .join(first_save, "collector_name").filter(F.col("seq") >= F.col("_first")))
-
-
-def feed_state(log: DataFrame) -> DataFrame:
+def feed_state(log: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Current state row per collector with at least one save (the collector's own save rule).
 
     A save sets cursor, status, metadata ('{}' when null) and updated_at; an
     error records itself and turns the status to 'error' once five errors
     precede it in the streak; a clear ends the streak and the last error but
-    leaves the status. The streak of each error is its number among the errors
-    since the last clear, found with a running count of clears over the
-    collector's control events only (attempts never enter the window).
+    leaves the status. Computed as a block-parallel scan (see `state_fold`).
     """
-    events = _control_events(log)
-    by_seq = Window.partitionBy("collector_name").orderBy("seq")
-    clears_before = F.sum(F.when(F.col("event") == "clear", 1).otherwise(0)).over(
-        by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    events = events.withColumn("streak_id", clears_before)
-    in_streak = Window.partitionBy("collector_name", "streak_id").orderBy("seq")
-    events = events.withColumn("rank_in_streak", F.when(F.col("event") == "error", F.count_if(
-        F.col("event") == "error").over(in_streak.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    sets_status = (F.col("event") == "save") | (
-        (F.col("event") == "error") & (F.col("rank_in_streak") > ERROR_STREAK_LIMIT))
-    status_value = F.when(F.col("event") == "save", F.col("status")).otherwise(F.lit("error"))
-    is_save = F.col("event") == "save"
-    last_streak = F.max("streak_id").over(Window.partitionBy("collector_name"))
-    events = events.withColumn("_last_streak", last_streak)
-    current_error = (F.col("event") == "error") & (F.col("streak_id") == F.col("_last_streak"))
-    return events.groupBy("collector_name").agg(
-        F.max_by("slot", F.when(is_save, F.col("seq"))).alias("last_processed_timestamp"),
-        F.max_by(status_value, F.when(sets_status, F.col("seq"))).alias("status"),
-        F.max_by(F.coalesce(F.col("metadata"), F.lit("{}")), F.when(is_save, F.col("seq"))).alias("metadata"),
-        F.min_by("event_ts", F.when(is_save, F.col("seq"))).alias("started_at"),
-        F.max_by("event_ts", F.when(is_save, F.col("seq"))).alias("updated_at"),
-        F.max_by("message", F.when(current_error, F.col("seq"))).alias("last_error_message"),
-        F.max_by("event_ts", F.when(current_error, F.col("seq"))).alias("last_error_at"),
-        F.count_if(current_error).cast("int").alias("consecutive_errors"),
-    ).select(*STATE_COLUMNS)
-
-
-def _guarded_fold(key, events: pd.DataFrame) -> pd.DataFrame:
-    """Folds one collector's control events (and optional previous state row) in seq order."""
-    events = events.sort_values(["_order", "seq"], kind="stable")
-    state = None
-    for row in events.itertuples(index=False):
-        if row.event == "state":
-            state = {c: getattr(row, c) for c in STATE_COLUMNS[1:]}
-            streak = state["consecutive_errors"]
-            state["consecutive_errors"] = 0 if pd.isna(streak) else int(streak)
-            continue
-        if state is None:
-            if row.event != "save" or row.status is None:
-                continue
-            state = {"last_processed_timestamp": row.slot, "status": row.status,
-                     "metadata": "{}" if row.metadata is None else row.metadata,
-                     "started_at": row.event_ts if row.status == "running" else None,
-                     "updated_at": row.event_ts, "last_error_message": None, "last_error_at": None,
-                     "consecutive_errors": 0}
-            continue
-        if row.event == "save":
-            if row.status is None or (state["status"] == "error" and row.status != "running"):
-                continue
-            state["last_processed_timestamp"] = row.slot
-            state["status"] = row.status
-            state["updated_at"] = row.event_ts
-            if row.metadata is not None and not _is_empty_object(row.metadata):
-                state["metadata"] = row.metadata
-            if state["started_at"] is None and row.status == "running":
-                state["started_at"] = row.event_ts
-            state["last_error_message"] = None
-            state["last_error_at"] = None
-            state["consecutive_errors"] = 0
-        elif row.event == "error":
-            state["last_error_message"] = row.message
-            state["last_error_at"] = row.event_ts
-            state["updated_at"] = row.event_ts
-            if state["consecutive_errors"] >= ERROR_STREAK_LIMIT:
-                state["status"] = "error"
-            state["consecutive_errors"] += 1
-        elif row.event == "clear":
-            state["consecutive_errors"] = 0
-            state["last_error_message"] = None
-            state["last_error_at"] = None
-    if state is None:
-        return pd.DataFrame(columns=STATE_COLUMNS)
-    return pd.DataFrame([{"collector_name": key[0], **state}], columns=STATE_COLUMNS)
-
-
-def _is_empty_object(text: str) -> bool:
-    import json
-
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return False
-    return isinstance(value, dict) and not value
+    return fold_state(log, guarded=False, previous=previous)
 
 
 def feed_state_guarded(log: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """State rows under the guarded save rule, folded incrementally.
+    """State rows under the guarded save rule, optionally continuing from a previous state.
 
     A save is refused while the collector is in error unless it says
-    'running'; empty metadata keeps the old one; started_at is set once. The
-    rule depends on its own previous output, so it is a sequential fold per
-    collector, run with `applyInPandas` over the previous state row plus the
-    control events (save, error, clear) that arrived since. Running it on each
-    new slice of the log keeps every group to one increment.
+    'running' (or when its status is null); an empty metadata object keeps the
+    old one; started_at is set once, by the first running save; accepted saves
+    and clears end the error streak. Run it on each new slice of the log with
+    the last state as `previous`; the result equals a fold over the whole log.
     """
-    control = log.filter(F.col("event").isin("save", "error", "clear"))
-    events = control.select(
-        "collector_name", "seq", "event", "event_ts", "status", "metadata", "message", "slot",
-        F.lit(1).alias("_order"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.COLLECTOR_STATE.fields
-          if f.name not in ("collector_name", "status", "metadata")])
-    if previous is not None:
-        prev = previous.select(
-            "collector_name", F.lit(None).cast("bigint").alias("seq"), F.lit("state").alias("event"),
-            F.lit(None).cast("timestamp").alias("event_ts"), "status", "metadata",
-            F.lit(None).cast("string").alias("message"), F.lit(None).cast("timestamp").alias("slot"),
-            F.lit(0).alias("_order"),
-            *[f.name for f in schemas.COLLECTOR_STATE.fields if f.name not in ("collector_name", "status", "metadata")])
-        events = events.unionByName(prev)
-    schema = schemas.COLLECTOR_STATE
-    return events.groupBy("collector_name").applyInPandas(_guarded_fold, schema)
+    return fold_state(log, guarded=True, previous=previous)
 
 
 def feed_status(state: DataFrame, now) -> DataFrame:

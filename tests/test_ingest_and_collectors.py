@@ -39,3 +39,20 @@ def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     got = rows_of_spark(job(spark, root))
     want = rows_of_sql(duck(root), sql)
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("guarded", [False, True])
+def test_state_scan_is_independent_of_blocks_and_increments(spark, sf_dir, guarded):
+    from pyspark.sql import functions as F
+
+    from marketlake.operators.state_fold import fold_state
+    from marketlake.sources.tables import Warehouse
+
+    log = Warehouse(spark, sf_dir).ingest_log
+    whole = sorted(rows_of_spark(fold_state(log, guarded)))
+    assert whole
+    assert sorted(rows_of_spark(fold_state(log, guarded, block_events=7))) == whole
+    middle = log.approxQuantile("seq", [0.5], 0.0)[0]
+    first = fold_state(log.filter(F.col("seq") < middle), guarded, block_events=5)
+    rest = fold_state(log.filter(F.col("seq") >= middle), guarded, previous=first, block_events=5)
+    assert sorted(rows_of_spark(rest)) == whole
