@@ -266,6 +266,21 @@ def recent_gaps(gaps: DataFrame, now, span="7 days", k: int = 50, status: str |
             .orderBy(F.desc("detected_at"), F.asc("gap_id")).limit(k))
 
 
+def gap_ledger_trend(gaps: DataFrame) -> DataFrame:
+    """Per UTC day of detection and status: ledger gaps, distinct items, missing slots and minutes.
+
+    Shows whether backfill keeps up: open gaps should turn into filled ones
+    over the following days. A null item_id (a gap for every item) counts as
+    no item; statuses are taken exactly as stored.
+    """
+    return gaps.groupBy(F.to_date("detected_at").alias("day"), "status").agg(
+        F.count("*").alias("gaps"),
+        F.countDistinct("item_id").alias("items"),
+        F.sum("missing_intervals").cast("bigint").alias("missing_intervals"),
+        F.sum("duration_minutes").cast("bigint").alias("duration_minutes"),
+    )
+
+
 def resolve_gaps(gaps: DataFrame, prices: DataFrame, now, filled_by: str) -> DataFrame:
     """The whole ledger, with open or in-progress gaps whose slots all hold bars marked filled.
 
@@ -480,3 +495,9 @@ SELECT g.gap_id, g.item_id, timezone('UTC', g.gap_start) AS gap_start, timezone(
        g.fill_attempts, g.last_error_message, g.notes
 FROM data_gaps g LEFT JOIN covered cv ON cv.gap_id = g.gap_id, as_of
 """
+
+GAP_LEDGER_TREND_SQL = """
+SELECT CAST(timezone('UTC', detected_at) AS DATE) AS day, status, count(*) AS gaps, count(DISTINCT item_id) AS items,
+       CAST(sum(missing_intervals) AS BIGINT) AS missing_intervals, CAST(sum(duration_minutes) AS BIGINT) AS duration_minutes
+FROM data_gaps GROUP BY ALL
+"""

@@ -138,6 +138,24 @@ def slot_volume_stats(prices: DataFrame, now, span="1 hour", k: int = 12) -> Dat
     )
 
 
+def item_daily_rollup(prices: DataFrame) -> DataFrame:
+    """Per item and UTC day: bars, first and last bar, mean buy and sell price, traded volume.
+
+    A compact daily history of every item (catalog or not). The first-arrival
+    shuffle is keyed on the full bar key; the per-(item, day) aggregation then
+    combines map-side, so a hot item adds one partial row per task and day.
+    """
+    bars = first_arrival(prices)
+    return bars.groupBy("item_id", F.to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("bars"),
+        F.min("timestamp").alias("first_bar"),
+        F.max("timestamp").alias("last_bar"),
+        F.avg("avg_high_price").alias("avg_high_price"),
+        F.avg("avg_low_price").alias("avg_low_price"),
+        F.sum(volume()).alias("total_volume"),
+    )
+
+
 # Expected-result SQL (DuckDB) for the reports above, with default parameters and the
 # reporting time of `sql_parts.BARS_CTE`.
 TOP_VOLUME_ITEMS_SQL = BARS_CTE + """
@@ -222,3 +240,10 @@ SELECT date_trunc('hour', ts) AS hour, avg(avg_high_price) AS avg_price,
 FROM bars, as_of WHERE item_id = (SELECT item_id FROM busiest) AND ts > as_of.now - INTERVAL 7 DAY
 GROUP BY 1 ORDER BY 1
 """
+
+ITEM_DAILY_ROLLUP_SQL = BARS_CTE + """
+SELECT item_id, CAST(ts AS DATE) AS day, count(*) AS bars, min(ts) AS first_bar, max(ts) AS last_bar,
+       avg(avg_high_price) AS avg_high_price, avg(avg_low_price) AS avg_low_price,
+       CAST(sum(coalesce(high_price_volume, 0) + coalesce(low_price_volume, 0)) AS BIGINT) AS total_volume
+FROM bars GROUP BY ALL
+"""

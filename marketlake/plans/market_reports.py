@@ -66,3 +66,8 @@ def time_window_rows(spark: SparkSession, root: str, now=None, span="24 hours")
 def time_bucket(spark: SparkSession, root: str, width="5 minutes") -> DataFrame:
     """Every stored row's timestamp floored to 5-minute buckets."""
     return bars.time_bucket(Warehouse(spark, root).prices, width)
+
+
+def item_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per item and UTC day over the whole stored history."""
+    return market.item_daily_rollup(Warehouse(spark, root).prices)

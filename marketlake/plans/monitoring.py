@@ -150,6 +150,10 @@ def recent_gaps(spark: SparkSession, root: str, now=None) -> DataFrame:
     return gaps.recent_gaps(wh.data_gaps, now or wh.as_of())
 
 
+def gap_ledger_trend(spark: SparkSession, root: str) -> DataFrame:
+    return gaps.gap_ledger_trend(Warehouse(spark, root).data_gaps)
+
+
 def gap_resolution(spark: SparkSession, root: str, now=None, ledger_root: str | None = None) -> DataFrame:
     """Marks covered open gaps filled and writes the ledger as a new version.
 
