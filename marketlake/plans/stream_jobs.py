@@ -8,8 +8,10 @@ processes everything landed and stops, and returns the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions.time import SLOT, to_utc, ts
 from marketlake.session import scratch_path
 from marketlake.sources.bar_store import BarStore
 from marketlake.sources.tables import Warehouse, stream_path, table_path
@@ -53,13 +55,28 @@ def latest_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
 def stream_slot_stats(spark: SparkSession, root: str, lateness: str = "15 minutes") -> DataFrame:
     """Live slot statistics over the bars read as a stream, written to a Parquet sink.
 
-    Slots still open when the landed bars run out (within `lateness` of the
-    newest bar) are not emitted yet.
+    The stream emits each slot once the watermark passes it. When the landed
+    bars run out, the slots still open (within `lateness` of the newest bar)
+    are closed by one final batch over the same bars, as if the watermark had
+    moved past the end of the input.
     """
-    bars = spark.readStream.schema(schemas.PRICES).parquet(stream_path(spark, table_path(root, "prices")))
+    path = table_path(root, "prices")
+    bars = spark.readStream.schema(schemas.PRICES).parquet(stream_path(spark, path))
     out = scratch_path(spark, "slot_stats")
     query = (slot_stats.stream_slot_stats(bars, lateness).writeStream.format("parquet").outputMode("append")
              .option("path", out).option("checkpointLocation", scratch_path(spark, "slot-stats-ckpt"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out)
+    emitted = spark.read.parquet(out)
+    last = emitted.agg(F.max("interval_time")).first()[0]
+    stored = spark.read.schema(schemas.PRICES).parquet(path)
+    if last is not None:
+        stored = stored.filter(F.col("timestamp") >= ts(to_utc(last) + SLOT))
+    rest = slot_stats.slot_stats_batch(stored)
+    if last is not None:
+        rest = rest.filter(F.col("interval_time") > ts(last))
+    # A stream sink folder is read through the stream's own commit log, so the
+    # final slots go to a folder of their own.
+    flushed = scratch_path(spark, "slot_stats_final")
+    rest.select(*emitted.columns).write.parquet(flushed)
+    return emitted.unionByName(spark.read.parquet(flushed))

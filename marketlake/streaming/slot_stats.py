@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import volume
+from marketlake.functions.time import floor_to
+from marketlake.operators.bars import first_arrival
 
 SLOT = "5 minutes"
 
@@ -44,3 +46,17 @@ def stream_slot_stats(bars: DataFrame, lateness: str = "15 minutes") -> DataFram
                      F.sum("combined").alias("combined_volume")))
     return per_slot.select(F.col("w.start").alias("interval_time"), "bars", "unique_items", "with_high_price",
                            "with_low_price", "total_high_volume", "total_low_volume", "combined_volume")
+
+
+def slot_stats_batch(bars: DataFrame) -> DataFrame:
+    """The same per-slot figures over a bounded set of rows (first-inserted bar per key)."""
+    first = first_arrival(bars)
+    per_item = first.groupBy(floor_to("timestamp", SLOT).alias("interval_time"), "item_id").agg(
+        F.count("*").alias("bars"), F.count("avg_high_price").alias("with_high"),
+        F.count("avg_low_price").alias("with_low"), F.sum("high_price_volume").alias("high_volume"),
+        F.sum("low_price_volume").alias("low_volume"), F.sum(volume()).alias("combined"))
+    return per_item.groupBy("interval_time").agg(
+        F.sum("bars").alias("bars"), F.count("*").alias("unique_items"),
+        F.sum("with_high").alias("with_high_price"), F.sum("with_low").alias("with_low_price"),
+        F.sum("high_volume").alias("total_high_volume"), F.sum("low_volume").alias("total_low_volume"),
+        F.sum("combined").alias("combined_volume"))

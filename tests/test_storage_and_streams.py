@@ -94,7 +94,7 @@ def test_stream_slot_stats_within_batch_bounds(spark, sf_dir):
         F.count("*").alias("bars"), F.countDistinct("item_id").alias("unique_items"),
         F.sum(F.coalesce("high_price_volume", F.lit(0)) + F.coalesce("low_price_volume", F.lit(0))).alias("combined"),
     ).collect()}
-    assert got and set(got) <= set(exact)
+    assert got and set(got) == set(exact)
     for bucket, row in got.items():
         assert row.bars <= exact[bucket].bars and row.unique_items <= exact[bucket].unique_items
         assert row.combined_volume <= exact[bucket].combined
