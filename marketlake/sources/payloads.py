@@ -58,8 +58,9 @@ def payload_tags(payloads: DataFrame) -> DataFrame:
     """One row per payload: envelope, tag, body_timestamp and the number of entries in data."""
     tagged = tag_payloads(payloads)
     entries = F.when(F.col("tag").isin(OK, EMPTY), F.size("_data"))
-    return tagged.select("arrival", "feed", "kind", "requested_ts", "received_at", "tag", "body_timestamp",
-                         entries.cast("int").alias("entries"))
+    body_ts = F.when(F.col("tag") != CORRUPT, F.col("body_timestamp"))
+    return tagged.select("arrival", "feed", "kind", "requested_ts", "received_at", "tag",
+                         body_ts.alias("body_timestamp"), entries.cast("int").alias("entries"))
 
 
 def is_backfill(feed_col: str = "feed"):
@@ -200,10 +201,18 @@ def catalog_attributes(entry) -> list:
     return [_attribute(entry, name, dtype).alias(name) for name, dtype in schemas.ITEM_ATTRIBUTES]
 
 
+# Decoded catalog rows list the text fields, then the flags, then everything else.
+DECODED_ORDER = (["name", "description"]
+                 + [n for n, t in schemas.ITEM_ATTRIBUTES if t.simpleString() == "boolean"]
+                 + [n for n, t in schemas.ITEM_ATTRIBUTES
+                    if t.simpleString() != "boolean" and n not in ("name", "description")])
+
+
 def decode_catalog(catalog_payloads: DataFrame) -> DataFrame:
     """One catalog row per kept entry of every catalog payload (object or list form)."""
     entries = _catalog_entries(_catalog_shapes(catalog_payloads), "arrival", "source")
-    return entries.select("arrival", "source", "item_id", *catalog_attributes(F.col("_entry")))
+    return entries.select("arrival", "source", "item_id", *catalog_attributes(F.col("_entry"))).select(
+        "arrival", "source", "item_id", *DECODED_ORDER)
 
 
 def newest_catalog(catalog_payloads: DataFrame) -> DataFrame:
@@ -295,7 +304,8 @@ entries AS (
 """
 
 READ_PAYLOADS_SQL = PAYLOAD_TAGS_CTE + """
-SELECT arrival, feed, kind, requested_ts, received_at, tag, body_timestamp,
+SELECT arrival, feed, kind, requested_ts, received_at, tag,
+       CASE WHEN tag <> 'corrupt' THEN body_timestamp END AS body_timestamp,
        CASE WHEN tag IN ('ok', 'empty') THEN CAST(len(list_distinct(json_keys(body, '$.data'))) AS INTEGER) END AS entries
 FROM slotted
 """

@@ -241,3 +241,13 @@ def test_timestamp_normalization_cases(spark):
     assert strict[3].reason == "unparseable" and strict[4].raw is None and strict[4].reason is None
     classes = {r["class"]: r["values"] for r in T.audit_timestamps(df).collect()}
     assert classes == {"utc": 3, "naive": 1, "other_zone": 0, "unparseable": 1}
+
+
+def test_payload_tags(spark):
+    bodies = ['{"data": {"1": {"avgHighPrice": 1}}, "timestamp": 5}', '{"data": {}, "timestamp": 6}',
+              '{"timestamp": 7}', '{"data": null}', '{"data": "text", "timestamp": 8}', '[1]', '{"data": {"1"',
+              '  {"data": {"2": 1, "2": 3}}  ']
+    df = _payloads(spark, [(i, "realtime", "5m", None, T0, b) for i, b in enumerate(bodies)])
+    got = [(r.tag, r.body_timestamp, r.entries) for r in P.payload_tags(df).orderBy("arrival").collect()]
+    assert got == [("ok", 5, 1), ("empty", 6, 0), ("no_data", 7, None), ("no_data", None, None),
+                   ("corrupt", None, None), ("corrupt", None, None), ("corrupt", None, None), ("ok", None, 1)]
