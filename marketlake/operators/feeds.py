@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake import schemas
 from marketlake.functions.numeric import pct
 from marketlake.functions.time import (
     SLOT,
@@ -32,7 +31,6 @@ from marketlake.operators.state_fold import fold_state
 
 # Seconds per remaining slot assumed by the backfill finish estimate.
 SECONDS_PER_SLOT = 1.2
-STATE_COLUMNS = schemas.COLLECTOR_STATE.fieldNames()
 
 
 def feed_state(log: DataFrame, previous: DataFrame | None = None) -> DataFrame:

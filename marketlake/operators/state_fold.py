@@ -23,8 +23,6 @@ log a single collector writes.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +42,6 @@ def _encode(in_error: bool, streak: int) -> int:
     return (STREAK_LIMIT + 1) * int(in_error) + min(streak, STREAK_LIMIT)
 
 
-def _is_empty_object(text) -> bool:
-    try:
-        value = json.loads(text)
-    except (TypeError, ValueError):
-        return False
-    return isinstance(value, dict) and not value
-
-
 def step(state: int, event: str, status, guarded: bool) -> tuple[int, str | None]:
     """One transition: (next control state, tag of the event or None when it has no effect)."""
     status = None if status is None or (isinstance(status, float) and pd.isna(status)) else status
