@@ -23,12 +23,20 @@ log a single collector writes.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 
+# The per-block functions below run in Python workers. Pickling this module's
+# functions by value ships them with each task, so executors do not need the
+# marketlake package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STREAK_LIMIT = 5
 NOT_STARTED = 2 * (STREAK_LIMIT + 1)
 STATES = NOT_STARTED + 1
