@@ -14,8 +14,10 @@ as a parallel prefix scan:
 3. Every block is replayed from its start state, tagging each event: the save
    that starts the state, accepted saves, errors (and whether they set the
    status to 'error'), clears, or ignored.
-4. The state row is a plain aggregation of the tagged events (`max_by`,
-   `min_by`, `count`), which Spark combines map-side.
+4. The state row is one aggregation of the tagged events (`max_by`, `min_by`,
+   `count`), which Spark combines map-side. The exact error streak is carried
+   through steps 1-3 (resets and error counts per block), so no second pass
+   over the events is needed.
 
 No task ever holds more than one block of one collector, however much of the
 log a single collector writes.
@@ -72,81 +74,110 @@ def step(state: int, event: str, status, guarded: bool) -> tuple[int, str | None
     return state, None
 
 
+def resets_streak(tag: str | None, guarded: bool) -> bool:
+    """Whether an event with this tag ends the error streak (accepted saves only under the guarded rule)."""
+    return tag in (START, CLEAR) or (guarded and tag == ACCEPT)
+
+
 def _transition_tables(guarded: bool):
     def table(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
         events = events.sort_values("seq", kind="stable")
         pairs = list(zip(events["event"], events["status"]))
-        ends = []
+        ends, resets, after, totals = [], [], [], []
         for start in range(STATES):
-            state = start
+            state, reset, since, errors = start, False, 0, 0
             for event, status in pairs:
-                state, _ = step(state, event, status, guarded)
+                state, tag = step(state, event, status, guarded)
+                if resets_streak(tag, guarded):
+                    reset, since = True, 0
+                elif tag in (ERROR, ERROR_SETS):
+                    since, errors = since + 1, errors + 1
             ends.append(state)
-        return pd.DataFrame({"collector_name": [key[0]], "block": [key[1]], "ends": [ends]})
+            resets.append(reset)
+            after.append(since)
+            totals.append(errors)
+        return pd.DataFrame({"collector_name": [key[0]], "block": [key[1]], "ends": [ends], "resets": [resets],
+                             "after": [after], "totals": [totals]})
     return table
 
 
 def _chain(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+    """Start control state and exact error streak of each block, in block order."""
     blocks = blocks.sort_values("block", kind="stable")
     state = int(blocks["initial"].iloc[0])
-    starts = []
-    for ends in blocks["ends"]:
+    streak = int(blocks["initial_streak"].iloc[0])
+    starts, streaks = [], []
+    for ends, resets, after, totals in zip(blocks["ends"], blocks["resets"], blocks["after"], blocks["totals"]):
         starts.append(state)
+        streaks.append(streak)
+        streak = int(list(after)[state]) if bool(list(resets)[state]) else streak + int(list(totals)[state])
         state = int(list(ends)[state])
-    return pd.DataFrame({"collector_name": key[0], "block": blocks["block"].to_numpy(), "start": starts})
+    return pd.DataFrame({"collector_name": key[0], "block": blocks["block"].to_numpy(), "start": starts,
+                         "start_streak": streaks})
 
 
 def _replay(guarded: bool):
     def replay(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
         events = events.sort_values("seq", kind="stable")
         state = int(events["start"].iloc[0])
-        tags = []
+        streak = int(events["start_streak"].iloc[0])
+        tags, streaks = [], []
         for event, status in zip(events["event"], events["status"]):
             state, tag = step(state, event, status, guarded)
+            if resets_streak(tag, guarded):
+                streak = 0
+            elif tag in (ERROR, ERROR_SETS):
+                streak += 1
             tags.append(tag)
-        out = events.drop(columns=["start", "block"]).assign(tag=tags)
+            streaks.append(streak)
+        out = events.drop(columns=["start", "start_streak", "block"]).assign(tag=tags, streak=streaks)
         return out[out["tag"].notna()]
     return replay
 
 
 _EVENT_COLUMNS = ["collector_name", "seq", "event", "event_ts", "status", "metadata", "message", "slot"]
 _TAGGED = ("collector_name string, seq bigint, event string, event_ts timestamp, status string, metadata string, "
-           "message string, slot timestamp, tag string")
+           "message string, slot timestamp, tag string, streak int")
+_TABLES = ("collector_name string, block bigint, ends array<int>, resets array<boolean>, after array<int>, "
+           "totals array<int>")
 
 
 def tag_events(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
                block_events: int = BLOCK_EVENTS) -> DataFrame:
-    """Control events with the tag the fold gives them (events without effect are dropped)."""
+    """Control events with the tag the fold gives them and the error streak after each
+    (events without effect are dropped)."""
     events = log.filter(F.col("event").isin("save", "error", "clear")).select(*_EVENT_COLUMNS)
     count, lo, hi = events.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
     blocks = max(1, -(-count // block_events))
     width = max(1, -(-((hi or 0) - (lo or 0) + 1) // blocks))
     events = events.withColumn("block", F.floor((F.col("seq") - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
-    tables = events.groupBy("collector_name", "block").applyInPandas(
-        _transition_tables(guarded), "collector_name string, block bigint, ends array<int>")
+    tables = events.groupBy("collector_name", "block").applyInPandas(_transition_tables(guarded), _TABLES)
     if previous is not None:
         in_error = F.when(F.col("status") == "error", F.lit(STREAK_LIMIT + 1)).otherwise(F.lit(0))
-        streak = F.least(F.coalesce("consecutive_errors", F.lit(0)), F.lit(STREAK_LIMIT))
-        initial = previous.select("collector_name", (in_error + streak).alias("initial"))
-        tables = tables.join(initial, "collector_name", "left").withColumn(
-            "initial", F.coalesce("initial", F.lit(NOT_STARTED)))
+        streak = F.coalesce("consecutive_errors", F.lit(0))
+        initial = previous.select("collector_name", (in_error + F.least(streak, F.lit(STREAK_LIMIT))).alias("initial"),
+                                  streak.alias("initial_streak"))
+        tables = tables.join(initial, "collector_name", "left").withColumns({
+            "initial": F.coalesce("initial", F.lit(NOT_STARTED)),
+            "initial_streak": F.coalesce("initial_streak", F.lit(0))})
     else:
-        tables = tables.withColumn("initial", F.lit(NOT_STARTED))
+        tables = tables.withColumns({"initial": F.lit(NOT_STARTED), "initial_streak": F.lit(0)})
     starts = tables.groupBy("collector_name").applyInPandas(
-        _chain, "collector_name string, block bigint, start int")
+        _chain, "collector_name string, block bigint, start int, start_streak int")
     return (events.join(starts, ["collector_name", "block"])
             .groupBy("collector_name", "block").applyInPandas(_replay(guarded), _TAGGED))
 
 
 def fold_state(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
                block_events: int = BLOCK_EVENTS) -> DataFrame:
-    """State rows (schemas.COLLECTOR_STATE) from the tagged events, by aggregation only."""
+    """State rows (schemas.COLLECTOR_STATE) from the tagged events, in one aggregation."""
     tagged = tag_events(log, guarded, previous, block_events).withColumns({
         "started_at": F.lit(None).cast("timestamp"), "updated_at": F.lit(None).cast("timestamp"),
-        "last_error_at": F.lit(None).cast("timestamp"), "consecutive_errors": F.lit(None).cast("int")})
+        "last_error_at": F.lit(None).cast("timestamp")})
     if previous is not None:
         tagged = tagged.unionByName(_previous_as_events(previous))
     tag, seq = F.col("tag"), F.col("seq")
+    prev = tag == "previous"
     saves = tag.isin(START, ACCEPT, "previous")
     errors = tag.isin(ERROR, ERROR_SETS)
     status_value = F.when(tag == ERROR_SETS, F.lit("error")).otherwise(F.col("status"))
@@ -154,42 +185,38 @@ def fold_state(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
     if guarded:
         empty = F.col("metadata").isNull() | _empty_object(F.col("metadata"))
         meta_value = F.when(tag == START, F.coalesce("metadata", F.lit("{}"))).otherwise(F.col("metadata"))
-        sets_meta = (tag == START) | (tag == "previous") | ((tag == ACCEPT) & ~empty)
-        resets = saves | (tag == CLEAR)
+        sets_meta = (tag == START) | prev | ((tag == ACCEPT) & ~empty)
+        resets = tag.isin(START, ACCEPT, CLEAR)
         touches = saves | errors
-        started = F.min_by("event_ts", F.when(((tag == START) | (tag == ACCEPT)) & (F.col("status") == "running"),
-                                             seq))
-        started = F.coalesce(F.max_by("started_at", F.when(tag == "previous", seq)), started)
+        started = F.coalesce(
+            F.max_by("started_at", F.when(prev, seq)),
+            F.min_by("event_ts", F.when(tag.isin(START, ACCEPT) & (F.col("status") == "running"), seq)))
     else:
-        meta_value = F.when(saves & (tag != "previous"), F.coalesce("metadata", F.lit("{}"))).otherwise(F.col("metadata"))
+        meta_value = F.when(saves & ~prev, F.coalesce("metadata", F.lit("{}"))).otherwise(F.col("metadata"))
         sets_meta = saves
-        resets = (tag == CLEAR) | (tag == "previous")
+        resets = tag.isin(START, CLEAR)
         touches = saves
-        started = F.coalesce(F.max_by("started_at", F.when(tag == "previous", seq)),
+        started = F.coalesce(F.max_by("started_at", F.when(prev, seq)),
                              F.min_by("event_ts", F.when(tag == START, seq)))
-    per_collector = tagged.withColumn("_reset", F.when(resets, seq)).groupBy("collector_name").agg(
+    # The last error is current only when no reset follows it; the previous state's
+    # last error is a candidate that any new reset or error supersedes.
+    error_candidate = errors | (prev & (F.col("last_error_at").isNotNull() | F.col("message").isNotNull()))
+    last_error_seq = F.max(F.when(error_candidate, seq))
+    last_reset_seq = F.max(F.when(resets, seq))
+    current = last_reset_seq.isNull() | (last_error_seq > last_reset_seq)
+    return (tagged.groupBy("collector_name").agg(
         F.max_by("slot", F.when(saves, seq)).alias("last_processed_timestamp"),
         F.max_by(status_value, F.when(sets_status, seq)).alias("status"),
         F.max_by(meta_value, F.when(sets_meta, seq)).alias("metadata"),
         started.alias("started_at"),
-        F.max_by(F.when(tag == "previous", F.col("updated_at")).otherwise(F.col("event_ts")),
-                 F.when(touches, seq)).alias("updated_at"),
-        F.max("_reset").alias("_last_reset"),
+        F.max_by(F.when(prev, F.col("updated_at")).otherwise(F.col("event_ts")), F.when(touches, seq))
+        .alias("updated_at"),
+        F.when(current, F.max_by("message", F.when(error_candidate, seq))).alias("last_error_message"),
+        F.when(current, F.max_by(F.when(prev, F.col("last_error_at")).otherwise(F.col("event_ts")),
+                                 F.when(error_candidate, seq))).alias("last_error_at"),
+        F.max_by("streak", seq).alias("consecutive_errors"),
         F.count_if(saves).alias("_saves"),
-    )
-    last_reset = tagged.join(per_collector.select("collector_name", "_last_reset"), "collector_name")
-    after = errors & (F.col("_last_reset").isNull() | (seq > F.col("_last_reset")))
-    previous_streak = F.when((tag == "previous") & (F.col("_last_reset") == seq),
-                             F.coalesce("consecutive_errors", F.lit(0)))
-    streaks = last_reset.groupBy("collector_name").agg(
-        F.max_by("message", F.when(after | ((tag == "previous") & (F.col("_last_reset") == seq)), seq))
-        .alias("last_error_message"),
-        F.max_by(F.when(tag == "previous", F.col("last_error_at")).otherwise(F.col("event_ts")),
-                 F.when(after | ((tag == "previous") & (F.col("_last_reset") == seq)), seq)).alias("last_error_at"),
-        (F.count_if(after) + F.coalesce(F.max(previous_streak), F.lit(0))).cast("int").alias("consecutive_errors"),
-    )
-    return (per_collector.filter(F.col("_saves") > 0).join(streaks, "collector_name", "left")
-            .select(*schemas.COLLECTOR_STATE.fieldNames()))
+    ).filter(F.col("_saves") > 0).select(*schemas.COLLECTOR_STATE.fieldNames()))
 
 
 def _empty_object(col):
@@ -203,4 +230,5 @@ def _previous_as_events(previous: DataFrame) -> DataFrame:
         "collector_name", F.lit(-(2 ** 63) + 1).cast("bigint").alias("seq"), F.lit("state").alias("event"),
         F.col("updated_at").alias("event_ts"), "status", "metadata",
         F.col("last_error_message").alias("message"), F.col("last_processed_timestamp").alias("slot"),
-        F.lit("previous").alias("tag"), "started_at", "updated_at", "last_error_at", "consecutive_errors")
+        F.lit("previous").alias("tag"), F.coalesce("consecutive_errors", F.lit(0)).alias("streak"),
+        "started_at", "updated_at", "last_error_at")
