@@ -46,6 +46,11 @@ def grid(spark, start, end, step=SLOT, column: str = "slot") -> DataFrame:
         F.timestamp_micros(F.lit(start_us) + F.col("id") * F.lit(step_us).cast("bigint")).alias(column))
 
 
+def slot_grid(spark, start, end, step="5 minutes") -> DataFrame:
+    """Timestamps start, start + step, ... up to end inclusive, as column `slot`; empty when end < start."""
+    return grid(spark, start, end, to_span(step))
+
+
 def _present_timestamps(prices: DataFrame, lo, hi) -> DataFrame:
     return in_range(prices, lo, hi).select(F.col("timestamp").alias("slot")).distinct()
 

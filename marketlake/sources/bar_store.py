@@ -166,6 +166,11 @@ def write_prices(spark: SparkSession, prices: DataFrame, root: str) -> BarStore:
     return store
 
 
+def read_prices(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Stored bars of the store at `root`, optionally with start <= timestamp <= end."""
+    return BarStore(spark, root).read(start, end)
+
+
 def read_prices_range(store: BarStore, start, end) -> DataFrame:
     """Every stored row with start <= timestamp <= end, with its UTC day; empty when end < start."""
     return store.read(start, end)

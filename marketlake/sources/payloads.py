@@ -26,11 +26,15 @@ BAR_FIELDS = {
 MAX_SLOT_DRIFT_SECONDS = 300
 
 
-def read_payloads(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Scan landed payloads (Parquet, declared schema) as a batch or as a stream."""
+def read_payloads(spark: SparkSession, path: str, kind: str | None = None, stream: bool = False) -> DataFrame:
+    """Scan landed payloads (Parquet, declared schema) as a batch or as a stream, tagged
+    ok, empty, no_data or corrupt; optionally only one kind ('5m' or 'latest')."""
     configure(spark)
     reader = spark.readStream if stream else spark.read
-    return reader.schema(schemas.PAYLOADS).parquet(path)
+    rows = reader.schema(schemas.PAYLOADS).parquet(path)
+    if kind is not None:
+        rows = rows.filter(F.col("kind") == F.lit(kind))
+    return payload_tags(rows)
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
