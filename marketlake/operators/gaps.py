@@ -246,7 +246,9 @@ def stale_items(prices: DataFrame, now, seen="24 hours", quiet="1 hour", k: int
 
 def silent_items(items: DataFrame, prices: DataFrame, now, span="1 hour") -> DataFrame:
     """Tradeable catalog items with no bar in the trailing span, never-seen ones included."""
-    recent = in_last(prices, now, span).select("item_id")
+    # Distinct first: a hot item's many recent rows collapse map-side instead of
+    # all reaching the one task that owns its join key.
+    recent = in_last(prices, now, span).select("item_id").distinct()
     return (items.filter(F.col("tradeable") == F.lit(True)).select("item_id", "name", "tradeable")
             .join(recent, "item_id", "left_anti").orderBy("item_id"))
 
