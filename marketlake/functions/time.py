@@ -86,6 +86,15 @@ def ceil_value(value: dt.datetime, width) -> dt.datetime:
     return floored if floored == to_utc(value) else floored + to_span(width)
 
 
+# Largest epoch seconds whose microseconds still fit a bigint (about year 294,000).
+MAX_EPOCH_SECONDS = 9_223_372_036_854
+
+
+def from_epoch_seconds(col: Column) -> Column:
+    """Epoch seconds as a timestamp; null (instead of an overflow error) when out of range."""
+    return F.when(F.abs(col) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(col))
+
+
 def micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import json as J
-from marketlake.functions.time import on_grid
+from marketlake.functions.time import from_epoch_seconds, on_grid
 from marketlake.session import configure
 
 OK, EMPTY, NO_DATA, CORRUPT = "ok", "empty", "no_data", "corrupt"
@@ -75,7 +75,7 @@ def slot_rule() -> tuple:
     """(slot, rule) for a bar payload: backfill feeds use the requested slot; live
     feeds use the body timestamp unless the requested slot is more than 300 s
     away, and the landing time when the body has no timestamp."""
-    body_ts = F.timestamp_seconds(F.col("body_timestamp"))
+    body_ts = from_epoch_seconds(F.col("body_timestamp"))
     drift = F.abs(F.unix_micros("requested_ts") - F.unix_micros(body_ts))
     far = F.col("requested_ts").isNotNull() & (drift > F.lit(MAX_SLOT_DRIFT_SECONDS * 1_000_000))
     rule = (F.when(is_backfill(), F.lit("backfill"))
@@ -125,7 +125,7 @@ def decode_bars(payloads: DataFrame) -> DataFrame:
     Entries whose two prices are both null are dropped; a zero price is kept.
     """
     bars = bar_entries(payloads).filter(has_price())
-    return bars.select("arrival", "feed", "item_id", *BAR_FIELDS, F.timestamp_seconds("body_timestamp").alias("body_ts"),
+    return bars.select("arrival", "feed", "item_id", *BAR_FIELDS, from_epoch_seconds("body_timestamp").alias("body_ts"),
                        "requested_ts", "received_at", "slot")
 
 
@@ -141,7 +141,7 @@ def decode_quotes(payloads: DataFrame) -> DataFrame:
     when_s = F.coalesce(F.nullif(J.integer_field(value, "highTime"), F.lit(0)),
                         F.nullif(J.integer_field(value, "lowTime"), F.lit(0)))
     quotes = entries.select("arrival", "feed", "item_id", "received_at",
-                            F.coalesce(F.timestamp_seconds(when_s), F.col("received_at")).alias("timestamp"),
+                            F.coalesce(from_epoch_seconds(when_s), F.col("received_at")).alias("timestamp"),
                             high.alias("avg_high_price"), low.alias("avg_low_price"))
     return quotes.filter(F.col("avg_high_price").isNotNull() | F.col("avg_low_price").isNotNull()).select(
         "arrival", "feed", "item_id", "timestamp", "avg_high_price", "avg_low_price",

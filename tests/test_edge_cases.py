@@ -251,3 +251,13 @@ def test_payload_tags(spark):
     got = [(r.tag, r.body_timestamp, r.entries) for r in P.payload_tags(df).orderBy("arrival").collect()]
     assert got == [("ok", 5, 1), ("empty", 6, 0), ("no_data", 7, None), ("no_data", None, None),
                    ("corrupt", None, None), ("corrupt", None, None), ("corrupt", None, None), ("ok", None, 1)]
+
+
+def test_out_of_range_epochs_read_as_null(spark):
+    # Made-up bodies with absurd epoch values, as a broken upstream might send.
+    bodies = ['{"timestamp": 99999999999999999, "data": {"1": {"avgHighPrice": 1, "avgLowPrice": 1}}}',
+              '{"timestamp": "99999999999999999999"}']
+    df = _payloads(spark, [(i, "realtime", "5m", None, T0, b) for i, b in enumerate(bodies)])
+    bar = P.decode_bars(df).first()
+    assert bar.body_ts is None and bar.slot is None
+    assert [r.ts for r in T.normalize_timestamps(df).orderBy("arrival").collect()] == [None, None]
