@@ -195,7 +195,7 @@ def _attribute(entry, name: str, dtype) -> F.Column:
         default = F.lit(name in TRUE_BY_DEFAULT)
         return F.when(raw.isNull(), default).otherwise(value)
     if type_name.startswith("decimal"):
-        return F.round(F.try_variant_get(raw, "$", "decimal(38,10)"), 3).cast(type_name)
+        return F.round(F.try_variant_get(raw, "$", "decimal(38,10)"), 3).try_cast(type_name)
     if type_name == "date":
         return F.to_date(F.try_to_timestamp(F.try_variant_get(raw, "$", "string"), F.lit("yyyy-MM-dd")))
     return F.try_variant_get(raw, "$", type_name)

@@ -91,6 +91,9 @@ def test_catalog_object_and_list_forms(spark):
     assert flags.tradeable is None and flags.tradeable_on_ge is True and flags.members is False
     assert (str(flags.weight), flags.cost, flags.release_date) == ("1.235", 15, dt.date(2024, 6, 19))
     assert by_key[(2, 5)].name == "second"
+    huge = json.dumps({"7": {"name": "Anchor", "weight": 123456789.5, "cost": 99999999999}})
+    row = P.decode_catalog(_catalog(spark, [(4, "primary", huge)])).first()
+    assert (row.weight, row.cost) == (None, None)
 
 
 def test_catalog_ids_fall_back_when_primary_fails(spark):
