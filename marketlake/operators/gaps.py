@@ -292,24 +292,33 @@ def resolve_gaps(gaps: DataFrame, prices: DataFrame, now, filled_by: str) -> Dat
     """The whole ledger, with open or in-progress gaps whose slots all hold bars marked filled.
 
     A gap's slots are gap_start + k x 5 minutes before gap_end; a gap with a
-    null item_id is covered by a bar of any item. Coverage is an equi-join of
-    the expanded slots with the distinct stored keys, restricted to the time
-    span the candidates cover, so the scan prunes by time.
+    null item_id is covered by a bar of any item. A slot outside the stored
+    bars' time span can never be covered, so only gaps inside that span are
+    expanded into slots (which also bounds the expansion by the data). Coverage
+    is an equi-join of the slots with the distinct stored keys of that span.
     """
     step_us = span_micros(SLOT)
     candidates = gaps.filter(F.col("status").isin("open", "in_progress") & (F.col("gap_end") > F.col("gap_start")))
-    n_slots = F.ceil((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(step_us).cast("bigint")).cast("int")
-    slots = (candidates.select("gap_id", "item_id", "gap_start", n_slots.alias("n"))
-             .select("gap_id", "item_id", "gap_start", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
-             .select("gap_id", "item_id", "n",
-                     F.timestamp_micros(F.unix_micros("gap_start") + F.col("k") * F.lit(step_us).cast("bigint")).alias("slot")))
+    n_slots = F.ceil((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(step_us)).cast("bigint")
+    last_slot = F.unix_micros("gap_start") + (n_slots - 1) * F.lit(step_us).cast("bigint")
     bounds = candidates.agg(F.min("gap_start"), F.max("gap_end")).first()
-    if bounds[0] is None:
-        window = prices.limit(0)
+    stored = None if bounds[0] is None else in_range(prices, bounds[0], bounds[1])
+    span = None if stored is None else stored.agg(F.min("timestamp"), F.max("timestamp")).first()
+    if span is None or span[0] is None:
+        coverable = candidates.limit(0)
+        stored = prices.limit(0)
     else:
-        window = in_range(prices, bounds[0], bounds[1])
-    keys = window.select(F.col("timestamp").alias("slot"), "item_id").distinct()
-    stamps = window.select(F.col("timestamp").alias("slot")).distinct()
+        coverable = candidates.filter((F.col("gap_start") >= ts(span[0]))
+                                      & (last_slot <= F.unix_micros(ts(span[1]))))
+        stored = in_range(prices, span[0], span[1])
+    slots = (coverable.select("gap_id", "item_id", "gap_start", n_slots.alias("n"))
+             .select("gap_id", "item_id", "gap_start", "n",
+                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("k"))
+             .select("gap_id", "item_id", "n",
+                     F.timestamp_micros(F.unix_micros("gap_start") + F.col("k") * F.lit(step_us).cast("bigint"))
+                     .alias("slot")))
+    keys = stored.select(F.col("timestamp").alias("slot"), "item_id").distinct()
+    stamps = stored.select(F.col("timestamp").alias("slot")).distinct()
     covered = (slots.filter(F.col("item_id").isNotNull()).join(keys, ["slot", "item_id"], "left_semi")
                .unionByName(slots.filter(F.col("item_id").isNull()).join(stamps, "slot", "left_semi")))
     filled = (covered.groupBy("gap_id").agg(F.count("*").alias("covered"), F.first("n").alias("n"))

@@ -264,3 +264,33 @@ def test_out_of_range_epochs_read_as_null(spark):
     bar = P.decode_bars(df).first()
     assert bar.body_ts is None and bar.slot is None
     assert [r.ts for r in T.normalize_timestamps(df).orderBy("arrival").collect()] == [None, None]
+
+
+def test_gap_resolution_cases(spark):
+    from marketlake.operators import gaps as G
+
+    def bar(minutes, item):
+        return Row(timestamp=T0 + dt.timedelta(minutes=minutes), item_id=item, avg_high_price=1, avg_low_price=1,
+                   high_price_volume=1, low_price_volume=1, inserted_at=T0)
+
+    prices = spark.createDataFrame([bar(0, 1), bar(5, 1), bar(10, 2)], schemas.PRICES)
+    cols = [f.name for f in schemas.DATA_GAPS.fields]
+
+    def gap(gid, item, start, end, status="open"):
+        values = {c: None for c in cols}
+        values.update(gap_id=gid, item_id=item, gap_start=T0 + dt.timedelta(minutes=start),
+                      gap_end=T0 + dt.timedelta(minutes=end), status=status, detected_at=T0, duration_minutes=end - start)
+        return Row(**values)
+
+    ledger = spark.createDataFrame([
+        gap(1, 1, 0, 10),                      # slots 10:00 and 10:05, both present for item 1
+        gap(2, None, 5, 15),                   # any item: 10:05 and 10:10 present
+        gap(3, 1, 5, 15),                      # item 1 lacks 10:10
+        gap(4, 1, 0, 10 ** 7),                 # runs far past the stored bars: never covered
+        gap(5, 1, 0, 10, status="OPEN"),       # status compared exactly
+    ], schemas.DATA_GAPS)
+    now = T0 + dt.timedelta(hours=1)
+    rows = {r.gap_id: r for r in G.resolve_gaps(ledger, prices, now, "tester").collect()}
+    assert {g for g, r in rows.items() if r.status == "filled"} == {1, 2}
+    assert rows[1].filled_by == "tester" and rows[1].filled_at == _naive(now)
+    assert rows[5].status == "OPEN" and rows[4].filled_at is None
