@@ -37,7 +37,21 @@ def read_payloads(spark: SparkSession, path: str, kind: str | None = None, strea
     return payload_tags(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spreads a batch input over all cores when it arrives in fewer splits than cores.
+
+    JSON parsing is the heaviest per-row work here. A large inbox already comes
+    in many file splits and is left as it is; a few large files would otherwise
+    be parsed by a few tasks, so they are redistributed round-robin first.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def _parsed(payloads: DataFrame) -> DataFrame:
+    payloads = spread(payloads)
     top = J.as_object(J.parse(F.col("body")))
     return payloads.withColumn("_top", top).withColumn("_data_raw", F.col("_top").getItem("data"))
 
