@@ -36,20 +36,6 @@ def bar_keys(prices: DataFrame) -> DataFrame:
     return prices.select(*KEY).distinct()
 
 
-def bucket_keys(prices: DataFrame, width="5 minutes") -> DataFrame:
-    """Distinct (bucket, timestamp, item_id), hash-partitioned by bucket.
-
-    One shuffle on the bucket: the de-duplication and any later per-bucket
-    (or per bucket and item) aggregation reuse that partitioning, so no second
-    exchange is planned. A bucket holds at most one slot's bars, so no task
-    receives more than the items of one bucket, however hot an item is.
-    """
-    bucket = floor_to("timestamp", width).alias("bucket")
-    partitions = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (prices.select(bucket, "timestamp", "item_id").repartition(partitions, "bucket")
-            .dropDuplicates(["bucket", "timestamp", "item_id"]))
-
-
 def in_last(df: DataFrame, now, span, col: str = "timestamp") -> DataFrame:
     """Rows with col > now - span: strict lower bound, no upper bound."""
     return df.filter(F.col(col) > ts(to_utc(now) - to_span(span)))

@@ -26,7 +26,7 @@ from marketlake.functions.time import (
     to_utc,
     ts,
 )
-from marketlake.operators.bars import bar_keys, bucket_keys, first_arrival, in_last, in_range
+from marketlake.operators.bars import bar_keys, first_arrival, in_last, in_range
 from marketlake.operators.health import completeness_grade
 from marketlake.operators.sql_parts import BARS_CTE
 
@@ -198,32 +198,38 @@ def outages(prices: DataFrame, now, span="6 hours", min_gap="10 minutes", k: int
             .orderBy(F.desc("outage_start")).limit(k))
 
 
-def _bucket_presence(keys: DataFrame) -> DataFrame:
-    """Per bucket: bars and distinct items, from bucket-partitioned keys without another shuffle."""
-    per_item = keys.groupBy("bucket", "item_id").agg(F.count("*").alias("bars"))
+def _bucket_presence(rows: DataFrame) -> DataFrame:
+    """Per 5-minute bucket: bars (distinct keys) and distinct items.
+
+    Three aggregations, each combined map-side before its shuffle: distinct bar
+    keys, then (bucket, item) bar counts, then per-bucket sums. Copies of one
+    key, a hot item or a crowded bucket are all reduced within each task before
+    anything is shuffled, so no task receives a hot group whole.
+    """
+    per_item = (bar_keys(rows).groupBy(floor_to("timestamp", SLOT).alias("bucket"), "item_id")
+                .agg(F.count("*").alias("bars")))
     return per_item.groupBy(F.col("bucket").alias("time_interval")).agg(
         F.sum("bars").alias("record_count"), F.count("*").alias("unique_items"))
 
 
 def presence_heatmap(prices: DataFrame, now, span="6 hours") -> DataFrame:
     """Bars and distinct items per 5-minute bucket, newest first."""
-    keys = bucket_keys(in_last(prices, now, span), SLOT)
-    return _bucket_presence(keys).orderBy(F.desc("time_interval"))
+    return _bucket_presence(in_last(prices, now, span)).orderBy(F.desc("time_interval"))
 
 
 def presence_heatmap_approx(prices: DataFrame, start, end) -> DataFrame:
     """Bars and distinct items per 5-minute bucket over a long range, newest first.
 
-    Built for long ranges: one shuffle partitioned by bucket, after which every
-    count is local to its bucket. The distinct-item figure is therefore exact,
-    which is within any estimate's error. A HyperLogLog sketch per bucket would
-    only pay off when a bucket's distinct items outnumber the sketch's
-    registers (16,384 at 1% error): merging partial sketches ships one sketch
-    per (partition, bucket), far more than the (bucket, item) pairs here.
+    The distinct-item figure is computed exactly, which is within any estimate's
+    error and cheaper here: a HyperLogLog sketch per bucket would only pay off
+    when a bucket's distinct items outnumber the sketch's registers (16,384 at 1%
+    error), because merging partial sketches ships one sketch per (task, bucket),
+    far more data than the (bucket, item) counts that a bucket of a few thousand
+    items produces.
     """
-    keys = bucket_keys(in_range(prices, start, end), SLOT)
-    return (_bucket_presence(keys).select("time_interval", "record_count",
-                                          F.col("unique_items").cast("double").alias("unique_items_estimate"))
+    return (_bucket_presence(in_range(prices, start, end))
+            .select("time_interval", "record_count",
+                    F.col("unique_items").cast("double").alias("unique_items_estimate"))
             .orderBy(F.desc("time_interval")))
 
 

@@ -86,7 +86,7 @@ def insert_rate(prices: DataFrame, now, span="10 minutes") -> DataFrame:
     lo, hi = recent.agg(F.min("timestamp"), F.max("timestamp")).first()
     if lo is not None:
         earlier = (prices.filter(F.col("timestamp").between(ts(lo), ts(hi)) & (F.col("inserted_at") <= bound))
-                   .select("timestamp", "item_id"))
+                   .select("timestamp", "item_id").distinct())
         recent = recent.join(earlier, ["timestamp", "item_id"], "left_anti")
     per_minute = recent.groupBy(floor_to("inserted_at", "1 minute").alias("minute")).count()
     return per_minute.agg(

@@ -89,9 +89,9 @@ class BarStore:
         batch = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         order = F.desc("timestamp") if newest_first else F.asc("timestamp")
         staged = (rows.select(*schemas.PRICE_COLUMNS).withColumn("day", F.to_date("timestamp"))
-                  # Range partitioning on (day, item, time) splits even one hot item's day over
-                  # several tasks, so no single task writes a third of a day.
-                  .repartitionByRange("day", "item_id", "timestamp")
+                  # Range partitioning on (day, item, time, row id) splits even one hot item's
+                  # day, or many copies of one bar, over several tasks.
+                  .repartitionByRange("day", "item_id", "timestamp", F.monotonically_increasing_id())
                   .sortWithinPartitions("day", "item_id", order))
         (staged.write.mode("errorifexists").option("compression", "zstd")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

@@ -43,7 +43,7 @@ def append_new_bars(store: BarStore, bars: DataFrame) -> int:
         lo, hi = incoming.agg(F.min("timestamp"), F.max("timestamp")).first()
         if lo is None:
             return 0
-        stored = store.read(lo, hi).select("timestamp", "item_id")
+        stored = store.read(lo, hi).select("timestamp", "item_id").distinct()
         new = incoming.join(stored, ["timestamp", "item_id"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = new.count()
