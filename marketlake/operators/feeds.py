@@ -161,6 +161,37 @@ def feed_slot_summary(log: DataFrame, max_attempts: int = 900) -> DataFrame:
         F.max("attempts").alias("max_attempts_per_slot"))
 
 
+def collector_uptime(log: DataFrame, max_attempts: int = 900) -> DataFrame:
+    """Per collector and UTC day of slot: slots, ingested slots, the share ingested on the
+    first attempt, and the longest run of consecutive skipped slots (in slot order).
+
+    The run length is a gaps-and-islands count over one collector-day's slots
+    (at most one row per requested slot), so each window group is bounded by a day.
+    """
+    attempts = log.filter((F.col("event") == "attempt") & F.col("slot").isNotNull())
+    productive = F.coalesce(F.col("records") > 0, F.lit(False))
+    per_slot = slot_outcomes(log, max_attempts).join(
+        attempts.groupBy("collector_name", "slot").agg(F.min_by(productive, "seq").alias("first_try")),
+        ["collector_name", "slot"])
+    day = Window.partitionBy("collector_name", F.to_date("slot")).orderBy("slot")
+    skipped = F.col("outcome") == "skipped"
+    # Skipped slots of one run share the number of non-skipped slots before them.
+    runs = per_slot.withColumn("_run", F.sum(F.when(skipped, 0).otherwise(1)).over(
+        day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    run_lengths = (runs.filter(skipped).groupBy("collector_name", F.to_date("slot").alias("day"), "_run")
+                   .agg(F.count("*").alias("length")).groupBy("collector_name", "day")
+                   .agg(F.max("length").alias("longest_skip_run")))
+    ingested = F.col("outcome") == "ingested"
+    daily = per_slot.groupBy("collector_name", F.to_date("slot").alias("day")).agg(
+        F.count("*").alias("slots"),
+        F.count_if(ingested).alias("ingested"),
+        F.count_if(ingested & F.col("first_try")).alias("first_try"))
+    return daily.join(run_lengths, ["collector_name", "day"], "left").select(
+        "collector_name", "day", "slots", "ingested",
+        F.round(F.try_divide(F.col("first_try") * F.lit(100.0), F.col("ingested")), 2).alias("first_try_pct"),
+        F.coalesce("longest_skip_run", F.lit(0)).cast("bigint").alias("longest_skip_run"))
+
+
 def ingest_lag(log: DataFrame) -> DataFrame:
     """Lag of each live collection attempt behind its slot, with mode and severity."""
     attempts = log.filter((F.col("event") == "attempt") & ~F.col("collector_name").startswith("backfill"))
@@ -492,3 +523,28 @@ SELECT slot, 'history' AS reason FROM history
 UNION ALL
 SELECT slot, 'hole' FROM holes WHERE slot NOT IN (SELECT slot FROM history)
 """
+
+COLLECTOR_UPTIME_SQL = SLOT_OUTCOMES_CTE + """,
+first_try AS (
+    SELECT collector_name, timezone('UTC', slot) AS slot, first(coalesce(records > 0, false) ORDER BY seq) AS ok
+    FROM ingest_log WHERE event = 'attempt' AND slot IS NOT NULL GROUP BY ALL
+),
+s AS (
+    SELECT o.*, f.ok, CAST(o.slot AS DATE) AS day,
+           row_number() OVER (PARTITION BY o.collector_name, CAST(o.slot AS DATE) ORDER BY o.slot)
+         - row_number() OVER (PARTITION BY o.collector_name, CAST(o.slot AS DATE), o.outcome = 'skipped' ORDER BY o.slot)
+           AS grp
+    FROM outcomes o JOIN first_try f ON f.collector_name = o.collector_name AND f.slot = o.slot
+),
+runs AS (
+    SELECT collector_name, day, max(n) AS longest FROM (
+        SELECT collector_name, day, grp, count(*) AS n FROM s WHERE outcome = 'skipped' GROUP BY ALL
+    ) GROUP BY ALL
+)
+SELECT s.collector_name, s.day, count(*) AS slots, count(*) FILTER (WHERE outcome = 'ingested') AS ingested,
+       round(100.0 * count(*) FILTER (WHERE outcome = 'ingested' AND ok)
+             / nullif(count(*) FILTER (WHERE outcome = 'ingested'), 0), 2) AS first_try_pct,
+       CAST(coalesce(any_value(r.longest), 0) AS BIGINT) AS longest_skip_run
+FROM s LEFT JOIN runs r ON r.collector_name = s.collector_name AND r.day = s.day
+GROUP BY s.collector_name, s.day
+"""

@@ -156,6 +156,26 @@ def item_daily_rollup(prices: DataFrame) -> DataFrame:
     )
 
 
+def spread_outliers(prices: DataFrame, now, span="24 hours", z: float = 4.0, min_bars: int = 10) -> DataFrame:
+    """Bars whose buy-sell spread lies more than `z` sample standard deviations from the
+    item's mean spread over the trailing span (items with at least `min_bars` priced bars).
+
+    Flags bad prints before they reach the reports. Per-item statistics are a
+    partial aggregate (one row per item) joined back to the window's bars.
+    """
+    bars = (first_arrival(in_last(prices, now, span), ["avg_high_price", "avg_low_price"])
+            .filter(F.col("avg_high_price").isNotNull() & F.col("avg_low_price").isNotNull())
+            .withColumn("spread", F.col("avg_high_price") - F.col("avg_low_price")))
+    stats = (bars.groupBy("item_id").agg(F.count("*").alias("n"), F.avg("spread").alias("mean_spread"),
+                                         F.stddev_samp("spread").alias("spread_stddev"))
+             .filter((F.col("n") >= min_bars) & (F.col("spread_stddev") > 0)))
+    score = (F.col("spread") - F.col("mean_spread")) / F.col("spread_stddev")
+    return (bars.join(stats, "item_id").withColumn("z_score", score).filter(F.abs("z_score") > F.lit(z))
+            .select("timestamp", "item_id", "avg_high_price", "avg_low_price", "spread", "mean_spread",
+                    "spread_stddev", "z_score")
+            .orderBy(F.desc(F.abs("z_score")), F.asc("item_id"), F.asc("timestamp")))
+
+
 # Expected-result SQL (DuckDB) for the reports above, with default parameters and the
 # reporting time of `sql_parts.BARS_CTE`.
 TOP_VOLUME_ITEMS_SQL = BARS_CTE + """
@@ -247,3 +267,18 @@ SELECT item_id, CAST(ts AS DATE) AS day, count(*) AS bars, min(ts) AS first_bar,
        CAST(sum(coalesce(high_price_volume, 0) + coalesce(low_price_volume, 0)) AS BIGINT) AS total_volume
 FROM bars GROUP BY ALL
 """
+
+SPREAD_OUTLIERS_SQL = BARS_CTE + """,
+priced AS (
+    SELECT ts, item_id, avg_high_price, avg_low_price, avg_high_price - avg_low_price AS spread
+    FROM bars, as_of WHERE ts > now - INTERVAL 24 HOUR AND avg_high_price IS NOT NULL AND avg_low_price IS NOT NULL
+),
+stats AS (
+    SELECT item_id, avg(spread) AS mean_spread, stddev_samp(spread) AS spread_stddev
+    FROM priced GROUP BY item_id HAVING count(*) >= 10 AND stddev_samp(spread) > 0
+)
+SELECT p.ts AS "timestamp", p.item_id, avg_high_price, avg_low_price, spread, mean_spread, spread_stddev,
+       (spread - mean_spread) / spread_stddev AS z_score
+FROM priced p JOIN stats s ON s.item_id = p.item_id
+WHERE abs((spread - mean_spread) / spread_stddev) > 4
+"""

@@ -83,3 +83,7 @@ def error_triage(spark: SparkSession, root: str, now=None, errors_root: str | No
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
     return errors.error_summary(Warehouse(spark, root).collection_errors)
+
+
+def collector_uptime(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.collector_uptime(Warehouse(spark, root).ingest_log)

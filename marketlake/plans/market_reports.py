@@ -71,3 +71,8 @@ def time_bucket(spark: SparkSession, root: str, width="5 minutes") -> DataFrame:
 def item_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per item and UTC day over the whole stored history."""
     return market.item_daily_rollup(Warehouse(spark, root).prices)
+
+
+def spread_outliers(spark: SparkSession, root: str, now=None) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return market.spread_outliers(wh.prices, now or wh.as_of())

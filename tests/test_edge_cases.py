@@ -294,3 +294,16 @@ def test_gap_resolution_cases(spark):
     assert {g for g, r in rows.items() if r.status == "filled"} == {1, 2}
     assert rows[1].filled_by == "tester" and rows[1].filled_at == _naive(now)
     assert rows[5].status == "OPEN" and rows[4].filled_at is None
+
+
+def test_collector_uptime_runs_and_first_tries(spark):
+    def attempt(i, slot_min, records, name="backfill_collector"):
+        return Row(collector_name=name, seq=i, event_ts=T0 + dt.timedelta(seconds=i), event="attempt", run_id=None,
+                   status=None, metadata=None, message=None, slot=T0 + dt.timedelta(minutes=slot_min),
+                   target_timestamp=None, records=records)
+
+    # Backfill skips a slot on its first empty attempt: slots 5, 10, 15 and 25 are skipped.
+    events = [attempt(1, 0, 3), attempt(2, 5, 0), attempt(3, 10, 0), attempt(4, 15, None), attempt(5, 20, 0),
+              attempt(6, 20, 4), attempt(7, 25, 0)]
+    row = feeds.collector_uptime(spark.createDataFrame(events, schemas.INGEST_LOG)).first()
+    assert (row.slots, row.ingested, row.first_try_pct, row.longest_skip_run) == (6, 2, 50.0, 3)
