@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,10 +21,19 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings in REQUIRED_CONF to `spark` and return it."""
+    """Apply the settings in REQUIRED_CONF to `spark` and return it.
+
+    A single-machine session (master `local[...]`) without a checkpoint folder
+    gets a fresh temporary one, since there every folder is local anyway. A
+    cluster session must name a shared folder itself (see `checkpoint_root`).
+    """
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    context = spark.sparkContext
+    if (context.master.startswith("local") and not context.getCheckpointDir()
+            and not spark.conf.get("spark.checkpoint.dir", None)):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-checkpoints-"))
     return spark
 
 
