@@ -22,7 +22,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value):
+def norm(value):
     if value is None:
         return None
     if isinstance(value, float):
@@ -36,7 +36,7 @@ def _norm(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(norm(v) for v in value)
     return value
 
 
@@ -45,11 +45,11 @@ def _key(row):
 
 
 def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(norm(v) for v in r) for r in df.collect()]
 
 
 def rows_of_sql(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+    return [tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
 def assert_same(spark_rows, sql_rows, ordered=False):
