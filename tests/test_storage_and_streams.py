@@ -98,3 +98,18 @@ def test_stream_slot_stats_within_batch_bounds(spark, sf_dir):
     for bucket, row in got.items():
         assert row.bars <= exact[bucket].bars and row.unique_items <= exact[bucket].unique_items
         assert row.combined_volume <= exact[bucket].combined
+
+
+def test_dashboard_publishes_every_panel_together(spark, sf_dir):
+    from marketlake.plans import dashboard
+    from marketlake.sources.versioned import committed_versions
+
+    target = scratch_path(spark, "dashboard-test")
+    published = dashboard.dashboard_refresh(spark, sf_dir, dashboard_root=target)
+    wh = Warehouse(spark, sf_dir)
+    expected = {name: df.count() for name, df in dashboard.panels(wh, wh.as_of()).items()}
+    got = {r.panel: r["count"] for r in published.groupBy("panel").count().collect()}
+    assert {k: v for k, v in expected.items() if v} == got
+    assert published.select("refreshed_for").distinct().count() == 1
+    dashboard.dashboard_refresh(spark, sf_dir, dashboard_root=target)
+    assert committed_versions(spark, target) == [1, 2]
