@@ -67,7 +67,7 @@ def stream_slot_stats(spark: SparkSession, root: str, lateness: str = "15 minute
              .option("path", out).option("checkpointLocation", scratch_path(spark, "slot-stats-ckpt"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    emitted = spark.read.parquet(out)
+    emitted = spark.read.schema(slot_stats.OUTPUT_SCHEMA).parquet(out)
     last = emitted.agg(F.max("interval_time")).first()[0]
     stored = spark.read.schema(schemas.PRICES).parquet(path)
     if last is not None:
@@ -79,4 +79,4 @@ def stream_slot_stats(spark: SparkSession, root: str, lateness: str = "15 minute
     # final slots go to a folder of their own.
     flushed = scratch_path(spark, "slot_stats_final")
     rest.select(*emitted.columns).write.parquet(flushed)
-    return emitted.unionByName(spark.read.parquet(flushed))
+    return emitted.unionByName(spark.read.schema(slot_stats.OUTPUT_SCHEMA).parquet(flushed))

@@ -22,6 +22,8 @@ from marketlake.functions.time import floor_to
 from marketlake.operators.bars import first_arrival
 
 SLOT = "5 minutes"
+OUTPUT_SCHEMA = ("interval_time timestamp, bars bigint, unique_items bigint, with_high_price bigint, "
+                 "with_low_price bigint, total_high_volume bigint, total_low_volume bigint, combined_volume bigint")
 
 
 def stream_slot_stats(bars: DataFrame, lateness: str = "15 minutes") -> DataFrame:
