@@ -147,12 +147,22 @@ class BarStore:
 
     # -- reporting ---------------------------------------------------------------------------
     def file_sizes(self) -> DataFrame:
-        """(day, file, bytes) for every live data file, from the file metadata Spark exposes."""
-        entries = self.manifest().collect()
-        if not entries:
-            return self.spark.createDataFrame([], "day date, file string, bytes bigint")
-        files = self._read_batches(entries).select("day", "_metadata.file_path", "_metadata.file_size")
-        return files.groupBy("day", F.col("file_path").alias("file")).agg(F.first("file_size").alias("bytes"))
+        """(day, file, bytes) for every live data file.
+
+        Listed from the file system for the folders the manifest names, so no
+        data file is opened.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        rows = []
+        for entry in self.manifest().collect():
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.data}/batch={entry.batch}/day={entry.day.isoformat()}")
+            fs = folder.getFileSystem(conf)
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if status.isFile() and name.endswith(".parquet"):
+                    rows.append((entry.day, status.getPath().toString(), status.getLen()))
+        return self.spark.createDataFrame(rows, "day date, file string, bytes bigint")
 
 
 def _day_end(day: dt.date) -> dt.datetime:
