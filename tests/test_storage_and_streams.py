@@ -113,3 +113,21 @@ def test_dashboard_publishes_every_panel_together(spark, sf_dir):
     assert published.select("refreshed_for").distinct().count() == 1
     dashboard.dashboard_refresh(spark, sf_dir, dashboard_root=target)
     assert committed_versions(spark, target) == [1, 2]
+
+
+def test_snapshot_stream_restart_and_replay_change_nothing(spark, sf_dir):
+    from marketlake.sources.versioned import committed_versions, read_current, write_version
+
+    wh = Warehouse(spark, sf_dir)
+    snapshot = scratch_path(spark, "latest-test")
+    write_version(wh.latest_prices, snapshot)
+    inbox = stream_path(spark, table_path(sf_dir, "payloads"))
+    checkpoint = scratch_path(spark, "latest-ckpt-test")
+    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
+    first = sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES)))
+    versions = committed_versions(spark, snapshot)
+    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
+    assert committed_versions(spark, snapshot) == versions
+    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, scratch_path(spark, "latest-ckpt-test"),
+                         available_now=True).awaitTermination()
+    assert sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES))) == first
