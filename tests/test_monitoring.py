@@ -128,3 +128,36 @@ def test_heatmap_estimate_within_five_percent(spark, sf_dir):
     assert exact and set(exact) <= set(approx)
     for bucket, n in exact.items():
         assert abs(approx[bucket] - n) <= 0.05 * n
+
+
+def test_parameter_variants(spark):
+    prices = _bars(spark, [(_m(0), 1, 1, 1, 1, 1, None), (_m(0), 1, 1, 1, 1, 1, _m(3)), (_m(5), 2, 1, 1, 1, 1, None),
+                           (_m(20), 1, 1, 1, 1, 1, None)])
+    # The grid starts at the range start unless aligned: 10:02 makes every slot missing.
+    unaligned = [r.time for r in gaps.missing_slots_range(prices, _m(2), _m(20)).collect()]
+    aligned = [r.time for r in gaps.missing_slots_range(prices, _m(2), _m(20), align=True).collect()]
+    assert len(unaligned) == 4 and aligned == [_naive(_m(10)), _naive(_m(15))]
+    sparse = gaps.slot_record_series(prices, _m(0), _m(20)).collect()
+    assert [(r.records, r.gap_indicator) for r in sparse] == [(2, 0), (1, 0), (1, 0)]
+    dense = gaps.slot_record_series(prices, _m(0), _m(20), dense=True).collect()
+    assert [r.gap_indicator for r in dense] == [0, 0, 1, 1, 0]
+    assert health.record_count(prices).first().total_records == 3
+    assert health.record_count(prices, _m(20), "10 minutes").first().total_records == 1
+    row = gaps.outages(prices, _m(30), exact=True).first()
+    assert (row.outage_start, row.duration_minutes, row.missing_intervals) == (_naive(_m(5)), 15.0, 2)
+
+
+def test_recent_gaps_status_filter(spark):
+    from marketlake.schemas import DATA_GAPS
+
+    cols = [f.name for f in DATA_GAPS.fields]
+
+    def gap(gid, status, detected):
+        values = dict.fromkeys(cols)
+        values.update(gap_id=gid, gap_start=T0, gap_end=_m(5), status=status, detected_at=detected)
+        return Row(**values)
+
+    ledger = spark.createDataFrame([gap(1, "open", _m(10)), gap(2, "filled", _m(20)), gap(3, "open", _m(-20000)),
+                                    gap(4, "OPEN", _m(30))], DATA_GAPS)
+    assert [r.gap_id for r in gaps.recent_gaps(ledger, _m(60)).collect()] == [4, 2, 1]
+    assert [r.gap_id for r in gaps.recent_gaps(ledger, _m(60), status="open").collect()] == [1]
