@@ -21,6 +21,8 @@ from marketlake.sources.versioned import read_current, write_version
 
 def panels(wh: Warehouse, now) -> dict[str, DataFrame]:
     p = wh.prices
+    # One collector-state plan feeds both collector panels, so identical shuffles can be reused.
+    state = feeds.feed_state(wh.ingest_log)
     return {
         "monitoring_snapshot": health.monitoring_snapshot(p, now),
         "last_hour_summary": health.last_hour_summary(p, now),
@@ -37,8 +39,8 @@ def panels(wh: Warehouse, now) -> dict[str, DataFrame]:
         "silent_items": gaps.silent_items(wh.item_catalog, p, now),
         "top_volume_items": market.top_volume_items(p, wh.item_catalog, now),
         "recent_gaps": gaps.recent_gaps(wh.data_gaps, now),
-        "feed_status": feeds.feed_status(feeds.feed_state(wh.ingest_log), now),
-        "feed_lag": feeds.feed_lag(feeds.feed_state(wh.ingest_log), now),
+        "feed_status": feeds.feed_status(state, now),
+        "feed_lag": feeds.feed_lag(state, now),
         "error_summary": errors.error_summary(wh.collection_errors),
     }
 
