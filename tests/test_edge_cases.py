@@ -307,3 +307,19 @@ def test_collector_uptime_runs_and_first_tries(spark):
               attempt(6, 20, 4), attempt(7, 25, 0)]
     row = feeds.collector_uptime(spark.createDataFrame(events, schemas.INGEST_LOG)).first()
     assert (row.slots, row.ingested, row.first_try_pct, row.longest_skip_run) == (6, 2, 50.0, 3)
+
+
+def test_backfill_slots_edges(spark):
+    def prices_at(ts_value):
+        return spark.createDataFrame([Row(timestamp=ts_value, item_id=1, avg_high_price=1, avg_low_price=1,
+                                          high_price_volume=1, low_price_volume=1, inserted_at=ts_value)],
+                                     schemas.PRICES)
+
+    now = dt.datetime(2024, 8, 31, 12, tzinfo=UTC)
+    target = dt.datetime(2024, 2, 29, tzinfo=UTC)
+    close = prices_at(target + dt.timedelta(minutes=10))
+    assert feeds.backfill_slots(close, now).count() == 0
+    assert feeds.backfill_slots(spark.createDataFrame([], schemas.PRICES), now).count() == 0
+    slots = [r.slot for r in feeds.backfill_slots(prices_at(target + dt.timedelta(minutes=22)), now)
+             .orderBy("slot").collect()]
+    assert slots == [_naive(target + dt.timedelta(minutes=m)) for m in (2, 7, 12, 17, 22)]
