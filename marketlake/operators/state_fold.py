@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -79,25 +80,46 @@ def resets_streak(tag: str | None, guarded: bool) -> bool:
     return tag in (START, CLEAR) or (guarded and tag == ACCEPT)
 
 
+def _status_class(status):
+    """The only distinctions `step` makes between statuses."""
+    if status is None or (isinstance(status, float) and pd.isna(status)):
+        return None
+    return status if status in ("running", "error") else "other"
+
+
+def _transition_arrays(event: str, status_class, guarded: bool):
+    """For one kind of event: next state, reset flag and error flag for each of the 13 current states."""
+    status = {"other": "paused"}.get(status_class, status_class)
+    nxt, resets, errors = [], [], []
+    for state in range(STATES):
+        after, tag = step(state, event, status, guarded)
+        nxt.append(after)
+        resets.append(resets_streak(tag, guarded))
+        errors.append(tag in (ERROR, ERROR_SETS))
+    return np.array(nxt), np.array(resets), np.array(errors, dtype=np.int64)
+
+
 def _transition_tables(guarded: bool):
     def table(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
         events = events.sort_values("seq", kind="stable")
-        pairs = list(zip(events["event"], events["status"]))
-        ends, resets, after, totals = [], [], [], []
-        for start in range(STATES):
-            state, reset, since, errors = start, False, 0, 0
-            for event, status in pairs:
-                state, tag = step(state, event, status, guarded)
-                if resets_streak(tag, guarded):
-                    reset, since = True, 0
-                elif tag in (ERROR, ERROR_SETS):
-                    since, errors = since + 1, errors + 1
-            ends.append(state)
-            resets.append(reset)
-            after.append(since)
-            totals.append(errors)
-        return pd.DataFrame({"collector_name": [key[0]], "block": [key[1]], "ends": [ends], "resets": [resets],
-                             "after": [after], "totals": [totals]})
+        cache = {}
+        state = np.arange(STATES)
+        reset = np.zeros(STATES, dtype=bool)
+        since = np.zeros(STATES, dtype=np.int64)
+        totals = np.zeros(STATES, dtype=np.int64)
+        # All 13 start states advance together, one vectorised step per event.
+        for event, status in zip(events["event"], events["status"]):
+            kind = (event, _status_class(status))
+            if kind not in cache:
+                cache[kind] = _transition_arrays(event, kind[1], guarded)
+            nxt, resets, errors = cache[kind]
+            hit_reset, hit_error = resets[state], errors[state]
+            since = np.where(hit_reset, 0, since + hit_error)
+            totals = totals + hit_error
+            reset = reset | hit_reset
+            state = nxt[state]
+        return pd.DataFrame({"collector_name": [key[0]], "block": [key[1]], "ends": [state.tolist()],
+                             "resets": [reset.tolist()], "after": [since.tolist()], "totals": [totals.tolist()]})
     return table
 
 
