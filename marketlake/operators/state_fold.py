@@ -44,7 +44,7 @@ STREAK_LIMIT = 5
 NOT_STARTED = 2 * (STREAK_LIMIT + 1)
 STATES = NOT_STARTED + 1
 # Events per block; a block is the unit of work of one task.
-BLOCK_EVENTS = 200_000
+BLOCK_EVENTS = 50_000
 
 START, ACCEPT, ERROR, ERROR_SETS, CLEAR = "start", "accept", "error", "error_sets", "clear"
 
