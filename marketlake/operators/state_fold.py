@@ -6,9 +6,11 @@ state: whether the status is 'error', and the error streak capped at the limit
 (five), plus "not started yet". That gives 13 control states, so the fold runs
 as a parallel prefix scan:
 
-1. Events are cut into seq blocks of bounded size. For every (collector, block),
-   in parallel, the block is simulated from each of the 13 start states, giving
-   its transition table.
+1. Events are cut into blocks of equal seq width, sized so that an even log
+   puts about BLOCK_EVENTS events in a block (seq grows with time, so a block
+   is a time slice; a burst of events makes its block larger). For every
+   (collector, block), in parallel, the block is simulated from all 13 start
+   states at once, giving its transition table.
 2. Per collector, the tables of its blocks (one small row per block) are chained
    in order to find each block's start state.
 3. Every block is replayed from its start state, tagging each event: the save
@@ -43,7 +45,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STREAK_LIMIT = 5
 NOT_STARTED = 2 * (STREAK_LIMIT + 1)
 STATES = NOT_STARTED + 1
-# Events per block; a block is the unit of work of one task.
+# Target events per block (for an even spread of seq); a block is the unit of work of one task.
 BLOCK_EVENTS = 50_000
 
 START, ACCEPT, ERROR, ERROR_SETS, CLEAR = "start", "accept", "error", "error_sets", "clear"
