@@ -6,11 +6,10 @@ state: whether the status is 'error', and the error streak capped at the limit
 (five), plus "not started yet". That gives 13 control states, so the fold runs
 as a parallel prefix scan:
 
-1. Events are cut into blocks of equal seq width, sized so that an even log
-   puts about BLOCK_EVENTS events in a block (seq grows with time, so a block
-   is a time slice; a burst of events makes its block larger). For every
-   (collector, block), in parallel, the block is simulated from all 13 start
-   states at once, giving its transition table.
+1. Events are cut into contiguous seq blocks of about BLOCK_EVENTS events per
+   collector (equal seq width, with bursts split further; see `_with_blocks`).
+   For every (collector, block), in parallel, the block is simulated from all
+   13 start states at once, giving its transition table.
 2. Per collector, the tables of its blocks (one small row per block) are chained
    in order to find each block's start state.
 3. Every block is replayed from its start state, tagging each event: the save
@@ -45,7 +44,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STREAK_LIMIT = 5
 NOT_STARTED = 2 * (STREAK_LIMIT + 1)
 STATES = NOT_STARTED + 1
-# Target events per block (for an even spread of seq); a block is the unit of work of one task.
+# Target events per block; a block is the unit of work of one task.
 BLOCK_EVENTS = 50_000
 
 START, ACCEPT, ERROR, ERROR_SETS, CLEAR = "start", "accept", "error", "error_sets", "clear"
@@ -166,15 +165,44 @@ _TABLES = ("collector_name string, block bigint, ends array<int>, resets array<b
            "totals array<int>")
 
 
+# Sub-blocks per block; block ids are block * SUB_BLOCKS + sub-block, which keeps seq order.
+SUB_BLOCKS = 1 << 20
+
+
+def _with_blocks(events: DataFrame, block_events: int) -> DataFrame:
+    """Adds `block`: contiguous seq ranges of about `block_events` events per collector.
+
+    Blocks first have equal seq width. A cheap count per (collector, block) then
+    finds blocks holding more than `block_events` (bursts), and those are cut
+    into proportionally many sub-blocks of equal width over their own seq span. The table of oversized
+    blocks is broadcast: it has at most (events / block_events) rows, since each
+    of its blocks holds more than `block_events` of the events.
+    """
+    count, lo, hi = events.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    blocks = max(1, -(-count // block_events))
+    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // blocks))
+    events = events.withColumn("coarse", F.floor((F.col("seq") - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
+    oversized = (events.groupBy("collector_name", "coarse")
+                 .agg(F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+                 .filter(F.col("n") > block_events)
+                 .select("collector_name", "coarse", "first", "last",
+                         F.least(F.ceil(F.col("n") / F.lit(block_events)), F.lit(SUB_BLOCKS)).alias("parts")))
+    events = events.join(F.broadcast(oversized), ["collector_name", "coarse"], "left")
+    # Sub-blocks split the oversized block's own seq span, so a burst of
+    # near-consecutive seq values divides evenly.
+    within = ((F.col("seq") - F.col("first")).cast("double")
+              / (F.col("last") - F.col("first") + F.lit(1)).cast("double"))
+    sub = F.coalesce(F.floor(within * F.col("parts")).cast("bigint"), F.lit(0).cast("bigint"))
+    return (events.withColumn("block", F.col("coarse") * F.lit(SUB_BLOCKS) + sub)
+            .drop("coarse", "parts", "first", "last"))
+
+
 def tag_events(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
                block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Control events with the tag the fold gives them and the error streak after each
     (events without effect are dropped)."""
     events = log.filter(F.col("event").isin("save", "error", "clear")).select(*_EVENT_COLUMNS)
-    count, lo, hi = events.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    blocks = max(1, -(-count // block_events))
-    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // blocks))
-    events = events.withColumn("block", F.floor((F.col("seq") - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
+    events = _with_blocks(events, block_events)
     tables = events.groupBy("collector_name", "block").applyInPandas(_transition_tables(guarded), _TABLES)
     if previous is not None:
         in_error = F.when(F.col("status") == "error", F.lit(STREAK_LIMIT + 1)).otherwise(F.lit(0))

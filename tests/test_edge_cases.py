@@ -323,3 +323,13 @@ def test_backfill_slots_edges(spark):
     slots = [r.slot for r in feeds.backfill_slots(prices_at(target + dt.timedelta(minutes=22)), now)
              .orderBy("slot").collect()]
     assert slots == [_naive(target + dt.timedelta(minutes=m)) for m in (2, 7, 12, 17, 22)]
+
+
+def test_state_blocks_stay_bounded_for_bursts(spark):
+    from marketlake.operators.state_fold import _with_blocks
+
+    # Made-up seq values: a sparse stretch, then a burst of 3,000 events in a narrow seq range.
+    seqs = [i * 1000 for i in range(200)] + [10_000_000 + i for i in range(3000)]
+    events = spark.createDataFrame([("c", s) for s in seqs], "collector_name string, seq bigint")
+    sizes = [r["count"] for r in _with_blocks(events, 100).groupBy("block").count().collect()]
+    assert sum(sizes) == len(seqs) and max(sizes) <= 200
