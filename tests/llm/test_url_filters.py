@@ -33,8 +33,8 @@ def judged(spark, urls, htmls=None):
 def test_longest_rule_wins(spark):
     urls = ["http://A.example.ORG/en/12?q#x", "https://example.org/es/", "http://other.org/es/", "http://x.com/de/5", "x.com/de/5",
             None, "http://org", "http://example.org?a/b", "http://x.com/fr/#://", "http://badexample.org/es/1", "http://com/de"]
-    assert list(judged(spark, urls).values()) == [judged(spark, urls)[i] for i in judged(spark, urls)]
-    assert [judged(spark, urls)[i] for i in range(len(urls))] == [
+    found = judged(spark, urls)
+    assert [found[i] for i in range(len(urls))] == [
         ("a.example.org", "/en/12", "example.org/en/1", "block"), ("example.org", "/es/", "example.org/es/", "block"),
         ("other.org", "/es/", "org/", "allow"), ("x.com", "/de/5", "com/de/", "block"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("org", "", None, "allow"), ("example.org", "", None, "allow"),
