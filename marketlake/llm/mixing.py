@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.text_bytes import WORD, corpus_table
-from marketlake.session import scratch_path
+from marketlake.llm.text_bytes import WORD, corpus_table, stored
 
 # Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -29,13 +28,6 @@ RUN = 65_536
 _ROUNDS = 12
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Writes `df` below the shared checkpoint folder and reads it back: lineage ends, its size is known."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def permuted(x: Column, size: Column, *salt: Column, seed: int) -> Column:
     """The image of x (0 <= x < size) under a pseudorandom permutation of 0..size-1 chosen by `salt`.
 
@@ -128,7 +120,7 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, max_repeats:
 def sized_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     source_column: str = "source") -> DataFrame:
     """(doc_id, source, text_key, size) of each row, written once: `size` counts words, null text has none."""
-    return _stored(docs.select(
+    return stored(docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
         F.xxhash64(text_column).alias("text_key"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "sized")
@@ -154,7 +146,7 @@ def mixed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     an id and a text are copies, each with its own share. Other columns of `docs` are ignored.
     """
     sized = sized_documents(docs, id_column, text_column, source_column)
-    sources = _stored(source_targets(sized), "sources")
+    sources = stored(source_targets(sized), "sources")
     uses = (mix_plan(sized, sources).select("shard", "slot", "source_no", F.explode("spans").alias("span"))
             .select("shard", "slot", "source_no", "span.*"))
     use = F.struct("shard", "slot", "source_no", "at", "start", "n_words")
@@ -183,7 +175,7 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
     Rows that repeat an id within a source are one document.
     """
     sized = sized_documents(corpus_table(spark, root, "documents"))
-    sources = _stored(source_targets(sized), "sources")
+    sources = stored(source_targets(sized), "sources")
     taken = (mix_plan(sized, sources).select("source_no", F.explode("spans").alias("span"))
              .groupBy("source_no", "span.doc_id").agg(F.sum("span.n_words").alias("taken")))
     documents = (sized.groupBy("source", "doc_id").agg(F.sum("size").alias("size")).alias("d")

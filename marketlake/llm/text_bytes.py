@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.session import configure
+from marketlake.session import configure, scratch_path
 
 # The ASCII white space every operator here splits words at: space and \t \n \v \f \r.
 SPACE = b" \t\n\v\f\r"
@@ -22,6 +22,13 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes `df` below the shared checkpoint folder and reads it back: lineage ends, its size is known."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column without a copy, and the n + 1 offsets of its rows; null counts as empty."""
     if column.null_count:
