@@ -109,7 +109,7 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, max_repeats:
              .withColumn("slots", F.sum("quota").over(Window.partitionBy()))
              .filter("quota > 0"))
     runs = (drawn.withColumn("run", F.explode(F.expr(f"sequence(0L, quota - 1, {RUN}L)")))
-            .repartition("source_no", "run"))
+            .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run"))
     rows = runs.withColumn("k", F.explode(F.expr(f"sequence(run, least(run + {RUN}L, quota) - 1)")))
     slot = permuted(F.col("pooled") + F.col("k"), F.col("slots"), seed=seed)
     block = permuted(F.expr("k % blocks"), F.col("blocks"), F.col("source_no"), F.expr("k div blocks"), seed=seed)
@@ -133,7 +133,8 @@ def mix_plan(sized: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORD
     `sized` comes from `sized_documents`, `sources` from `source_targets`. A source without words, or
     with a target below half a block, gets no slot. No block is used more than `max_repeats` times.
     """
-    return (_slots(sources, block_words, shard_blocks, max_repeats, seed)
+    # Slots come out of a few rows, which must not pass for a table small enough to broadcast.
+    return (_slots(sources, block_words, shard_blocks, max_repeats, seed).hint("merge")
             .join(_blocks(sized, sources, block_words), ["source_no", "block"])
             .select("shard", "slot", "source_no", "block", "spans"))
 

@@ -25,8 +25,8 @@ WORDS = 5
 # Similarity as a fraction: two sets link when 4 * |intersection| >= 3 * |union|.
 SHARE, OF = 3, 4
 # Shingles one task counts at a time, and text a task holds as shingles.
-RANGE_SHINGLES = 4_000_000
-CHUNK_BYTES = 12 << 20
+RANGE_SHINGLES = 2_000_000
+CHUNK_BYTES = 6 << 20
 
 _KEY_BYTES = 6
 _PROFILE = 8
@@ -38,10 +38,12 @@ def _set_id(shingles: np.ndarray) -> bytes:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = shingle_sets(*utf8(batch.column("text")), WORDS)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_set_id(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set"])
+        data, ends = utf8(batch.column("text"))
+        for first, last in row_blocks(ends, CHUNK_BYTES):
+            sets = shingle_sets(data, ends[first:last + 1], WORDS)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_set_id(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set"])
 
 
 def _by_range(ranges: int):

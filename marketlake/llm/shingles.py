@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 from marketlake.llm.text_bytes import SPACE, row_blocks
 
 # Text hashed at once; a few arrays of 8 bytes per byte of text live meanwhile.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.isin(np.arange(256), list(SPACE))
@@ -24,11 +22,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, base % 2**64, np.uint64)], dtype=np.uint64)
-                 for base in (_BASE, pow(_BASE, -1, 2**64)))
+# The longest powers computed so far in this process.
+_POWERS: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least `size` powers of the hash base and of its inverse modulo 2**64."""
+    if "known" not in _POWERS or len(_POWERS["known"][0]) < size:
+        _POWERS["known"] = tuple(
+            np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)], dtype=np.uint64)
+            for base in (_BASE, pow(_BASE, -1, 2**64)))
+    return _POWERS["known"]
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +40,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blank = np.r_[True, _IS_SPACE[data], True]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(BLOCK_BYTES, 1 << int(len(data)).bit_length()))
+    up, down = powers(len(data) + 1)
     sums = np.r_[np.uint64(0), np.cumsum(_VALUE[data] * up[:len(data)], dtype=np.uint64)]
     return starts, mix((sums[ends] - sums[starts]) * down[starts])
 
