@@ -75,38 +75,61 @@ def _dealt(sets: dict[bytes, np.ndarray], ranges: int) -> pa.RecordBatch:
         zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["range", "sets", "counts", "keys"])
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """For each set its shingles of one range that other sets have too, as numbers in rare-first order.
+def _unpacked(table: pa.Table, *columns: tuple[str, str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in columns]
 
-    The leading bits hold the magnitude of the number of sets with the shingle, the others its hash.
+
+def _shared(ranges: int):
+    """Finds the shingles of a range that several sets have, and deals them to groups of sets, packed.
+
+    A shingle becomes a number in rare-first order: the leading bits hold the magnitude of the number
+    of sets with it, the others its hash.
     """
-    names = np.frombuffer(b"".join(table.column("sets").to_pylist()), "S16")
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
-    packed = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
-    # A set that several chunks have dealt counts once.
-    _, once = np.unique(names, return_index=True)
-    alone = np.zeros(len(names), bool)
-    alone[once] = True
-    packed = packed[np.repeat(alone, counts)]
-    names, counts = names[alone], counts[alone]
-    keys = np.zeros((len(packed), 8), np.uint8)
-    keys[:, :_KEY_BYTES] = packed
-    keys = keys.view(np.uint64).ravel()
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
-    times = np.diff(np.r_[starts, len(keys)])
-    having = np.empty(len(keys), np.int64)
-    having[order] = np.repeat(times, times)
-    number = np.uint64(table.column("range")[0].as_py())
-    token = (mix(keys ^ mix(np.full(1, number))) >> np.uint64(6)).astype(np.int64)
-    token |= np.minimum(np.log2(having).astype(np.int64), 31) << 58
-    kept = having > 1
-    left = np.add.reduceat(kept.astype(np.int32), np.r_[0, np.cumsum(counts)[:-1]]) if len(counts) else counts
-    some = left > 0
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left[some])], pa.int32()), pa.array(token[kept]))
-    raw = names.tobytes()
-    ids = [raw[16 * i:16 * i + 16] for i in np.flatnonzero(some).tolist()]
-    return pa.table([pa.array(ids, pa.binary()), lists], ["set", "tokens"])
+    def share(table: pa.Table) -> pa.Table:
+        names, counts, packed = _unpacked(table, ("sets", "S16"), ("counts", "i4"), ("keys", "u1"))
+        packed = packed.reshape(-1, _KEY_BYTES)
+        # A set that several chunks have dealt counts once.
+        alone = np.zeros(len(names), bool)
+        alone[np.unique(names, return_index=True)[1]] = True
+        packed = packed[np.repeat(alone, counts)]
+        names, counts = names[alone], counts[alone]
+        keys = np.zeros((len(packed), 8), np.uint8)
+        keys[:, :_KEY_BYTES] = packed
+        keys = keys.view(np.uint64).ravel()
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
+        times = np.diff(np.r_[starts, len(keys)])
+        having = np.empty(len(keys), np.int64)
+        having[order] = np.repeat(times, times)
+        number = np.uint64(table.column("range")[0].as_py())
+        token = (mix(keys ^ mix(np.full(1, number))) >> np.uint64(6)).astype(np.int64)
+        token |= np.minimum(np.log2(having).astype(np.int64), 31) << 58
+        owner = np.repeat(np.arange(len(names)), counts)[having > 1]
+        token = token[having > 1]
+        group = np.frombuffer(names.tobytes(), "<u4")[::4] % ranges
+        order = np.argsort(group[owner], kind="stable")
+        owner, token = owner[order], token[order]
+        cuts = np.searchsorted(group[owner], np.arange(ranges + 1))
+        rows = []
+        for number, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+            if a < b:
+                own, times = np.unique(owner[a:b], return_counts=True)
+                rows.append((number, names[own].tobytes(), times.astype(np.int32).tobytes(), token[a:b].tobytes()))
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+            (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["sets_of", "sets", "counts", "tokens"])
+    return share
+
+
+def _assembled(table: pa.Table) -> pa.Table:
+    """The shared shingles of each set of a group, rare ones first."""
+    names, counts, tokens = _unpacked(table, ("sets", "S16"), ("counts", "i4"), ("tokens", "i8"))
+    sets, number = np.unique(names, return_inverse=True)
+    owner = np.repeat(number, counts)
+    order = np.lexsort((tokens, owner))
+    ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(sets)))]
+    raw = sets.tobytes()
+    return pa.table([pa.array([raw[i:i + 16] for i in range(0, len(raw), 16)], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[order]))], ["set", "tokens"])
 
 
 def _required(n: Column, m: Column) -> Column:
@@ -153,12 +176,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
     ranges = max(1, -(-(info.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES))
     shared = (rows.mapInArrow(_by_range(ranges), "range bigint, sets binary, counts binary, keys binary")
-              .groupBy("range").applyInArrow(_shared, "set binary, tokens array<bigint>"))
+              .groupBy("range").applyInArrow(_shared(ranges), "sets_of bigint, sets binary, counts binary, tokens binary")
+              .groupBy("sets_of").applyInArrow(_assembled, "set binary, tokens array<bigint>"))
     # Shingles no other set has come first in rare-first order, so only their number matters.
     alone = F.col("n") - F.size("tokens")
     prefix = F.floor(F.col("n") / OF) + 1 - alone
-    sets = stored(shared.groupBy("set").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-                  .join(classes, "set").withColumn("alone", alone).withColumn("prefix", prefix.cast("int"))
+    sets = stored(shared.join(classes, "set").withColumn("alone", alone).withColumn("prefix", prefix.cast("int"))
                   .filter("prefix > 0 and first is not null")
                   .select("first", "n", "alone", "prefix", "tokens", _profile("tokens").alias("profile")), "shared-shingles")
     prefixes = (sets.select("first", "n", "alone", F.posexplode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("at", "token"))
