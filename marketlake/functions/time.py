@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
@@ -44,6 +44,13 @@ def to_utc(value) -> dt.datetime | None:
     return value.astimezone(UTC)
 
 
+def collect_times(rows: DataFrame, *columns: Column) -> tuple[dt.datetime | None, ...]:
+    """The timestamps in the first of `rows` in UTC, whatever time zone this process runs in."""
+    micros = rows.select(*[F.unix_micros(c).alias(f"t{i}") for i, c in enumerate(columns)]).first()
+    epoch = dt.datetime.fromtimestamp(0, UTC)
+    return tuple(None if m is None else epoch + dt.timedelta(microseconds=m) for m in micros)
+
+
 def to_span(value) -> dt.timedelta:
     """A timedelta from a timedelta, seconds, or text such as '24 hours' or '10m'."""
     if isinstance(value, dt.timedelta):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import pct
 from marketlake.functions.time import (
+    collect_times,
     SLOT,
     ceil_value,
     hours_between,
@@ -75,7 +76,7 @@ def resume_points(log: DataFrame, prices: DataFrame, overlap="5 minutes") -> Dat
     collectors = log.select("collector_name").distinct()
     cursors = log.filter(F.col("event") == "save").groupBy("collector_name").agg(
         F.max_by("slot", "seq").alias("cursor"))
-    newest = prices.agg(F.max("timestamp")).first()[0]
+    [newest] = collect_times(prices, F.max("timestamp"))
     joined = collectors.join(cursors, "collector_name", "left").withColumn(
         "newest_bar", F.lit(None).cast("timestamp") if newest is None else ts(newest))
     resume = F.timestamp_micros(F.unix_micros(F.least("cursor", "newest_bar")) - F.lit(span_micros(overlap)))
@@ -93,7 +94,7 @@ def backfill_target(now, months: int = 6) -> dt.datetime:
 def backfill_slots(prices: DataFrame, now, months: int = 6, overlap="10 minutes") -> DataFrame:
     """Slots from the oldest stored bar back to the target (exclusive), newest first in time order."""
     target = backfill_target(now, months)
-    oldest = prices.agg(F.min("timestamp")).first()[0]
+    [oldest] = collect_times(prices, F.min("timestamp"))
     spark = prices.sparkSession
     if oldest is None or to_utc(oldest) <= target + to_span(overlap):
         return spark.createDataFrame([], "slot timestamp, target timestamp")
@@ -112,10 +113,9 @@ def backfill_plan_with_holes(prices: DataFrame, now, months: int = 6, overlap="1
     """History slots before the oldest bar down to the target, plus interior grid slots with no bar."""
     spark = prices.sparkSession
     target = backfill_target(now, months)
-    oldest, newest = prices.agg(F.min("timestamp"), F.max("timestamp")).first()
+    oldest, newest = collect_times(prices, F.min("timestamp"), F.max("timestamp"))
     if oldest is None:
         return spark.createDataFrame([], "slot timestamp, reason string")
-    oldest, newest = to_utc(oldest), to_utc(newest)
     parts = []
     if oldest > target + to_span(overlap):
         parts.append(_history(spark, oldest, target).withColumn("reason", F.lit("history")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import pct
 from marketlake.functions.time import (
+    collect_times,
     SLOT,
     ceil_value,
     floor_to,
@@ -91,7 +92,7 @@ def item_gap_runs(prices: DataFrame, start, end, now, step=SLOT) -> DataFrame:
         "item_id",
         F.col("run_start").alias("gap_start"),
         gap_end.alias("gap_end"),
-        (F.col("run_len") * F.lit(step_us // 60_000_000)).cast("int").alias("duration_minutes"),
+        F.floor(F.col("run_len").cast("bigint") * F.lit(step_us) / F.lit(60_000_000)).cast("int").alias("duration_minutes"),
         F.col("run_len").alias("expected_intervals"),
         F.col("run_len").alias("missing_intervals"),
         F.lit("open").alias("status"),
@@ -307,9 +308,9 @@ def resolve_gaps(gaps: DataFrame, prices: DataFrame, now, filled_by: str) -> Dat
     candidates = gaps.filter(F.col("status").isin("open", "in_progress") & (F.col("gap_end") > F.col("gap_start")))
     n_slots = F.ceil((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(step_us)).cast("bigint")
     last_slot = F.unix_micros("gap_start") + (n_slots - 1) * F.lit(step_us).cast("bigint")
-    bounds = candidates.agg(F.min("gap_start"), F.max("gap_end")).first()
+    bounds = collect_times(candidates, F.min("gap_start"), F.max("gap_end"))
     stored = None if bounds[0] is None else in_range(prices, bounds[0], bounds[1])
-    span = None if stored is None else stored.agg(F.min("timestamp"), F.max("timestamp")).first()
+    span = None if stored is None else collect_times(stored, F.min("timestamp"), F.max("timestamp"))
     if span is None or span[0] is None:
         coverable = candidates.limit(0)
         stored = prices.limit(0)
@@ -436,7 +437,7 @@ counts AS (
     FROM raw, params WHERE ts BETWEEN s AND e GROUP BY 1
 )
 SELECT b."time", c.records, CASE WHEN c.records IS NULL THEN 1 ELSE 0 END AS gap_indicator
-FROM buckets b LEFT JOIN counts c ON c."time" = b."time" ORDER BY 1
+FROM buckets b JOIN counts c ON c."time" = b."time" ORDER BY 1
 """
 
 COMPLETENESS_SQL = BARS_CTE + """,

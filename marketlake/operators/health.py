@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import pct
 from marketlake.functions.time import (
+    collect_times,
     floor_to,
     hours_between,
     minutes_between,
@@ -83,7 +84,7 @@ def insert_rate(prices: DataFrame, now, span="10 minutes") -> DataFrame:
     bound = ts(to_utc(now) - to_span(span))
     recent = (prices.filter(F.col("inserted_at") > bound).groupBy("timestamp", "item_id")
               .agg(F.min("inserted_at").alias("inserted_at")))
-    lo, hi = recent.agg(F.min("timestamp"), F.max("timestamp")).first()
+    lo, hi = collect_times(recent, F.min("timestamp"), F.max("timestamp"))
     if lo is not None:
         earlier = (prices.filter(F.col("timestamp").between(ts(lo), ts(hi)) & (F.col("inserted_at") <= bound))
                    .select("timestamp", "item_id").distinct())
@@ -124,7 +125,7 @@ def monitoring_snapshot(prices: DataFrame, now) -> DataFrame:
     """
     now_ts = ts(now)
     ten_ago = ts(_shift(now, "10 minutes"))
-    newest = prices.agg(F.max("timestamp")).first()[0]
+    [newest] = collect_times(prices, F.max("timestamp"))
     keys = bar_keys(in_last(prices, now, "1 hour"))
     agg = keys.agg(
         F.count("*").alias("bars_last_hour"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import errors, feeds
 from marketlake.session import scratch_path
 from marketlake.sources.tables import Warehouse
-from marketlake.sources.versioned import read_current, write_version
+from marketlake.sources.versioned import read_current, read_or, write_version
 
 
 def feed_state_rebuild(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def backfill_estimate(spark: SparkSession, root: str, now=None) -> DataFrame:
 def error_triage(spark: SparkSession, root: str, now=None, errors_root: str | None = None) -> DataFrame:
     """Categorises and resolves stale errors, writing the error table as a new version."""
     wh = Warehouse(spark, root)
-    triaged = errors.error_triage(wh.collection_errors, now or wh.as_of("collection_errors", "error_timestamp"))
+    triaged = errors.error_triage(read_or(wh.collection_errors, errors_root), now or wh.as_of("collection_errors", "error_timestamp"))
     target = errors_root or scratch_path(spark, "collection_errors")
     write_version(triaged, target)
     return read_current(spark, target)

@@ -9,7 +9,7 @@ from marketlake.session import scratch_path
 from marketlake.sources import payloads as P
 from marketlake.sources import timestamps as T
 from marketlake.sources.tables import Warehouse
-from marketlake.sources.versioned import read_current, write_version
+from marketlake.sources.versioned import read_current, read_or, write_version
 
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def catalog_refresh(spark: SparkSession, root: str, now=None, catalog_root: str
     The added and updated counts are `merge_items_changes` over the same input.
     """
     wh = Warehouse(spark, root)
-    merged = merge.merge_items(wh.item_catalog, P.newest_catalog(wh.catalog_payloads),
+    merged = merge.merge_items(read_or(wh.item_catalog, catalog_root), P.newest_catalog(wh.catalog_payloads),
                               now or wh.as_of("catalog_payloads", "received_at"))
     target = catalog_root or scratch_path(spark, "item_catalog")
     write_version(merged, target)
@@ -81,7 +81,7 @@ def batch_metrics(spark: SparkSession, root: str, metrics_root: str | None = Non
     wh = Warehouse(spark, root)
     metrics = merge.batch_metrics(wh.payloads, wh.prices)
     target = metrics_root or scratch_path(spark, "collection_metrics")
-    write_version(metrics, target)
+    write_version(metrics if metrics_root is None else read_or(metrics.limit(0), metrics_root).unionByName(metrics), target)
     return read_current(spark, target)
 
 

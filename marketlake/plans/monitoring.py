@@ -15,7 +15,7 @@ from marketlake.functions.time import to_utc
 from marketlake.operators import gaps, health
 from marketlake.session import scratch_path
 from marketlake.sources.tables import Warehouse
-from marketlake.sources.versioned import read_current, write_version
+from marketlake.sources.versioned import read_current, read_or, write_version
 
 RESOLVED_BY = "gap_check"
 
@@ -95,7 +95,7 @@ def missing_slots_range(spark: SparkSession, root: str, now=None) -> DataFrame:
     return gaps.missing_slots_range(wh.prices, start, end)
 
 
-def slot_record_series(spark: SparkSession, root: str, now=None, dense: bool = True) -> DataFrame:
+def slot_record_series(spark: SparkSession, root: str, now=None, dense: bool = False) -> DataFrame:
     wh = Warehouse(spark, root)
     start, end = _last_day(now or wh.as_of())
     return gaps.slot_record_series(wh.prices, start, end, dense=dense)
@@ -160,7 +160,7 @@ def gap_resolution(spark: SparkSession, root: str, now=None, ledger_root: str |
     Returns the new version as read back.
     """
     wh = Warehouse(spark, root)
-    updated = gaps.resolve_gaps(wh.data_gaps, wh.prices, now or wh.as_of(), RESOLVED_BY)
+    updated = gaps.resolve_gaps(read_or(wh.data_gaps, ledger_root), wh.prices, now or wh.as_of(), RESOLVED_BY)
     target = ledger_root or scratch_path(spark, "data_gaps")
     write_version(updated, target)
     return read_current(spark, target)
@@ -175,8 +175,9 @@ def gap_ledger_scan(spark: SparkSession, root: str, now=None, ledger_root: str |
     wh = Warehouse(spark, root)
     now = now or wh.as_of()
     start, end = _last_day(now)
-    fresh = gaps.new_ledger_gaps(wh.prices, wh.data_gaps, start, end, now).checkpoint()
-    top = wh.data_gaps.agg(F.max("gap_id")).first()[0] or 0
+    known = read_or(wh.data_gaps, ledger_root)
+    fresh = gaps.new_ledger_gaps(wh.prices, known, start, end, now).checkpoint()
+    top = known.agg(F.max("gap_id")).first()[0] or 0
     appended = fresh.select(
         (F.lit(top) + 1 + F.monotonically_increasing_id()).alias("gap_id"),
         "item_id", "gap_start", "gap_end", "duration_minutes", "expected_intervals", "missing_intervals",
@@ -185,7 +186,7 @@ def gap_ledger_scan(spark: SparkSession, root: str, now=None, ledger_root: str |
         F.lit(0).alias("fill_attempts"), F.lit(None).cast("string").alias("last_error_message"),
         F.lit(None).cast("string").alias("notes"))
     target = ledger_root or scratch_path(spark, "data_gaps")
-    write_version(wh.data_gaps.unionByName(appended), target)
+    write_version(known.unionByName(appended), target)
     ledger = read_current(spark, target)
     return ledger.filter(F.col("gap_id") > F.lit(top)).select(
         "item_id", "gap_start", "gap_end", "duration_minutes", "expected_intervals", "missing_intervals",

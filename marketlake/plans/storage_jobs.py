@@ -13,7 +13,11 @@ from marketlake.sources.tables import Warehouse
 
 
 def _stored(spark: SparkSession, wh: Warehouse, store_root: str | None) -> bar_store.BarStore:
-    return bar_store.write_prices(spark, wh.prices, store_root or scratch_path(spark, "prices"))
+    """The store at `store_root`, filled with the folder's bars when it is new."""
+    store = bar_store.BarStore(spark, store_root or scratch_path(spark, "prices"))
+    if not store.exists():
+        store.append(wh.prices)
+    return store
 
 
 def read_prices_range(spark: SparkSession, root: str, now=None, store_root: str | None = None) -> DataFrame:

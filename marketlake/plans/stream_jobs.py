@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions.time import SLOT, to_utc, ts
+from marketlake.functions.time import collect_times, SLOT, to_utc, ts
 from marketlake.session import scratch_path
 from marketlake.sources.bar_store import BarStore
 from marketlake.sources.tables import Warehouse, stream_path, table_path
@@ -68,7 +68,7 @@ def stream_slot_stats(spark: SparkSession, root: str, lateness: str = "15 minute
              .trigger(availableNow=True).start())
     query.awaitTermination()
     emitted = spark.read.schema(slot_stats.OUTPUT_SCHEMA).parquet(out)
-    last = emitted.agg(F.max("interval_time")).first()[0]
+    [last] = collect_times(emitted, F.max("interval_time"))
     stored = spark.read.schema(schemas.PRICES).parquet(path)
     if last is not None:
         stored = stored.filter(F.col("timestamp") >= ts(to_utc(last) + SLOT))

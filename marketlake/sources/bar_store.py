@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import warnings
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from marketlake import schemas
 from marketlake.functions.time import minus_months, to_span, to_utc, ts
-from marketlake.sources.versioned import committed_versions, read_current, write_version
+from marketlake.sources.versioned import VersionConflict, newest_version, read_current, version_path, write_version
 
 MANIFEST = StructType([
     StructField("batch", StringType()),
@@ -46,10 +47,14 @@ class BarStore:
 
     # -- reading -----------------------------------------------------------------------------
     def manifest(self) -> DataFrame:
-        if not committed_versions(self.spark, self.manifest_root):
+        if not self.exists():
             return self.spark.createDataFrame([], MANIFEST)
         return read_current(self.spark, self.manifest_root, MANIFEST)
 
+    def exists(self) -> bool:
+        """Whether anything has ever been committed to the store."""
+        return newest_version(self.spark, self.manifest_root) > 0
+
     def _entries(self, first_day=None, last_day=None) -> list:
         m = self.manifest()
         if first_day is not None:
@@ -107,42 +112,50 @@ class BarStore:
                 if st.isDirectory() and st.getPath().getName().startswith("day=")]
         return self.spark.createDataFrame([(d,) for d in days], "day date")
 
-    def _commit(self, manifest: DataFrame) -> None:
-        write_version(manifest.coalesce(1), self.manifest_root)
+    def _commit(self, change) -> None:
+        """Commits `change` of the manifest, again on top of any version committed meanwhile."""
+        while True:
+            version = newest_version(self.spark, self.manifest_root)
+            manifest = (self.spark.read.schema(MANIFEST).parquet(version_path(self.manifest_root, version)) if version
+                        else self.spark.createDataFrame([], MANIFEST))
+            try:
+                write_version(change(manifest).coalesce(1), self.manifest_root, after=version)
+                return
+            except VersionConflict:
+                continue
 
     def append(self, rows: DataFrame) -> None:
         """Adds rows as a new batch and commits it."""
         batch, days = self._write_batch(rows)
         added = days.select(F.lit(batch).alias("batch"), "day", F.lit(None).cast("bigint").alias("compacted_from_bytes"))
-        self._commit(self.manifest().unionByName(added))
+        self._commit(lambda manifest: manifest.unionByName(added))
 
     def compact(self, now, older_than="7 days") -> list:
         """Rewrites each day ending at or before now - older_than into one batch clustered by
-        item, newest first. Rows are unchanged; returns the rewritten days."""
+        item, newest first. Rows are unchanged; days that are one compacted batch already are left
+        alone, and bars appended meanwhile stay. Returns the rewritten days."""
         limit = to_utc(now) - to_span(older_than)
-        current = self.manifest()
-        old_days = sorted({e.day for e in current.collect() if _day_end(e.day) <= limit})
+        old = [e for e in self.manifest().collect() if _day_end(e.day) <= limit]
+        batches = Counter(e.day for e in old)
+        old = [e for e in old if batches[e.day] > 1 or e.compacted_from_bytes is None]
+        old_days = sorted({e.day for e in old})
         if not old_days:
             return []
         before = self.file_sizes().filter(F.col("day").isin(old_days)).groupBy("day").agg(
             F.sum("bytes").alias("compacted_from_bytes"))
-        rows = self._read_batches(self._entries_for(old_days))
+        rows = self._read_batches(old)
         batch, days = self._write_batch(rows, newest_first=True)
-        kept = current.filter(~F.col("day").isin(old_days))
+        rewritten = self.spark.createDataFrame([(e.batch, e.day) for e in old], "batch string, day date")
         added = days.join(before, "day", "left").select(F.lit(batch).alias("batch"), "day", "compacted_from_bytes")
-        self._commit(kept.unionByName(added))
+        self._commit(lambda manifest: manifest.join(rewritten, ["batch", "day"], "left_anti").unionByName(added))
         return old_days
 
-    def _entries_for(self, days) -> list:
-        return [e for e in self.manifest().collect() if e.day in set(days)]
-
     def drop_before(self, cutoff) -> list:
         """Drops every whole day d with d + 1 day <= cutoff; returns the dropped days."""
         cutoff = to_utc(cutoff)
-        current = self.manifest()
-        dropped = sorted({e.day for e in current.collect() if _day_end(e.day) <= cutoff})
+        dropped = sorted({e.day for e in self.manifest().collect() if _day_end(e.day) <= cutoff})
         if dropped:
-            self._commit(current.filter(~F.col("day").isin(dropped)))
+            self._commit(lambda manifest: manifest.filter(~F.col("day").isin(dropped)))
         return dropped
 
     # -- reporting ---------------------------------------------------------------------------

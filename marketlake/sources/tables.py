@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions.time import to_utc
+from marketlake.functions.time import collect_times
 from marketlake.session import configure
 
 
@@ -53,10 +53,9 @@ class Warehouse:
 
         Falls back to the current wall clock for an empty table.
         """
-        newest = getattr(self, table).agg(F.max(column)).first()[0]
+        [newest] = collect_times(getattr(self, table), F.max(column))
         if newest is None:
             return dt.datetime.now(dt.timezone.utc)
-        newest = to_utc(newest)
         return newest.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
 
     def log_as_of(self) -> dt.datetime:
@@ -64,5 +63,4 @@ class Warehouse:
         return self.as_of("ingest_log", "event_ts")
 
     def time_bounds(self) -> tuple[dt.datetime | None, dt.datetime | None]:
-        row = self.prices.agg(F.min("timestamp"), F.max("timestamp")).first()
-        return to_utc(row[0]), to_utc(row[1])
+        return collect_times(self.prices, F.min("timestamp"), F.max("timestamp"))

@@ -1,18 +1,28 @@
 """Versioned Parquet tables: write a new version, then readers switch to it.
 
-A table is a folder of versions `v=000000000001`, `v=000000000002`, ... A
-version becomes visible when its `_SUCCESS` marker exists, which Spark's file
-committer writes only after every task has committed, so a reader never sees a
-half-written version. Writers never touch an existing version, and two writers
-racing for the same number fail instead of mixing files.
+A table is a folder of versions `v=000000000001`, `v=000000000002`, ... A write
+is staged in a folder of its own. To commit it, the writer claims the next number
+by creating a file that must not exist yet, and renames the staged folder. So a
+reader never sees a half-written version, two writers never share a number, and
+what an interrupted write leaves behind is passed over.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PREFIX = "v="
+_CLAIM = "claimed="
+# Seconds a claimed version may take to appear before its writer counts as lost.
+PATIENCE = 10.0
+
+
+class VersionConflict(RuntimeError):
+    """Another writer has committed since the version that a change is based on."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,17 +49,51 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write `df` as the next version of the table at `root`; returns its path."""
-    existing = committed_versions(df.sparkSession, root)
-    path = version_path(root, (existing[-1] if existing else 0) + 1)
+def newest_version(spark: SparkSession, root: str) -> int:
+    """The newest committed version number, 0 for a table without any."""
+    return max(committed_versions(spark, root), default=0)
+
+
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None, after: int | None = None) -> str:
+    """Write `df` as the next version of the table at `root`; returns its path.
+
+    A change that is based on a version passes its number as `after`: if another
+    version has been committed since, VersionConflict is raised and nothing changes.
+    """
+    staged = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(staged)
+    path = version_path(root, _claim(df.sparkSession, root, after))
+    fs, source = _fs(df.sparkSession, staged)
+    if not fs.rename(source, _fs(df.sparkSession, path)[1]):
+        raise RuntimeError(f"could not rename {staged} to {path}")
     return path
 
 
+def _claim(spark: SparkSession, root: str, after: int | None) -> int:
+    """Reserves the next free version number for this writer alone."""
+    fs, hroot = _fs(spark, root)
+    patient_until = time.monotonic() + PATIENCE
+    while True:
+        names = [status.getPath().getName() for status in fs.listStatus(hroot)]
+        taken = max((int(name.partition("=")[2]) for name in names if name.startswith((_PREFIX, _CLAIM))), default=0)
+        newest = newest_version(spark, root)
+        if after is not None and newest != after:
+            raise VersionConflict(f"{root} is at version {newest}, not {after}")
+        if taken > newest and time.monotonic() < patient_until:
+            time.sleep(0.2)
+        elif fs.createNewFile(_fs(spark, f"{root.rstrip('/')}/{_CLAIM}{taken + 1:012d}")[1]):
+            return taken + 1
+
+
+def read_or(default: DataFrame, root: str | None) -> DataFrame:
+    """The newest version of the table at `root`, or `default` while it has none."""
+    spark = default.sparkSession
+    return read_current(spark, root, default.schema) if root and newest_version(spark, root) else default
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The newest committed version of the table at `root`."""
     versions = committed_versions(spark, root)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
+from marketlake.functions.time import collect_times
 from marketlake.operators import merge
 from marketlake.session import configure
 from marketlake.sources import payloads as P
@@ -40,7 +41,7 @@ def append_new_bars(store: BarStore, bars: DataFrame) -> int:
     """
     incoming = merge.first_arrivals(bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lo, hi = incoming.agg(F.min("timestamp"), F.max("timestamp")).first()
+        lo, hi = collect_times(incoming, F.min("timestamp"), F.max("timestamp"))
         if lo is None:
             return 0
         stored = store.read(lo, hi).select("timestamp", "item_id").distinct()
@@ -82,8 +83,8 @@ def stream_prices(spark: SparkSession, inbox: str, store_root: str, checkpoint:
 def run_backfill(spark: SparkSession, inbox: str, store_root: str, checkpoint: str) -> StreamingQuery:
     """Loads every landed backfill bar payload (slot = requested slot), then stops.
 
-    Must not run at the same time as `stream_prices` on the same store: both
-    commit manifest versions, and the second of two racing commits fails.
+    Must not run at the same time as `stream_prices` on the same store: neither
+    would see the bars that the other is about to commit, and both could store them.
     """
     store = BarStore(spark, store_root)
     return (inbox_stream(spark, inbox).writeStream.foreachBatch(_bar_sink(store, backfill_only=True))

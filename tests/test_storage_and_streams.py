@@ -131,3 +131,58 @@ def test_snapshot_stream_restart_and_replay_change_nothing(spark, sf_dir):
     ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, scratch_path(spark, "latest-ckpt-test"),
                          available_now=True).awaitTermination()
     assert sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES))) == first
+
+
+def _bars(spark, *rows):
+    """Made-up bars: (day of January 2024, item id)."""
+    at = lambda day: dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(at(day), item, 5, 4, 1, 1, at(day)) for day, item in rows], schemas.PRICES)
+
+
+def test_bars_appended_during_a_compaction_stay(spark, tmp_path, monkeypatch):
+    store = BarStore(spark, str(tmp_path / "store"))
+    store.append(_bars(spark, (1, 1), (2, 1)))
+    store.append(_bars(spark, (1, 2)))
+    write = BarStore._write_batch
+
+    def write_while_bars_arrive(self, rows, newest_first=False):
+        if newest_first:
+            BarStore(spark, self.root).append(_bars(spark, (1, 3), (9, 3)))
+        return write(self, rows, newest_first)
+
+    monkeypatch.setattr(BarStore, "_write_batch", write_while_bars_arrive)
+    assert len(store.compact(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))) == 2
+    assert sorted(r.item_id for r in store.read().collect()) == [1, 1, 2, 3, 3]
+    monkeypatch.undo()
+    store.compact(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))
+    assert store.compact(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)) == []
+
+
+def test_writes_go_on_after_an_interrupted_commit_and_conflicts_are_found(spark, tmp_path, monkeypatch):
+    from marketlake.sources import versioned
+
+    monkeypatch.setattr(versioned, "PATIENCE", 0.5)
+    root = str(tmp_path / "table")
+    versioned.write_version(spark.range(1), root)
+    (tmp_path / "table" / "claimed=000000000002").touch()
+    (tmp_path / "table" / "v=000000000003").mkdir()
+    versioned.write_version(spark.range(5), root, after=1)
+    assert versioned.committed_versions(spark, root) == [1, 4]
+    with pytest.raises(versioned.VersionConflict):
+        versioned.write_version(spark.range(7), root, after=1)
+    assert versioned.read_current(spark, root).count() == 5
+
+
+def test_collected_times_do_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    import time
+
+    from marketlake.functions.time import collect_times
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        [newest] = collect_times(_bars(spark, (3, 1)), F.max("timestamp"))
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert newest == dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
