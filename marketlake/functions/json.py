@@ -12,10 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+$"
+# Variant holds values up to 128 MiB; no smaller body is checked for having met that limit.
+LARGE_BYTES = 64 << 20
 
 
 def parse(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant, null when it is not JSON. Fails on valid JSON too large for a variant."""
+    valid = F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+    too_large = (F.octet_length(body) > LARGE_BYTES) & valid
+    return F.coalesce(F.try_parse_json(body), F.when(too_large, F.raise_error(F.lit("JSON body too large to parse"))))
 
 
 def as_object(v: Column) -> Column:

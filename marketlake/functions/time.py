@@ -51,6 +51,12 @@ def collect_times(rows: DataFrame, *columns: Column) -> tuple[dt.datetime | None
     return tuple(None if m is None else epoch + dt.timedelta(microseconds=m) for m in micros)
 
 
+def collect_days(rows: DataFrame, column: Column | str) -> list[dt.date]:
+    """The UTC days that a timestamp column touches, oldest first."""
+    days = rows.select(F.to_date(column).alias("day")).filter("day is not null").distinct().collect()
+    return sorted(row.day for row in days)
+
+
 def to_span(value) -> dt.timedelta:
     """A timedelta from a timedelta, seconds, or text such as '24 hours' or '10m'."""
     if isinstance(value, dt.timedelta):

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.time import to_utc, ts
+from marketlake.functions.time import SLOT, collect_times, floor_value, to_utc, ts
+from marketlake.operators.bars import bar_keys
+from marketlake.operators.gaps import grid
 
 # Error categories and their keywords, matched as case-insensitive substrings of
 # the message; the first matching category wins, UNKNOWN when none matches.
@@ -52,6 +54,35 @@ def error_triage(errors: DataFrame, now) -> DataFrame:
     return resolve_stale_errors(categorize_errors(errors), now).select(*errors.columns)
 
 
+def incident_timeline(prices: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per UTC hour with a collector error or an empty 5-minute slot: the errors, who had them, and the bars.
+
+    Tells which errors cost data, and which outages no error explains. Slots lie between the oldest
+    and the newest bar; `empty_slots` is null in an hour outside of that span.
+    """
+    def hour(column: str) -> F.Column:
+        return F.date_trunc("hour", column).alias("hour")
+
+    by_category = categorize_errors(errors).groupBy(hour("error_timestamp"), "error_category").agg(
+        F.count("*").alias("n"), F.collect_set("collector_name").alias("names"))
+    incidents = by_category.groupBy("hour").agg(
+        F.sum("n").alias("errors"), F.min(F.struct(-F.col("n"), "error_category"))["error_category"].alias("main_category"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("collectors"))
+    stamps = bar_keys(prices).groupBy("timestamp").agg(F.count("*").alias("bars"))
+    oldest, newest = collect_times(prices, F.min("timestamp"), F.max("timestamp"))
+    slots = (grid(prices.sparkSession, floor_value(oldest, SLOT), newest, column="timestamp")
+             .filter((F.col("timestamp") > ts(oldest)) & (F.col("timestamp") < ts(newest))) if oldest
+             else stamps.select("timestamp").limit(0))
+    hours = (stamps.join(slots.withColumn("slot", F.lit(True)), "timestamp", "full_outer").groupBy(hour("timestamp"))
+             .agg(F.sum("bars").alias("bars"), F.count("slot").alias("slots"),
+                  F.count_if(F.col("slot") & F.col("bars").isNull()).alias("empty")))
+    return (hours.join(incidents, "hour", "full_outer").filter("errors is not null or empty > 0")
+            .select("hour", F.coalesce("errors", F.lit(0)).alias("errors"), "main_category",
+                    F.coalesce("collectors", F.array().cast("array<string>")).alias("collectors"),
+                    F.when(F.col("slots") > 0, F.col("empty")).alias("empty_slots"),
+                    F.coalesce("bars", F.lit(0)).alias("bars")))
+
+
 def error_summary(errors: DataFrame) -> DataFrame:
     """Unresolved errors per collector, category and UTC hour, newest hour first.
 

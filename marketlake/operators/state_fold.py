@@ -7,7 +7,7 @@ state: whether the status is 'error', and the error streak capped at the limit
 as a parallel prefix scan:
 
 1. Events are cut into contiguous seq blocks of about BLOCK_EVENTS events per
-   collector (equal seq width, with bursts split further; see `_with_blocks`).
+   collector (bursts are split until they fit; see `_with_blocks`).
    For every (collector, block), in parallel, the block is simulated from all
    13 start states at once, giving its transition table.
 2. Per collector, the tables of its blocks (one small row per block) are chained
@@ -165,36 +165,28 @@ _TABLES = ("collector_name string, block bigint, ends array<int>, resets array<b
            "totals array<int>")
 
 
-# Sub-blocks per block; block ids are block * SUB_BLOCKS + sub-block, which keeps seq order.
-SUB_BLOCKS = 1 << 20
-
-
 def _with_blocks(events: DataFrame, block_events: int) -> DataFrame:
-    """Adds `block`: contiguous seq ranges of about `block_events` events per collector.
+    """Adds `block`: contiguous seq ranges of at most `block_events` events per collector, named by
+    their lower bound.
 
-    Blocks first have equal seq width. A cheap count per (collector, block) then
-    finds blocks holding more than `block_events` (bursts), and those are cut
-    into proportionally many sub-blocks of equal width over their own seq span. The table of oversized
-    blocks is broadcast: it has at most (events / block_events) rows, since each
-    of its blocks holds more than `block_events` of the events.
+    Ranges first have equal seq width. As long as some hold too many events (bursts), those are
+    split over the span of their own events.
     """
     count, lo, hi = events.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    blocks = max(1, -(-count // block_events))
-    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // blocks))
-    events = events.withColumn("coarse", F.floor((F.col("seq") - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
-    oversized = (events.groupBy("collector_name", "coarse")
-                 .agg(F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"))
-                 .filter(F.col("n") > block_events)
-                 .select("collector_name", "coarse", "first", "last",
-                         F.least(F.ceil(F.col("n") / F.lit(block_events)), F.lit(SUB_BLOCKS)).alias("parts")))
-    events = events.join(F.broadcast(oversized), ["collector_name", "coarse"], "left")
-    # Sub-blocks split the oversized block's own seq span, so a burst of
-    # near-consecutive seq values divides evenly.
-    within = ((F.col("seq") - F.col("first")).cast("double")
-              / (F.col("last") - F.col("first") + F.lit(1)).cast("double"))
-    sub = F.coalesce(F.floor(within * F.col("parts")).cast("bigint"), F.lit(0).cast("bigint"))
-    return (events.withColumn("block", F.col("coarse") * F.lit(SUB_BLOCKS) + sub)
-            .drop("coarse", "parts", "first", "last"))
+    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // max(1, -(-count // block_events))))
+    seq = F.col("seq")
+    blocks = events.withColumn("block", seq - F.pmod(seq - F.lit(lo or 0), F.lit(width)))
+    while True:
+        crowded = (blocks.groupBy("collector_name", "block")
+                   .agg(F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+                   .filter((F.col("n") > block_events) & (F.col("first") < F.col("last")))
+                   .select("collector_name", "block", "first", F.ceil(
+                       (F.col("last") - F.col("first") + 1) / F.ceil(F.col("n") * 2 / F.lit(block_events))).alias("width")))
+        if crowded.isEmpty():
+            return blocks
+        part = seq - F.pmod(seq - F.col("first"), F.col("width"))
+        blocks = (blocks.join(crowded, ["collector_name", "block"], "left")
+                  .withColumn("block", F.coalesce(part, "block")).drop("first", "width"))
 
 
 def tag_events(log: DataFrame, guarded: bool, previous: DataFrame | None = None,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import errors, feeds
 from marketlake.session import scratch_path
 from marketlake.sources.tables import Warehouse
-from marketlake.sources.versioned import read_current, read_or, write_version
+from marketlake.sources.versioned import newest_version, read_current, read_or, write_version
 
 
 def feed_state_rebuild(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
@@ -18,8 +19,18 @@ def feed_state_rebuild(spark: SparkSession, root: str, state_root: str | None =
     return read_current(spark, target)
 
 
-def feed_state_guarded(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.feed_state_guarded(Warehouse(spark, root).ingest_log)
+def feed_state_guarded(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Folds the log events since the last run at `state_root` into its state, and writes the result there."""
+    log = Warehouse(spark, root).ingest_log
+    target = state_root or scratch_path(spark, "guarded_state")
+    previous = read_current(spark, target) if newest_version(spark, target) else None
+    through = None if previous is None else previous.agg(F.max("through_seq")).first()[0]
+    newest = log.agg(F.max("seq")).first()[0]
+    if through is not None:
+        log = log.filter(F.col("seq") > through)
+    state = feeds.feed_state_guarded(log, None if through is None else previous.drop("through_seq"))
+    write_version(state.withColumn("through_seq", F.lit(newest).cast("bigint")), target)
+    return read_current(spark, target).drop("through_seq")
 
 
 def feed_status(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -87,3 +98,8 @@ def error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def collector_uptime(spark: SparkSession, root: str) -> DataFrame:
     return feeds.collector_uptime(Warehouse(spark, root).ingest_log)
+
+
+def incident_timeline(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return errors.incident_timeline(wh.prices, wh.collection_errors)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import merge, quality
@@ -11,6 +13,8 @@ from marketlake.sources import timestamps as T
 from marketlake.sources.tables import Warehouse
 from marketlake.sources.versioned import read_current, read_or, write_version
 
+log = logging.getLogger(__name__)
+
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return P.payload_tags(Warehouse(spark, root).payloads)
@@ -49,7 +53,7 @@ def resolve_slots(spark: SparkSession, root: str) -> DataFrame:
 
 def append_prices(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return merge.append_prices(wh.prices, P.decode_bars(wh.payloads))
+    return merge.append_prices(wh.prices, P.decode_bars(wh.payloads), P.resolve_slots(wh.payloads))
 
 
 def upsert_latest(spark: SparkSession, root: str, by_event_time: bool = False) -> DataFrame:
@@ -64,13 +68,13 @@ def merge_items_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_refresh(spark: SparkSession, root: str, now=None, catalog_root: str | None = None) -> DataFrame:
-    """Merges the newest usable catalog payload and writes the catalog as a new version.
-
-    The added and updated counts are `merge_items_changes` over the same input.
-    """
+    """Merges the newest usable catalog payload, writes the catalog as a new version and logs how
+    many items were added and updated."""
     wh = Warehouse(spark, root)
-    merged = merge.merge_items(read_or(wh.item_catalog, catalog_root), P.newest_catalog(wh.catalog_payloads),
-                              now or wh.as_of("catalog_payloads", "received_at"))
+    items, incoming = read_or(wh.item_catalog, catalog_root), P.newest_catalog(wh.catalog_payloads)
+    merged = merge.merge_items(items, incoming, now or wh.as_of("catalog_payloads", "received_at"))
+    counts = dict(merge.merge_items_changes(items, incoming).groupBy("action").count().collect())
+    log.info("catalog refresh: %d items added, %d updated", counts.get("added", 0), counts.get("updated", 0))
     target = catalog_root or scratch_path(spark, "item_catalog")
     write_version(merged, target)
     return read_current(spark, target)

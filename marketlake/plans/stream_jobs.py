@@ -47,7 +47,7 @@ def latest_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     snapshot = scratch_path(spark, "latest_prices")
     write_version(wh.latest_prices, snapshot)
     inbox = stream_path(spark, table_path(root, "payloads"))
-    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, scratch_path(spark, "latest-ckpt"),
+    ingest.stream_latest(spark, inbox, lambda: Warehouse(spark, root).item_catalog, snapshot, scratch_path(spark, "latest-ckpt"),
                          available_now=True).awaitTermination()
     return read_current(spark, snapshot, schemas.LATEST_PRICES)
 

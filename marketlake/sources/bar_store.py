@@ -81,6 +81,13 @@ class BarStore:
             rows = rows.filter(F.col("timestamp") <= ts(end))
         return rows.select(*STORED.fieldNames())
 
+    def read_days(self, days: list[dt.date]) -> DataFrame:
+        """Stored rows of exactly these UTC days; no other day is opened."""
+        entries = self.manifest().filter(F.col("day").isin(days)).collect() if days else []
+        if not entries:
+            return self.spark.createDataFrame([], STORED)
+        return self._read_batches(entries).select(*STORED.fieldNames())
+
     def _read_batches(self, entries) -> DataFrame:
         # Each path is `.../batch=<id>/day=<d>`; with `data` as base path Spark adds
         # both partition columns, and `batch` is dropped again.

@@ -187,8 +187,8 @@ def _catalog_shapes(payloads: DataFrame) -> DataFrame:
     return payloads.withColumns({"_obj": obj, "_arr": arr}).withColumn("_form", form)
 
 
-def _catalog_entries(shaped: DataFrame, *keep: str) -> DataFrame:
-    """(payload columns, pos, item_id, _entry) for every entry with a usable id."""
+def _catalog_entries(shaped: DataFrame, *keep: str, named: bool = False) -> DataFrame:
+    """(payload columns, pos, item_id, _entry) for every entry with a usable id and, if `named`, a name."""
     from_object = (shaped.filter(F.col("_form") == "object")
                    .select(*keep, F.posexplode("_obj").alias("pos", "_key", "_entry"))
                    .withColumn("item_id", J.digits_to_long(F.col("_key"))).drop("_key"))
@@ -196,6 +196,8 @@ def _catalog_entries(shaped: DataFrame, *keep: str) -> DataFrame:
                  .select(*keep, F.posexplode("_arr").alias("pos", "_entry"))
                  .withColumn("item_id", J.id_value(J.field(F.col("_entry"), "id"))))
     entries = from_object.unionByName(from_list).filter(F.col("item_id").isNotNull() & (F.col("item_id") != 0))
+    if named:
+        entries = entries.filter(F.try_variant_get(J.field(F.col("_entry"), "name"), "$", "string").isNotNull())
     # A repeated id within one body keeps its later entry.
     later_first = Window.partitionBy("arrival", "item_id").orderBy(F.desc("pos"))
     return entries.withColumn("_n", F.row_number().over(later_first)).filter(F.col("_n") == 1).drop("_n")
@@ -237,17 +239,13 @@ def newest_catalog(catalog_payloads: DataFrame) -> DataFrame:
     """Entries (with a name) of the newest catalog payload whose body has a usable shape."""
     shaped = _catalog_shapes(catalog_payloads.select("arrival", "received_at", "body"))
     newest = shaped.filter(F.col("_form").isNotNull()).orderBy(F.desc("arrival")).limit(1)
-    entries = _catalog_entries(newest, "arrival")
-    decoded = entries.select("item_id", *catalog_attributes(F.col("_entry")))
-    return decoded.filter(F.col("name").isNotNull())
+    entries = _catalog_entries(newest, "arrival", named=True)
+    return entries.select("item_id", *catalog_attributes(F.col("_entry")))
 
 
-def catalog_ids(catalog_payloads: DataFrame) -> DataFrame:
-    """Per UTC fetch date: the ids of the chosen payload (newest primary if it yields an
-    entry, else the newest fallback that yields one) and their count."""
-    shaped = _catalog_shapes(catalog_payloads.select("arrival", "source", "received_at", "body"))
-    ids = _catalog_entries(shaped, "arrival", "source", "received_at").select(
-        "arrival", "source", F.to_date("received_at").alias("fetch_date"), "item_id")
+def chosen_payloads(catalog_payloads: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per UTC fetch date: the newest primary payload if it yields an entry, else the newest
+    fallback that yields one, with its number of items. `ids` holds every payload's (arrival, item_id)."""
     per_payload = catalog_payloads.select(
         "arrival", "source", F.to_date("received_at").alias("fetch_date")).join(
         ids.groupBy("arrival").agg(F.countDistinct("item_id").alias("n")), "arrival", "left")
@@ -257,10 +255,18 @@ def catalog_ids(catalog_payloads: DataFrame) -> DataFrame:
     newest_fallback = (per_payload.filter((F.col("source") == "fallback") & (F.col("n") > 0))
                        .withColumn("_r", F.row_number().over(Window.partitionBy("fetch_date").orderBy(F.desc("arrival"))))
                        .filter(F.col("_r") == 1))
-    chosen = (newest_primary.select("fetch_date", "arrival", "n", F.lit(0).alias("_pref"))
-              .unionByName(newest_fallback.select("fetch_date", "arrival", "n", F.lit(1).alias("_pref")))
-              .withColumn("_r", F.row_number().over(Window.partitionBy("fetch_date").orderBy("_pref")))
-              .filter(F.col("_r") == 1).select("fetch_date", "arrival", F.col("n").alias("item_count")))
+    return (newest_primary.select("fetch_date", "arrival", "n", F.lit(0).alias("_pref"))
+            .unionByName(newest_fallback.select("fetch_date", "arrival", "n", F.lit(1).alias("_pref")))
+            .withColumn("_r", F.row_number().over(Window.partitionBy("fetch_date").orderBy("_pref")))
+            .filter(F.col("_r") == 1).select("fetch_date", "arrival", F.col("n").alias("item_count")))
+
+
+def catalog_ids(catalog_payloads: DataFrame) -> DataFrame:
+    """Per UTC fetch date: the ids of the chosen payload (see `chosen_payloads`) and their count."""
+    shaped = _catalog_shapes(catalog_payloads.select("arrival", "source", "received_at", "body"))
+    ids = _catalog_entries(shaped, "arrival", "source", "received_at").select(
+        "arrival", "source", F.to_date("received_at").alias("fetch_date"), "item_id")
+    chosen = chosen_payloads(catalog_payloads, ids)
     return ids.join(chosen, ["fetch_date", "arrival"]).select("fetch_date", "item_id", "source", "item_count").distinct()
 
 

@@ -8,13 +8,15 @@ is no watermark on ingest, so late payloads of any age are accepted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
-from marketlake.functions.time import collect_times
+from marketlake.functions.time import collect_days
 from marketlake.operators import merge
 from marketlake.session import configure
 from marketlake.sources import payloads as P
@@ -41,10 +43,7 @@ def append_new_bars(store: BarStore, bars: DataFrame) -> int:
     """
     incoming = merge.first_arrivals(bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lo, hi = collect_times(incoming, F.min("timestamp"), F.max("timestamp"))
-        if lo is None:
-            return 0
-        stored = store.read(lo, hi).select("timestamp", "item_id").distinct()
+        stored = store.read_days(collect_days(incoming, "timestamp")).select("timestamp", "item_id").distinct()
         new = incoming.join(stored, ["timestamp", "item_id"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = new.count()
@@ -91,24 +90,25 @@ def run_backfill(spark: SparkSession, inbox: str, store_root: str, checkpoint: s
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _snapshot_sink(snapshot_root: str, items: DataFrame, by_event_time: bool):
+def _snapshot_sink(snapshot_root: str, items: Callable[[], DataFrame], by_event_time: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         live = batch.filter(~P.is_backfill())
         candidates = merge.live_bar_candidates(live).unionByName(merge.quote_candidates(live))
         spark = batch.sparkSession
         current = read_current(spark, snapshot_root, schemas.LATEST_PRICES)
-        updated = merge.upsert_latest(current, candidates, items, by_event_time=by_event_time)
+        updated = merge.upsert_latest(current, candidates, items(), by_event_time=by_event_time)
         write_version(updated, snapshot_root)
     return write
 
 
-def stream_latest(spark: SparkSession, inbox: str, items: DataFrame, snapshot_root: str, checkpoint: str,
+def stream_latest(spark: SparkSession, inbox: str, items: Callable[[], DataFrame], snapshot_root: str, checkpoint: str,
                   available_now: bool = False, by_event_time: bool = False,
                   processing_time: str = "1 minute") -> StreamingQuery:
     """Keeps the latest-price snapshot current from live bars and quotes, last arrival winning.
 
     Each micro-batch writes a new snapshot version and readers switch to it;
-    backfill payloads never touch the snapshot.
+    backfill payloads never touch the snapshot. `items` returns the item catalog; it is called for
+    each micro-batch, so items added while the stream runs are not skipped.
     """
     writer = (inbox_stream(spark, inbox).writeStream
               .foreachBatch(_snapshot_sink(snapshot_root, items, by_event_time))

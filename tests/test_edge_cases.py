@@ -328,8 +328,54 @@ def test_backfill_slots_edges(spark):
 def test_state_blocks_stay_bounded_for_bursts(spark):
     from marketlake.operators.state_fold import _with_blocks
 
-    # Made-up seq values: a sparse stretch, then a burst of 3,000 events in a narrow seq range.
-    seqs = [i * 1000 for i in range(200)] + [10_000_000 + i for i in range(3000)]
+    # Made-up seq values: a sparse stretch, then a stray event and a burst of 3,000 in a narrow seq range.
+    seqs = [i * 1000 for i in range(200)] + [9_700_000] + [10_000_000 + i for i in range(3000)]
     events = spark.createDataFrame([("c", s) for s in seqs], "collector_name string, seq bigint")
     sizes = [r["count"] for r in _with_blocks(events, 100).groupBy("block").count().collect()]
-    assert sum(sizes) == len(seqs) and max(sizes) <= 200
+    assert sum(sizes) == len(seqs) and max(sizes) <= 100
+
+
+def test_impossible_dates_are_unparseable(spark):
+    stamps = ["2024-02-30T10:00:00Z", "2024-02-30 10:00:00", "2024-01-15T25:00:00+02:00", "2024-02-29 10:00:00"]
+    df = _payloads(spark, [(i, "realtime", "5m", None, T0, json.dumps({"timestamp": s})) for i, s in enumerate(stamps)])
+    assert [r.reason for r in T.normalize_timestamps(df).orderBy("arrival").collect()] == ["unparseable"] * 3 + ["naive"]
+    classes = {r["class"]: r["values"] for r in T.audit_timestamps(df).collect()}
+    assert classes == {"utc": 0, "naive": 1, "other_zone": 0, "unparseable": 3}
+
+
+def test_later_nameless_catalog_entry_keeps_the_item(spark):
+    body = json.dumps([{"id": 6, "name": "Slate", "cost": 2}, {"id": 6, "cost": 9}, {"id": 7, "name": None}])
+    rows = P.newest_catalog(_catalog(spark, [(1, "primary", body)])).collect()
+    assert [(r.item_id, r.name, r.cost) for r in rows] == [(6, "Slate", 2)]
+
+
+def test_valid_json_beyond_the_parser_limit_is_an_error(spark):
+    # A made-up body of 130 MiB, valid or cut short.
+    df = _payloads(spark, [(1, "realtime", "5m", None, T0, "")])
+    filler = F.repeat(F.lit("x"), 130 << 20)
+    cut = P.payload_tags(df.withColumn("body", F.concat(F.lit('{"data": {"1": "'), filler)))
+    assert cut.first().tag == "corrupt"
+    with pytest.raises(Exception, match="too large to parse"):
+        P.payload_tags(df.withColumn("body", F.concat(F.lit('{"data": {"1": "'), filler, F.lit('"}}')))).collect()
+
+
+def test_gap_duration_of_slots_that_are_no_whole_minutes(spark):
+    from marketlake.operators import gaps as G
+
+    bars = [Row(timestamp=T0 + dt.timedelta(seconds=s), item_id=1, avg_high_price=1, avg_low_price=1, high_price_volume=1,
+                low_price_volume=1, inserted_at=T0) for s in (0, 270)]
+    run = G.item_gap_runs(spark.createDataFrame(bars, schemas.PRICES), T0, T0 + dt.timedelta(seconds=270), T0,
+                          step=dt.timedelta(seconds=90)).first()
+    assert (run.missing_intervals, run.duration_minutes) == (2, 3)
+
+
+def test_guarded_state_job_continues_from_its_last_result(spark, tmp_path):
+    from marketlake.plans import collector_jobs
+
+    events = [("save", "running", '{"a": 1}', T0)] + [("error", None, None, None)] * 6 + [
+        ("save", "paused", None, T0), ("clear", None, None, None), ("save", "running", None, T0 + dt.timedelta(hours=1))]
+    log, target = _log(spark, events), str(tmp_path / "state")
+    for upto in (4, 8, 99, 99):
+        log.filter(F.col("seq") < upto).write.mode("overwrite").parquet(str(tmp_path / "ingest_log.parquet"))
+        state = collector_jobs.feed_state_guarded(spark, str(tmp_path), state_root=target)
+        assert state.collect() == feeds.feed_state_guarded(log.filter(F.col("seq") < upto)).collect()

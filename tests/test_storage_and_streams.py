@@ -123,12 +123,12 @@ def test_snapshot_stream_restart_and_replay_change_nothing(spark, sf_dir):
     write_version(wh.latest_prices, snapshot)
     inbox = stream_path(spark, table_path(sf_dir, "payloads"))
     checkpoint = scratch_path(spark, "latest-ckpt-test")
-    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
+    ingest.stream_latest(spark, inbox, lambda: wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
     first = sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES)))
     versions = committed_versions(spark, snapshot)
-    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
+    ingest.stream_latest(spark, inbox, lambda: wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
     assert committed_versions(spark, snapshot) == versions
-    ingest.stream_latest(spark, inbox, wh.item_catalog, snapshot, scratch_path(spark, "latest-ckpt-test"),
+    ingest.stream_latest(spark, inbox, lambda: wh.item_catalog, snapshot, scratch_path(spark, "latest-ckpt-test"),
                          available_now=True).awaitTermination()
     assert sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES))) == first
 
@@ -186,3 +186,17 @@ def test_collected_times_do_not_depend_on_the_local_time_zone(spark, monkeypatch
         monkeypatch.undo()
         time.tzset()
     assert newest == dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
+
+
+def test_ingest_reads_only_the_days_that_bars_touch(spark, tmp_path, monkeypatch):
+    store = BarStore(spark, str(tmp_path / "store"))
+    store.append(_bars(spark, *[(day, 1) for day in range(1, 29)]))
+    opened = []
+    read = BarStore._read_batches
+    monkeypatch.setattr(BarStore, "_read_batches", lambda self, entries: opened.extend(entries) or read(self, entries))
+    arriving = _bars(spark, (1, 1), (1, 2), (28, 1), (28, 2)).select(
+        F.col("timestamp").alias("slot"), "item_id", *schemas.MEASURES, F.lit(1).alias("arrival"),
+        F.col("inserted_at").alias("received_at"))
+    assert ingest.append_new_bars(store, arriving) == 2
+    assert sorted(e.day.day for e in opened) == [1, 28]
+    assert sorted(r.item_id for r in merge.append_prices(_bars(spark, (1, 1), (9, 2)), arriving).collect()) == [1, 2, 2]
