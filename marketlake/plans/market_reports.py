@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import bars, market
+from marketlake.operators import bars, catalog, market, merge, trading
+from marketlake.sources import payloads as P
 from marketlake.sources.tables import Warehouse
 
 
@@ -76,3 +77,27 @@ def item_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 def spread_outliers(spark: SparkSession, root: str, now=None) -> DataFrame:
     wh = Warehouse(spark, root)
     return market.spread_outliers(wh.prices, now or wh.as_of())
+
+
+def hourly_candles(spark: SparkSession, root: str) -> DataFrame:
+    return trading.hourly_candles(Warehouse(spark, root).prices)
+
+
+def market_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return trading.market_price_index(Warehouse(spark, root).prices)
+
+
+def resale_margins(spark: SparkSession, root: str, now=None) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return trading.resale_margins(wh.latest_prices, wh.item_catalog, wh.prices, now or wh.as_of())
+
+
+def quote_vs_bar_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes against the stored bars and those that the landed payloads add."""
+    wh = Warehouse(spark, root)
+    added = merge.append_prices(wh.prices, P.decode_bars(wh.payloads), P.resolve_slots(wh.payloads))
+    return trading.quote_vs_bar_drift(P.decode_quotes(wh.payloads), wh.prices.unionByName(added))
+
+
+def catalog_changes_history(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_changes_history(Warehouse(spark, root).catalog_payloads)
