@@ -96,14 +96,15 @@ class BarStore:
                 .drop("batch"))
 
     # -- writing -----------------------------------------------------------------------------
-    def _write_batch(self, rows: DataFrame, newest_first: bool = False) -> tuple[str, DataFrame]:
+    def _write_batch(self, rows: DataFrame, newest_first: bool = False, unique: bool = False) -> tuple[str, DataFrame]:
         """Stages rows as a new batch, clustered by day, item and time; returns (batch, days)."""
         batch = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         order = F.desc("timestamp") if newest_first else F.asc("timestamp")
+        # Range partitioning splits even one hot item's day over several tasks, and by a row id many
+        # copies of one bar. That id is stable only for rows read from files; unique bars need none.
+        keys = ["day", "item_id", "timestamp"] + ([] if unique else [F.monotonically_increasing_id()])
         staged = (rows.select(*schemas.PRICE_COLUMNS).withColumn("day", F.to_date("timestamp"))
-                  # Range partitioning on (day, item, time, row id) splits even one hot item's
-                  # day, or many copies of one bar, over several tasks.
-                  .repartitionByRange("day", "item_id", "timestamp", F.monotonically_increasing_id())
+                  .repartitionByRange(*keys)
                   .sortWithinPartitions("day", "item_id", order))
         (staged.write.mode("errorifexists").option("compression", "zstd")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -131,9 +132,10 @@ class BarStore:
             except VersionConflict:
                 continue
 
-    def append(self, rows: DataFrame) -> None:
-        """Adds rows as a new batch and commits it."""
-        batch, days = self._write_batch(rows)
+    def append(self, rows: DataFrame, unique: bool = False) -> None:
+        """Adds rows as a new batch and commits it. Rows that come out of a join or an aggregation
+        must be `unique` by timestamp and item, and say so."""
+        batch, days = self._write_batch(rows, unique=unique)
         added = days.select(F.lit(batch).alias("batch"), "day", F.lit(None).cast("bigint").alias("compacted_from_bytes"))
         self._commit(lambda manifest: manifest.unionByName(added))
 

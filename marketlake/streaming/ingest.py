@@ -48,7 +48,7 @@ def append_new_bars(store: BarStore, bars: DataFrame) -> int:
         try:
             count = new.count()
             if count:
-                store.append(new)
+                store.append(new, unique=True)
             return count
         finally:
             new.unpersist()

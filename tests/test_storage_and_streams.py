@@ -145,10 +145,10 @@ def test_bars_appended_during_a_compaction_stay(spark, tmp_path, monkeypatch):
     store.append(_bars(spark, (1, 2)))
     write = BarStore._write_batch
 
-    def write_while_bars_arrive(self, rows, newest_first=False):
+    def write_while_bars_arrive(self, rows, newest_first=False, unique=False):
         if newest_first:
             BarStore(spark, self.root).append(_bars(spark, (1, 3), (9, 3)))
-        return write(self, rows, newest_first)
+        return write(self, rows, newest_first, unique)
 
     monkeypatch.setattr(BarStore, "_write_batch", write_while_bars_arrive)
     assert len(store.compact(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))) == 2
