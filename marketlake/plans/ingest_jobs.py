@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import merge, quality
+from marketlake.operators import catalog, merge, quality
 from marketlake.session import scratch_path
 from marketlake.sources import payloads as P
 from marketlake.sources import timestamps as T
@@ -80,6 +80,16 @@ def catalog_refresh(spark: SparkSession, root: str, now=None, catalog_root: str
     return read_current(spark, target)
 
 
+def catalog_refresh_log(spark: SparkSession, root: str, now=None, catalog_root: str | None = None) -> DataFrame:
+    """Applies every landed catalog payload, writes the final catalog as a new version and returns the log."""
+    wh = Warehouse(spark, root)
+    items = read_or(wh.item_catalog, catalog_root)
+    merged = merge.merge_items(items, catalog.last_entries(wh.catalog_payloads),
+                              now or wh.as_of("catalog_payloads", "received_at"))
+    write_version(merged, catalog_root or scratch_path(spark, "item_catalog"))
+    return catalog.catalog_refresh_log(items, wh.catalog_payloads)
+
+
 def batch_metrics(spark: SparkSession, root: str, metrics_root: str | None = None) -> DataFrame:
     """Per landed bar payload metrics, appended to a collection metrics table."""
     wh = Warehouse(spark, root)

@@ -228,9 +228,9 @@ DECODED_ORDER = (["name", "description"]
                     if t.simpleString() != "boolean" and n not in ("name", "description")])
 
 
-def decode_catalog(catalog_payloads: DataFrame) -> DataFrame:
-    """One catalog row per kept entry of every catalog payload (object or list form)."""
-    entries = _catalog_entries(_catalog_shapes(catalog_payloads), "arrival", "source")
+def decode_catalog(catalog_payloads: DataFrame, named: bool = False) -> DataFrame:
+    """One catalog row per kept entry (if `named`, of those with a name) of every catalog payload."""
+    entries = _catalog_entries(_catalog_shapes(catalog_payloads), "arrival", "source", named=named)
     return entries.select("arrival", "source", "item_id", *catalog_attributes(F.col("_entry"))).select(
         "arrival", "source", "item_id", *DECODED_ORDER)
 

@@ -101,3 +101,22 @@ def test_incident_job_counts_every_error(spark, sf_dir):
 
     rows = collector_jobs.incident_timeline(spark, sf_dir).collect()
     assert sum(r.errors for r in rows) == Warehouse(spark, sf_dir).collection_errors.count()
+
+
+def test_refresh_log_judges_each_payload_by_the_catalog_before_it(spark, tmp_path):
+    from marketlake.plans import ingest_jobs
+    from marketlake.sources.versioned import read_current
+
+    bodies = [{"4": {"name": "Reed"}}, {"4": {"name": "Reed"}}, {"error": "made up"}, {"4": {"name": "Rush"}, "5": {"name": "Moss"}, "6": {}}]
+    rows = [(i, "metadata_collector", "mapping", "primary", at(i), json.dumps(body)) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, "arrival bigint, feed string, kind string, source string, received_at timestamp, body string").write.parquet(str(tmp_path / "catalog_payloads.parquet"))
+    spark.createDataFrame([], schemas.ITEM_CATALOG).write.parquet(str(tmp_path / "item_catalog.parquet"))
+    target = str(tmp_path / "catalog")
+
+    def run():
+        log = ingest_jobs.catalog_refresh_log(spark, str(tmp_path), catalog_root=target).orderBy("arrival").collect()
+        return [tuple(r)[3:] for r in log]
+
+    assert run() == [(1, 0, 0, 1), (0, 1, 0, 1), (0, 0, 0, 1), (1, 1, 1, 2)]
+    assert sorted((r.item_id, r.name) for r in read_current(spark, target).collect()) == [(4, "Rush"), (5, "Moss")]
+    assert run() == [(0, 1, 1, 2), (0, 1, 0, 2), (0, 0, 0, 2), (0, 2, 1, 2)]
