@@ -4,13 +4,16 @@ Each string of that length owes its place to one anchor: the smallest hash of 64
 strings have equal anchors, so only strings whose anchor occurs twice can repeat, and sorting the corpus
 by anchor brings all copies together. The stretches around repeated anchors form shards. A shard gets a
 suffix array and its common prefixes, which show the strings that start twice. An anchor too common for
-one shard fills several, whose sorted string hashes are merged by binary search.
+one shard is dealt to several, on any number of tasks. Each lists its distinct strings as sorted hashes,
+and ranges of these lists are merged by binary search.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ ANCHOR_BYTES = 64
 # Bytes of text in a suffix array, and strings of one text looked at together.
 SHARD_BYTES = 1 << 20
 BLOCK_STRINGS = 1 << 16
+# Shards of one anchor whose string hashes one task merges.
+MERGED_SHARDS = 8
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -77,14 +82,17 @@ def _anchors(length: int):
     return scan
 
 
-def _stretches(length: int):
-    """Cuts the text that the strings of each repeated anchor cover."""
+def _stretches(length: int, frequent: bool):
+    """Cuts the text that the strings of each repeated anchor cover, of frequent anchors or of the others."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, text, runs in zip(batch.column("key").to_pylist(), texts(batch.column("text")), batch.column("runs").to_pylist()):
                 for run in runs:
-                    rows.append((run["anchor"], key, run["start"], text[run["start"]:run["start"] + run["strings"] + length - 1]))
+                    start, parts = run["start"], run["parts"]
+                    if (parts > 1) == frequent:
+                        rows.append((run["anchor"], parts, hash((key, start)) % parts, key, start,
+                                     text[start:start + run["strings"] + length - 1]))
                 if len(rows) > 20_000:
                     yield _stretch_batch(rows)
                     rows = []
@@ -93,100 +101,128 @@ def _stretches(length: int):
     return cut
 
 
+_STRETCH = "anchor bigint, parts bigint, part bigint, key bigint, start bigint, stretch binary"
+
+
 def _stretch_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-        zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "key", "start", "stretch"])
+        zip(*rows), (*[pa.int64()] * 5, pa.binary()))], ["anchor", "parts", "part", "key", "start", "stretch"])
 
 
 class _Shard:
-    """Stretches with one suffix array over them: which of their strings start twice."""
+    """Stretches of text, (key, start, bytes) each, laid end to end."""
 
     def __init__(self, rows: list[tuple], length: int):
-        self.rows = rows
-        text = np.frombuffer(b"".join(row[3] for row in rows), np.uint8)
-        ends = np.cumsum([len(row[3]) for row in rows])
+        self.rows, self.length = rows, length
+        self.text = np.frombuffer(b"".join(row[2] for row in rows), np.uint8)
+        ends = np.cumsum([len(row[2]) for row in rows])
         self.begins = np.r_[0, ends[:-1]]
         # A stretch's last bytes only complete strings that start before them.
-        change = np.zeros(len(text) + 1, np.int64)
+        change = np.zeros(len(self.text) + 1, np.int64)
         np.add.at(change, self.begins, 1)
         np.add.at(change, ends - length + 1, -1)
-        self.own = np.cumsum(change[:-1]) > 0
-        order = suffix_array(text)
-        string = np.cumsum(common_prefixes(text, order) < length)
-        times = np.bincount(string[self.own[order]], minlength=len(text) + 1)
-        self.repeated = np.zeros(len(text), bool)
-        self.repeated[order] = times[string] > 1
-        self.repeated &= self.own
-        self.text, self.length = text, length
-
-    def strings(self, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the strings of one anchor, and their hashes."""
-        mine = np.repeat([row[0] == anchor for row in self.rows], np.diff(np.r_[self.begins, len(self.text)]))
-        at = np.flatnonzero(self.own & mine)
-        return at, _hashes(self.text, self.length)[at]
-
-    def covered(self) -> list[tuple[int, int, int]]:
-        """(key, first, end) byte ranges that repeated strings cover."""
-        edges = np.flatnonzero(np.diff(np.r_[False, self.repeated, False]))
+        self.strings = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+
+    def repeated(self) -> np.ndarray:
+        """Which of the strings start twice in this shard, by its suffix array."""
+        order = suffix_array(self.text)
+        string = np.empty(len(self.text), np.int64)
+        string[order] = np.cumsum(common_prefixes(self.text, order) < self.length)
+        return np.bincount(string[self.strings])[string[self.strings]] > 1
+
+    def hashes(self) -> np.ndarray:
+        return _hashes(self.text, self.length)[self.strings]
+
+    def covered(self, repeated: np.ndarray) -> list[tuple[int, int, int]]:
+        """(key, first, end) byte ranges that the strings marked in `repeated` cover."""
+        marked = np.zeros(len(self.text) + 2, np.int8)
+        marked[self.strings[repeated] + 1] = 1
+        edges = np.flatnonzero(np.diff(marked))
         first, last = edges[::2], edges[1::2]
         row = np.searchsorted(self.begins, first, "right") - 1
-        keys, starts = (np.array([r[i] for r in self.rows])[row] for i in (1, 2))
+        keys, starts = (np.array([r[i] for r in self.rows])[row] for i in (0, 1))
         shift = starts - self.begins[row]
         return list(zip(keys.tolist(), (first + shift).tolist(), (last + shift + self.length - 1).tolist()))
 
 
-def _merged(shards: list[_Shard]) -> list[_Shard]:
-    """Marks the strings that start in more than one shard of an anchor, by binary search."""
-    found = [(np.flatnonzero(shard.own), _hashes(shard.text, shard.length)) for shard in shards]
-    found = [(own, hashes[own]) for own, hashes in found]
-    merged = np.sort(np.concatenate([np.unique(hashes) for _, hashes in found]))
-    for shard, (own, hashes) in zip(shards, found):
-        shard.repeated[own] |= np.searchsorted(merged, hashes, "right") - np.searchsorted(merged, hashes) > 1
-    return shards
-
-
-def _shards(rows: Iterator[tuple], length: int, limit: int) -> Iterator[_Shard]:
-    """Shards of about `limit` bytes from stretches sorted by anchor.
-
-    Whole anchors share a shard; an anchor larger than one gets several of its own, which are merged.
-    """
-    shard, group, parts = [], [], []
-    shard_size = group_size = 0
-    for row in _ended(rows):
-        if group and (row is None or row[0] != group[0][0]):
-            if parts:
-                yield from _merged([*parts, _Shard(group, length)])
-            elif shard_size + group_size > limit and shard:
-                yield _Shard(shard, length)
-                shard, shard_size = group, group_size
-            else:
-                shard, shard_size = shard + group, shard_size + group_size
-            group, group_size, parts = [], 0, []
-        elif group_size > limit:
-            parts.append(_Shard(group, length))
-            group, group_size = [], 0
-        if row is not None:
-            group.append(row)
-            group_size += len(row[3])
+def _shards(groups: Iterator[list[tuple]], length: int, limit: int) -> Iterator[_Shard]:
+    """Shards of at most `limit` bytes that hold whole groups; a larger group gets one of its own."""
+    shard, size = [], 0
+    for group in groups:
+        added = sum(len(row[2]) for row in group)
+        if shard and size + added > limit:
+            yield _Shard(shard, length)
+            shard, size = [], 0
+        shard, size = shard + group if shard else group, size + added
     if shard:
         yield _Shard(shard, length)
 
 
-def _ended(rows: Iterator[tuple]) -> Iterator[tuple | None]:
-    yield from rows
-    yield None
+def _rows(data: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(data.column(name).to_pylist() for name in columns))
 
 
 def _repeats(length: int, limit: int):
+    """Byte ranges that repeated strings cover, from stretches sorted by anchor."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches
-                for row in zip(*(batch.column(name).to_pylist() for name in ("anchor", "key", "start", "stretch"))))
-        for shard in _shards(rows, length, limit):
-            if found := shard.covered():
+        rows = (row for batch in batches for row in _rows(batch, "anchor", "key", "start", "stretch"))
+        anchors = ([row[1:] for row in group] for _, group in groupby(rows, itemgetter(0)))
+        for shard in _shards(anchors, length, limit):
+            if found := shard.covered(shard.repeated()):
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], ["key", "first", "end"])
     return scan
 
 
+def _part_shards(part: pa.Table, length: int, limit: int) -> Iterator[_Shard]:
+    return _shards(([row] for row in _rows(part, "key", "start", "stretch")), length, limit)
+
+
+def _part_strings(length: int, limit: int):
+    """Lists the distinct strings of one part of a frequent anchor as hashes, those that repeat in it twice."""
+    def scan(part: pa.Table) -> pa.Table:
+        anchor, parts, number = (part.column(name)[0].as_py() for name in ("anchor", "parts", "part"))
+        found = []
+        for shard in _part_shards(part, length, limit):
+            hashes, at = np.unique(shard.hashes(), return_index=True)
+            found += [hashes, hashes[shard.repeated()[at]]]
+        hashes = np.sort(np.concatenate(found))
+        ranges = -(-parts // MERGED_SHARDS)
+        target = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        numbers, starts = np.unique(target, return_index=True)
+        return _lists([(anchor, int(n), number, own.tobytes()) for n, own in zip(numbers, np.split(hashes, starts[1:]))])
+    return scan
+
+
+def _lists(rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+        (*[pa.int64()] * 3, pa.binary()))], ["anchor", "range", "part", "hashes"])
+
+
+def _merged(lists: pa.Table) -> pa.Table:
+    """Keeps of each part's list the strings that all parts together list more than once, by binary search."""
+    rows = [(*row[:3], np.frombuffer(row[3], np.uint64)) for row in _rows(lists, "anchor", "range", "part", "hashes")]
+    merged = np.sort(np.concatenate([row[3] for row in rows]))
+    kept = []
+    for *place, own in rows:
+        own = np.unique(own)
+        own = own[np.searchsorted(merged, own, "right") - np.searchsorted(merged, own) > 1]
+        if len(own):
+            kept.append((*place, own.tobytes()))
+    return _lists(kept)
+
+
+def _marked(length: int, limit: int):
+    """Byte ranges of one part of a frequent anchor that the strings listed for it cover."""
+    def mark(part: pa.Table, lists: pa.Table) -> pa.Table:
+        listed = np.sort(np.frombuffer(b"".join(lists.column("hashes").to_pylist()), np.uint64))
+        found = []
+        for shard in _part_shards(part, length, limit) if len(listed) else ():
+            hashes = shard.hashes()
+            found += shard.covered(listed[np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)] == hashes)
+        return pa.table([pa.array([row[i] for row in found], pa.int64()) for i in range(3)], ["key", "first", "end"])
+    return mark
+
+
 def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unites the ranges of every text and hashes the bytes outside them."""
     for batch in batches:
@@ -226,13 +262,23 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     copies = info.groupBy("key").agg(F.count("*").alias("copies"))
     runs = stored(rows.select("key", "text").mapInArrow(
         _anchors(length), "key bigint, anchor bigint, start bigint, strings bigint, times bigint"), "anchors").distinct()
-    common = runs.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1").select("anchor")
-    wanted = runs.join(common, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("runs"))
+    covered = F.sum(F.col("strings") + (length - 1))
+    common = (runs.groupBy("anchor").agg(F.sum("times").alias("times"), F.ceil(covered / SHARD_BYTES).alias("parts"))
+              .filter("times > 1").select("anchor", "parts"))
+    wanted = runs.join(common, "anchor").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "start", "strings", "parts")).alias("runs"))
     suspects = stored(rows.select("key", "text").dropDuplicates(["key"]).join(wanted, "key"), "suspects")
-    ranges = (suspects.mapInArrow(_stretches(length), "anchor bigint, key bigint, start bigint, stretch binary")
-              .repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_repeats(length, SHARD_BYTES), "key bigint, first bigint, end bigint")
-              .groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("ranges")))
+    found = (suspects.mapInArrow(_stretches(length, frequent=False), _STRETCH)
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_repeats(length, SHARD_BYTES), "key bigint, first bigint, end bigint"))
+    frequent = stored(suspects.filter(F.exists("runs", lambda run: run.parts > 1))
+                      .mapInArrow(_stretches(length, frequent=True), _STRETCH), "frequent")
+    lists = "anchor bigint, range bigint, part bigint, hashes binary"
+    repeated = (frequent.groupBy("anchor", "part").applyInArrow(_part_strings(length, SHARD_BYTES), lists)
+                .groupBy("anchor", "range").applyInArrow(_merged, lists))
+    marked = (frequent.groupBy("anchor", "part").cogroup(repeated.groupBy("anchor", "part"))
+              .applyInArrow(_marked(length, SHARD_BYTES), "key bigint, first bigint, end bigint"))
+    ranges = found.union(marked).groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
     kept = suspects.select("key", "text").join(ranges, "key").mapInArrow(
         _rest, "key bigint, spans array<struct<first:bigint,end:bigint>>, kept_sha256 string")
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)

@@ -56,6 +56,7 @@ def test_spans_match_brute_force(spark, monkeypatch):
     for seed, length, shard in ((1, 100, 1 << 20), (2, 40, 900)):
         monkeypatch.setattr(substring_dedup, "SHARD_BYTES", shard)
         monkeypatch.setattr(substring_dedup, "BLOCK_STRINGS", 90)
+        monkeypatch.setattr(substring_dedup, "MERGED_SHARDS", 1)
         rows = invented(seed)
         docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as key", "'x' as spans").repartition(4)
         found = [(str(r.doc_id), r.n_bytes, sum(s.end - s.first for s in r.spans), len(r.spans), r.kept_sha256)
