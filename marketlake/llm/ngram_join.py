@@ -27,6 +27,9 @@ SHARE, OF = 3, 4
 # Shingles one task counts at a time, and text a task holds as shingles.
 RANGE_SHINGLES = 2_000_000
 CHUNK_BYTES = 6 << 20
+# A shingle is frequent with more than one in so many of all occurrences, and with more than a hundredth
+# of what a task counts.
+FREQUENT_SHARE = 50_000
 
 _KEY_BYTES = 6
 _PROFILE = 8
@@ -43,28 +46,60 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(data, ends[first:last + 1], WORDS)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_set_id(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set"])
+                pa.array([_set_id(s) for s in sets], pa.binary()),
+                pa.array([_common(sets)] + [None] * (len(sets) - 1), _COMMON)], ["doc_id", "n_shingles", "set", "common"])
 
 
-def _by_range(ranges: int):
-    """Deals the shingles of every set to hash ranges: per range the sets, their counts and keys, packed."""
+_COMMON = pa.list_(pa.struct([("shingle", pa.int64()), ("times", pa.int64())]))
+
+
+def _common(sets: list[np.ndarray]) -> list[dict]:
+    """The shingles that hold at least half of a frequent one's share in this chunk, with their counts."""
+    hashes = np.sort(np.concatenate(sets))
+    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
+    times = np.diff(np.r_[starts, len(hashes)])
+    often = times * 2 * FREQUENT_SHARE >= len(hashes)
+    return [{"shingle": h, "times": n} for h, n in zip(hashes[starts[often]].view(np.int64).tolist(), times[often].tolist())]
+
+
+def _frequent(info: DataFrame, total: int) -> np.ndarray:
+    """The hashes of all frequent shingles; never more than 2 * FREQUENT_SHARE.
+
+    Chunks leave out less than half of that share of a shingle, so what they list of a frequent one
+    adds up to the other half at least.
+    """
+    counted = (info.filter("common is not null").select(F.explode("common").alias("c"))
+               .groupBy("c.shingle").agg(F.sum("c.times").alias("times")))
+    least = max(total / FREQUENT_SHARE, RANGE_SHINGLES / 100) / 2
+    rows = counted.filter(F.col("times") >= least).select("shingle").collect()
+    return np.sort(np.array([row.shingle for row in rows], np.int64).view(np.uint64))
+
+
+def _by_range(ranges: int, frequent: np.ndarray):
+    """Deals the shingles of every set to hash ranges: per range the sets, their counts and keys, packed.
+
+    Frequent shingles go to further ranges, by the set that has them, so none gathers in one task.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = utf8(batch.column("text"))
             for first, last in row_blocks(ends, CHUNK_BYTES):
                 sets = {_set_id(s): s for s in shingle_sets(data, ends[first:last + 1], WORDS) if len(s)}
                 if sets:
-                    yield _dealt(sets, ranges)
+                    yield _dealt(sets, ranges, frequent)
     return deal
 
 
-def _dealt(sets: dict[bytes, np.ndarray], ranges: int) -> pa.RecordBatch:
+def _dealt(sets: dict[bytes, np.ndarray], ranges: int, frequent: np.ndarray) -> pa.RecordBatch:
     hashes = np.concatenate(list(sets.values()))
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
     target = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    order = np.argsort(target.astype(np.uint32), kind="stable")
-    cuts = np.searchsorted(target[order], np.arange(ranges + 1, dtype=np.uint64))
     names = np.frombuffer(b"".join(sets), "V16")
+    if len(frequent):
+        often = np.flatnonzero(frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes)
+        target[often] = ranges + _group_of(names, ranges)[owner[often]]
+    order = np.argsort(target.astype(np.uint32), kind="stable")
+    cuts = np.searchsorted(target[order], np.arange(2 * ranges + 1, dtype=np.uint64))
     rows = []
     for number, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
         if a < b:
@@ -75,6 +110,11 @@ def _dealt(sets: dict[bytes, np.ndarray], ranges: int) -> pa.RecordBatch:
         zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["range", "sets", "counts", "keys"])
 
 
+def _group_of(names: np.ndarray, groups: int) -> np.ndarray:
+    """The group each set belongs to, by its id."""
+    return np.frombuffer(names.tobytes(), "<u4")[::4] % groups
+
+
 def _unpacked(table: pa.Table, *columns: tuple[str, str]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in columns]
 
@@ -83,7 +123,7 @@ def _shared(ranges: int):
     """Finds the shingles of a range that several sets have, and deals them to groups of sets, packed.
 
     A shingle becomes a number in rare-first order: the leading bits hold the magnitude of the number
-    of sets with it, the others its hash.
+    of sets with it, the others its hash. Frequent shingles come last and need no counting.
     """
     def share(table: pa.Table) -> pa.Table:
         names, counts, packed = _unpacked(table, ("sets", "S16"), ("counts", "i4"), ("keys", "u1"))
@@ -101,12 +141,14 @@ def _shared(ranges: int):
         times = np.diff(np.r_[starts, len(keys)])
         having = np.empty(len(keys), np.int64)
         having[order] = np.repeat(times, times)
-        number = np.uint64(table.column("range")[0].as_py())
+        number = np.uint64(min(table.column("range")[0].as_py(), ranges))
+        if number == ranges:
+            having[:] = 1 << 31
         token = (mix(keys ^ mix(np.full(1, number))) >> np.uint64(6)).astype(np.int64)
         token |= np.minimum(np.log2(having).astype(np.int64), 31) << 58
         owner = np.repeat(np.arange(len(names)), counts)[having > 1]
         token = token[having > 1]
-        group = np.frombuffer(names.tobytes(), "<u4")[::4] % ranges
+        group = _group_of(names, ranges)
         order = np.argsort(group[owner], kind="stable")
         owner, token = owner[order], token[order]
         cuts = np.searchsorted(group[owner], np.arange(ranges + 1))
@@ -171,11 +213,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component is that of equal sets, if any. Other columns of `docs` are ignored.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    info = stored(rows.mapInArrow(_sets, "doc_id bigint, n_shingles bigint, set binary"), "shingle-sets")
+    info = stored(rows.mapInArrow(_sets, "doc_id bigint, n_shingles bigint, set binary, "
+                                  "common array<struct<shingle:bigint,times:bigint>>"), "shingle-sets")
     classes = info.filter("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
-    ranges = max(1, -(-(info.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES))
-    shared = (rows.mapInArrow(_by_range(ranges), "range bigint, sets binary, counts binary, keys binary")
+    total = info.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = max(1, -(-total // RANGE_SHINGLES))
+    shared = (rows.mapInArrow(_by_range(ranges, _frequent(info, total)), "range bigint, sets binary, counts binary, keys binary")
               .groupBy("range").applyInArrow(_shared(ranges), "sets_of bigint, sets binary, counts binary, tokens binary")
               .groupBy("sets_of").applyInArrow(_assembled, "set binary, tokens array<bigint>"))
     # Shingles no other set has come first in rare-first order, so only their number matters.

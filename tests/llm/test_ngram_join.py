@@ -41,13 +41,24 @@ def invented(seed, bases=12, copies=12):
 
 
 def test_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", 5000)
-    for seed in (1, 2):
+    # The smaller range makes the shared passage's shingles frequent ones.
+    for seed, size in ((1, 5000), (2, 3000)):
+        monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", size)
         rows = invented(seed)
         docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as token", "2 as first").repartition(3)
         assert sorted(map(tuple, near_duplicates(docs).collect())) == brute_force(rows)
 
 
+def test_frequent_shingles_are_found(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", 2000)
+    rows = [(i, f"in every one of these texts {i} and {i * i} more") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    info = docs.mapInArrow(ngram_join._sets, "doc_id bigint, n_shingles bigint, set binary, "
+                           "common array<struct<shingle:bigint,times:bigint>>")
+    assert len(ngram_join._frequent(info, 400 * 6)) == 2
+    assert sorted(map(tuple, near_duplicates(docs).collect())) == brute_force(rows)
+
+
 def test_odd_ids_and_no_rows(spark):
     text = "the same eight words stand here once more"
     rows = [(3, text), (None, text), (3, text), (3, "something else entirely"), (None, "alone without any id")]
