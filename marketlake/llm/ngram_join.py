@@ -27,9 +27,12 @@ SHARE, OF = 3, 4
 # Shingles one task counts at a time, and text a task holds as shingles.
 RANGE_SHINGLES = 2_000_000
 CHUNK_BYTES = 6 << 20
-# A shingle is frequent with more than one in so many of all occurrences, and with more than a hundredth
-# of what a task counts.
-FREQUENT_SHARE = 50_000
+# Texts of a chunk that must share a shingle for the chunk to list it. A full chunk has about a million
+# shingles. A shingle is frequent when it is listed for more than one in so many of all occurrences, and
+# for more than so much of what a task counts.
+LISTED = 10
+FREQUENT_SHARE = 100_000
+FREQUENT_PART = 200
 
 _KEY_BYTES = 6
 _PROFILE = 8
@@ -47,31 +50,56 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_set_id(s) for s in sets], pa.binary()),
-                pa.array([_common(sets)] + [None] * (len(sets) - 1), _COMMON)], ["doc_id", "n_shingles", "set", "common"])
+                pa.array([_common(sets)] + [None] * (len(sets) - 1), pa.binary())], ["doc_id", "n_shingles", "set", "common"])
 
 
-_COMMON = pa.list_(pa.struct([("shingle", pa.int64()), ("times", pa.int64())]))
+_COUNTS = np.dtype([("shingle", "u8"), ("times", "i8")])
 
 
-def _common(sets: list[np.ndarray]) -> list[dict]:
-    """The shingles that hold at least half of a frequent one's share in this chunk, with their counts."""
-    hashes = np.sort(np.concatenate(sets))
-    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
-    times = np.diff(np.r_[starts, len(hashes)])
-    often = times * 2 * FREQUENT_SHARE >= len(hashes)
-    return [{"shingle": h, "times": n} for h, n in zip(hashes[starts[often]].view(np.int64).tolist(), times[often].tolist())]
+def _common(sets: list[np.ndarray]) -> bytes:
+    """The shingles that several texts of a chunk share, with their counts."""
+    shingle, times = np.unique(np.concatenate(sets), return_counts=True)
+    return _counts(shingle[times >= LISTED], times[times >= LISTED]).tobytes()
 
 
-def _frequent(info: DataFrame, total: int) -> np.ndarray:
-    """The hashes of all frequent shingles; never more than 2 * FREQUENT_SHARE.
+def _counts(shingle: np.ndarray, times: np.ndarray) -> np.ndarray:
+    counts = np.empty(len(shingle), _COUNTS)
+    counts["shingle"], counts["times"] = shingle, times
+    return counts
 
-    Chunks leave out less than half of that share of a shingle, so what they list of a frequent one
-    adds up to the other half at least.
-    """
-    counted = (info.filter("common is not null").select(F.explode("common").alias("c"))
-               .groupBy("c.shingle").agg(F.sum("c.times").alias("times")))
-    least = max(total / FREQUENT_SHARE, RANGE_SHINGLES / 100) / 2
-    rows = counted.filter(F.col("times") >= least).select("shingle").collect()
+
+def _summed(lists: list[bytes]) -> np.ndarray:
+    counts = np.frombuffer(b"".join(lists), _COUNTS)
+    shingle, number = np.unique(counts["shingle"], return_inverse=True)
+    return _counts(shingle, np.bincount(number, counts["times"], len(shingle)).astype(np.int64))
+
+
+def _listed(ranges: int):
+    """Adds up the lists of many chunks, and deals the sums to hash ranges."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _summed(batch.column("common").to_pylist())
+            target = ((counts["shingle"] >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            numbers, starts = np.unique(target, return_index=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(numbers.astype(np.int64)),
+                pa.array([own.tobytes() for own in np.split(counts, starts[1:])] if len(numbers) else [], pa.binary())],
+                ["range", "common"])
+    return deal
+
+
+def _often(least: float):
+    def pick(table: pa.Table) -> pa.Table:
+        counts = _summed(table.column("common").to_pylist())
+        return pa.table({"shingle": counts["shingle"][counts["times"] >= least].view(np.int64)})
+    return pick
+
+
+def _frequent(info: DataFrame, total: int, ranges: int) -> np.ndarray:
+    """The hashes of all frequent shingles among `total` occurrences; never more than FREQUENT_SHARE."""
+    least = max(total / FREQUENT_SHARE, RANGE_SHINGLES / FREQUENT_PART)
+    rows = (info.filter("common is not null").select("common").mapInArrow(_listed(ranges), "range bigint, common binary")
+            .groupBy("range").applyInArrow(_often(least), "shingle bigint").collect())
     return np.sort(np.array([row.shingle for row in rows], np.int64).view(np.uint64))
 
 
@@ -213,13 +241,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component is that of equal sets, if any. Other columns of `docs` are ignored.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    info = stored(rows.mapInArrow(_sets, "doc_id bigint, n_shingles bigint, set binary, "
-                                  "common array<struct<shingle:bigint,times:bigint>>"), "shingle-sets")
+    info = stored(rows.mapInArrow(_sets, "doc_id bigint, n_shingles bigint, set binary, common binary"), "shingle-sets")
     classes = info.filter("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
     total = info.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = max(1, -(-total // RANGE_SHINGLES))
-    shared = (rows.mapInArrow(_by_range(ranges, _frequent(info, total)), "range bigint, sets binary, counts binary, keys binary")
+    shared = (rows.mapInArrow(_by_range(ranges, _frequent(info, total, ranges)), "range bigint, sets binary, counts binary, keys binary")
               .groupBy("range").applyInArrow(_shared(ranges), "sets_of bigint, sets binary, counts binary, tokens binary")
               .groupBy("sets_of").applyInArrow(_assembled, "set binary, tokens array<bigint>"))
     # Shingles no other set has come first in rare-first order, so only their number matters.

@@ -53,9 +53,8 @@ def test_frequent_shingles_are_found(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", 2000)
     rows = [(i, f"in every one of these texts {i} and {i * i} more") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    info = docs.mapInArrow(ngram_join._sets, "doc_id bigint, n_shingles bigint, set binary, "
-                           "common array<struct<shingle:bigint,times:bigint>>")
-    assert len(ngram_join._frequent(info, 400 * 6)) == 2
+    info = docs.mapInArrow(ngram_join._sets, "doc_id bigint, n_shingles bigint, set binary, common binary")
+    assert len(ngram_join._frequent(info, 400 * 6, 3)) == 2
     assert sorted(map(tuple, near_duplicates(docs).collect())) == brute_force(rows)
 
 
