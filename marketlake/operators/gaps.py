@@ -29,6 +29,7 @@ from marketlake.functions.time import (
 )
 from marketlake.operators.bars import bar_keys, first_arrival, in_last, in_range
 from marketlake.operators.health import completeness_grade
+from marketlake.operators.merge import BACKFILLED_CTE
 from marketlake.operators.sql_parts import BARS_CTE
 
 STATUSES = ["open", "in_progress", "filled", "unfillable"]
@@ -295,44 +296,57 @@ def gap_ledger_trend(gaps: DataFrame) -> DataFrame:
     )
 
 
+def _slot_count():
+    """The times gap_start + k x 5 minutes before gap_end."""
+    length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return F.greatest(F.ceil(length / F.lit(span_micros(SLOT))), F.lit(0)).cast("bigint")
+
+
+def _slots_present(gaps: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each distinct (item_id, gap_start, gap_end), how many of its slots have a bar, as `present`.
+
+    No gap is expanded into slots. The ends of all gaps are sorted among the stored bars of their item
+    that lie on the gap's own 5-minute grid; the running counts of bars at a gap's two ends differ by
+    the bars inside it. So a gap of a year costs as much as one of an hour. A gap for every item
+    (null item_id) is held against the distinct timestamps of all bars.
+    """
+    step = F.lit(span_micros(SLOT)).cast("bigint")
+    spans = gaps.filter(F.col("gap_end") > F.col("gap_start")).select("item_id", "gap_start", "gap_end").distinct()
+    first, last = collect_times(spans, F.min("gap_start"), F.max("gap_end"))
+    if first is None:
+        return spans.withColumn("present", F.lit(0).cast("bigint"))
+    stored = in_range(prices, first, last).select("item_id", F.unix_micros("timestamp").alias("us"))
+    wanted = spans.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(
+        F.unix_micros(F.min("gap_start")).alias("lo"), F.unix_micros(F.max("gap_end")).alias("hi"))
+    of_item = stored.distinct().join(wanted, "item_id").filter(F.col("us").between(F.col("lo"), F.col("hi"))).select("item_id", "us")
+    of_any = stored.select(F.lit(None).cast("bigint").alias("item_id"), "us").distinct()
+    bars = of_item.unionByName(of_any).select("item_id", F.pmod("us", step).alias("phase"), "us", F.lit(1).alias("bar"))
+    ends = spans.select("*", F.pmod(F.unix_micros("gap_start"), step).alias("phase"), F.lit(0).alias("bar"), F.explode(F.array(
+        F.struct(F.unix_micros("gap_start").alias("us"), F.lit(-1).alias("sign")),
+        F.struct(F.unix_micros("gap_end").alias("us"), F.lit(1).alias("sign")))).alias("edge")).select("*", "edge.*").drop("edge")
+    # At one time the end of a gap comes before the bar, which lies behind it.
+    running = Window.partitionBy("item_id", "phase").orderBy("us", "bar").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ends.unionByName(bars, allowMissingColumns=True).withColumn("before", F.sum("bar").over(running))
+    return counted.filter("sign is not null").groupBy("item_id", "gap_start", "gap_end").agg(
+        F.sum(F.col("sign") * F.col("before")).alias("present"))
+
+
+def _with_presence(gaps: DataFrame, judged: DataFrame, prices: DataFrame) -> DataFrame:
+    """`gaps` with the column `present`, counted for those that are in `judged`, else null."""
+    counts = _slots_present(judged, prices).withColumnsRenamed({"item_id": "of", "gap_start": "first", "gap_end": "after"})
+    same = gaps["item_id"].eqNullSafe(counts["of"]) & (gaps["gap_start"] == counts["first"]) & (gaps["gap_end"] == counts["after"])
+    return gaps.join(counts, same, "left").drop("of", "first", "after")
+
+
 def resolve_gaps(gaps: DataFrame, prices: DataFrame, now, filled_by: str) -> DataFrame:
     """The whole ledger, with open or in-progress gaps whose slots all hold bars marked filled.
 
     A gap's slots are gap_start + k x 5 minutes before gap_end; a gap with a
-    null item_id is covered by a bar of any item. A slot outside the stored
-    bars' time span can never be covered, so only gaps inside that span are
-    expanded into slots (which also bounds the expansion by the data). Coverage
-    is an equi-join of the slots with the distinct stored keys of that span.
+    null item_id is covered by a bar of any item.
     """
-    step_us = span_micros(SLOT)
-    candidates = gaps.filter(F.col("status").isin("open", "in_progress") & (F.col("gap_end") > F.col("gap_start")))
-    n_slots = F.ceil((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(step_us)).cast("bigint")
-    last_slot = F.unix_micros("gap_start") + (n_slots - 1) * F.lit(step_us).cast("bigint")
-    bounds = collect_times(candidates, F.min("gap_start"), F.max("gap_end"))
-    stored = None if bounds[0] is None else in_range(prices, bounds[0], bounds[1])
-    span = None if stored is None else collect_times(stored, F.min("timestamp"), F.max("timestamp"))
-    if span is None or span[0] is None:
-        coverable = candidates.limit(0)
-        stored = prices.limit(0)
-    else:
-        coverable = candidates.filter((F.col("gap_start") >= ts(span[0]))
-                                      & (last_slot <= F.unix_micros(ts(span[1]))))
-        stored = in_range(prices, span[0], span[1])
-    slots = (coverable.select("gap_id", "item_id", "gap_start", n_slots.alias("n"))
-             .select("gap_id", "item_id", "gap_start", "n",
-                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("k"))
-             .select("gap_id", "item_id", "n",
-                     F.timestamp_micros(F.unix_micros("gap_start") + F.col("k") * F.lit(step_us).cast("bigint"))
-                     .alias("slot")))
-    keys = stored.select(F.col("timestamp").alias("slot"), "item_id").distinct()
-    stamps = stored.select(F.col("timestamp").alias("slot")).distinct()
-    covered = (slots.filter(F.col("item_id").isNotNull()).join(keys, ["slot", "item_id"], "left_semi")
-               .unionByName(slots.filter(F.col("item_id").isNull()).join(stamps, "slot", "left_semi")))
-    filled = (covered.groupBy("gap_id").agg(F.count("*").alias("covered"), F.first("n").alias("n"))
-              .filter(F.col("covered") == F.col("n")).select("gap_id", F.lit(True).alias("is_filled")))
-    marked = gaps.join(filled, "gap_id", "left")
-    hit = F.coalesce(F.col("is_filled"), F.lit(False))
-    return marked.select(
+    is_open = F.col("status").isin("open", "in_progress")
+    hit = F.coalesce(is_open & (F.col("present") == _slot_count()), F.lit(False))
+    return _with_presence(gaps, gaps.filter(is_open), prices).select(
         "gap_id", "item_id", "gap_start", "gap_end", "duration_minutes", "expected_intervals", "missing_intervals",
         "detected_at", "detected_by",
         F.when(hit, F.lit("filled")).otherwise(F.col("status")).alias("status"),
@@ -342,6 +356,13 @@ def resolve_gaps(gaps: DataFrame, prices: DataFrame, now, filled_by: str) -> Dat
     )
 
 
+def remaining_intervals(gaps: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every ledger gap with the number of its slots that have no bar yet."""
+    return _with_presence(gaps, gaps, prices).select(
+        "item_id", "gap_start", "gap_end", "detected_at", "status", "filled_at", "filled_by",
+        (_slot_count() - F.coalesce("present", F.lit(0))).alias("remaining_intervals"))
+
+
 def new_ledger_gaps(prices: DataFrame, gaps: DataFrame, start, end, now, detected_by: str = "gap_scan") -> DataFrame:
     """Gap runs in [start, end] (5-minute grid) not yet in the ledger by (item_id, gap_start)."""
     runs = item_gap_runs(prices, start, end, now, SLOT).withColumn("detected_by", F.lit(detected_by))
@@ -524,3 +545,45 @@ SELECT CAST(timezone('UTC', detected_at) AS DATE) AS day, status, count(*) AS ga
        CAST(sum(missing_intervals) AS BIGINT) AS missing_intervals, CAST(sum(duration_minutes) AS BIGINT) AS duration_minutes
 FROM data_gaps GROUP BY ALL
 """
+
+# After a repair cycle over the last day: the old ledger and the day's new gaps, resolved against the
+# stored bars and those of the backfill payloads (`appended`, see `merge.BACKFILL_LOAD_SQL`).
+_REPAIRED_LEDGER = """,
+as_of AS (SELECT date_trunc('hour', max(ts)) + INTERVAL 1 HOUR AS now FROM stored),
+params AS (SELECT now - INTERVAL 1 DAY AS s, now - INTERVAL 5 MINUTE AS e, now FROM as_of),
+missing AS (
+    SELECT i.item_id, g.slot
+    FROM (SELECT DISTINCT item_id FROM stored, params WHERE ts BETWEEN s AND e) i
+    CROSS JOIN (SELECT unnest(generate_series(s, e, INTERVAL 5 MINUTE)) AS slot FROM params) g
+    WHERE NOT EXISTS (SELECT 1 FROM stored r WHERE r.item_id = i.item_id AND r.ts = g.slot)
+),
+numbered AS (
+    SELECT item_id, slot, epoch_us(slot) // 300000000 - row_number() OVER (PARTITION BY item_id ORDER BY slot) AS grp
+    FROM missing
+),
+found AS (
+    SELECT item_id, min(slot) AS gap_start, max(slot) + INTERVAL 5 MINUTE AS gap_end FROM numbered GROUP BY item_id, grp
+),
+ledger AS (
+    SELECT item_id, timezone('UTC', gap_start) AS gap_start, timezone('UTC', gap_end) AS gap_end,
+           timezone('UTC', detected_at) AS detected_at, status, timezone('UTC', filled_at) AS filled_at, filled_by
+    FROM data_gaps
+    UNION ALL
+    SELECT item_id, gap_start, gap_end, now, 'open', NULL, NULL FROM found f, as_of
+    WHERE NOT EXISTS (SELECT 1 FROM data_gaps g WHERE g.item_id = f.item_id AND timezone('UTC', g.gap_start) = f.gap_start)
+),
+numbered_gaps AS (SELECT *, row_number() OVER () AS n FROM ledger),
+final_bars AS (SELECT ts, item_id FROM stored UNION SELECT "timestamp", item_id FROM appended),
+slots AS (SELECT n, item_id, unnest(range(gap_start, gap_end, INTERVAL 5 MINUTE)) AS slot FROM numbered_gaps WHERE gap_end > gap_start),
+open_slots AS (
+    SELECT n, count(*) FILTER (WHERE NOT EXISTS (
+        SELECT 1 FROM final_bars b WHERE b.ts = slot AND (slots.item_id IS NULL OR b.item_id = slots.item_id))) AS remaining
+    FROM slots GROUP BY n
+)
+SELECT item_id, gap_start, gap_end, detected_at,
+       CASE WHEN closed THEN 'filled' ELSE status END AS status, CASE WHEN closed THEN now ELSE filled_at END AS filled_at,
+       CASE WHEN closed THEN 'gap_check' ELSE filled_by END AS filled_by, coalesce(remaining, 0) AS remaining_intervals
+FROM (SELECT g.*, o.remaining, coalesce(g.status IN ('open', 'in_progress') AND o.remaining = 0, false) AS closed
+      FROM numbered_gaps g LEFT JOIN open_slots o ON o.n = g.n), as_of
+"""
+GAP_REPAIR_CYCLE_SQL = BACKFILLED_CTE + _REPAIRED_LEDGER

@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import catalog, merge, quality
+from marketlake.plans.storage_jobs import bars_in_store
 from marketlake.session import scratch_path
 from marketlake.sources import payloads as P
 from marketlake.sources import timestamps as T
 from marketlake.sources.tables import Warehouse
 from marketlake.sources.versioned import read_current, read_or, write_version
+from marketlake.streaming import ingest_runs
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +101,12 @@ def batch_metrics(spark: SparkSession, root: str, metrics_root: str | None = Non
     return read_current(spark, target)
 
 
+def daily_ingest_runs(spark: SparkSession, root: str, store_root: str | None = None, history_root: str | None = None) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest_runs.daily_ingest_runs(bars_in_store(spark, wh, store_root), wh.payloads,
+                                         history_root or scratch_path(spark, "ingest-runs"))
+
+
 def payload_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.payload_quality_report(Warehouse(spark, root).payloads)
 

@@ -166,27 +166,25 @@ def gap_resolution(spark: SparkSession, root: str, now=None, ledger_root: str |
     return read_current(spark, target)
 
 
-def gap_ledger_scan(spark: SparkSession, root: str, now=None, ledger_root: str | None = None) -> DataFrame:
-    """Finds new gap runs over the last day and appends them to the ledger with fresh ids.
+def append_to_ledger(prices: DataFrame, ledger: DataFrame, start, end, now, target: str) -> int:
+    """Writes `ledger` plus the new gaps in [start, end] as the next version at `target`.
 
-    The new rows are materialised by a reliable checkpoint before ids are
-    assigned, so a recomputed task yields the same ids. Returns the new rows.
+    New gaps get ids above the returned one, the highest so far. They are materialised by a reliable
+    checkpoint before ids are assigned, so a recomputed task yields the same ids.
     """
+    fresh = gaps.new_ledger_gaps(prices, ledger, start, end, now).checkpoint()
+    top = ledger.agg(F.max("gap_id")).first()[0] or 0
+    appended = fresh.withColumns({"gap_id": F.lit(top) + 1 + F.monotonically_increasing_id(), "fill_attempts": F.lit(0)})
+    write_version(ledger.unionByName(appended, allowMissingColumns=True), target)
+    return top
+
+
+def gap_ledger_scan(spark: SparkSession, root: str, now=None, ledger_root: str | None = None) -> DataFrame:
+    """Finds new gap runs over the last day, appends them to the ledger with fresh ids and returns them."""
     wh = Warehouse(spark, root)
     now = now or wh.as_of()
-    start, end = _last_day(now)
-    known = read_or(wh.data_gaps, ledger_root)
-    fresh = gaps.new_ledger_gaps(wh.prices, known, start, end, now).checkpoint()
-    top = known.agg(F.max("gap_id")).first()[0] or 0
-    appended = fresh.select(
-        (F.lit(top) + 1 + F.monotonically_increasing_id()).alias("gap_id"),
-        "item_id", "gap_start", "gap_end", "duration_minutes", "expected_intervals", "missing_intervals",
-        "detected_at", "detected_by", "status",
-        F.lit(None).cast("timestamp").alias("filled_at"), F.lit(None).cast("string").alias("filled_by"),
-        F.lit(0).alias("fill_attempts"), F.lit(None).cast("string").alias("last_error_message"),
-        F.lit(None).cast("string").alias("notes"))
     target = ledger_root or scratch_path(spark, "data_gaps")
-    write_version(known.unionByName(appended), target)
+    top = append_to_ledger(wh.prices, read_or(wh.data_gaps, ledger_root), *_last_day(now), now, target)
     ledger = read_current(spark, target)
     return ledger.filter(F.col("gap_id") > F.lit(top)).select(
         "item_id", "gap_start", "gap_end", "duration_minutes", "expected_intervals", "missing_intervals",

@@ -12,7 +12,7 @@ from marketlake.sources import bar_store
 from marketlake.sources.tables import Warehouse
 
 
-def _stored(spark: SparkSession, wh: Warehouse, store_root: str | None) -> bar_store.BarStore:
+def bars_in_store(spark: SparkSession, wh: Warehouse, store_root: str | None) -> bar_store.BarStore:
     """The store at `store_root`, filled with the folder's bars when it is new."""
     store = bar_store.BarStore(spark, store_root or scratch_path(spark, "prices"))
     if not store.exists():
@@ -24,26 +24,33 @@ def read_prices_range(spark: SparkSession, root: str, now=None, store_root: str
     """Stores the bars by UTC day, then reads back the two days before the reporting time."""
     wh = Warehouse(spark, root)
     end = to_utc(now or wh.as_of())
-    store = _stored(spark, wh, store_root)
+    store = bars_in_store(spark, wh, store_root)
     return bar_store.read_prices_range(store, end - dt.timedelta(days=2), end)
 
 
 def compact_prices(spark: SparkSession, root: str, now=None, store_root: str | None = None) -> DataFrame:
     wh = Warehouse(spark, root)
-    store = _stored(spark, wh, store_root)
+    store = bars_in_store(spark, wh, store_root)
     return bar_store.compact_prices(store, now or wh.as_of())
 
 
 def apply_retention(spark: SparkSession, root: str, now=None, months: int = 6,
                     store_root: str | None = None) -> DataFrame:
     wh = Warehouse(spark, root)
-    store = _stored(spark, wh, store_root)
+    store = bars_in_store(spark, wh, store_root)
     return bar_store.apply_retention(store, wh.ingest_log, now or wh.as_of(), months)
 
 
 def storage_report(spark: SparkSession, root: str, now=None, store_root: str | None = None) -> DataFrame:
     """Stores the bars, compacts days older than a week, and reports per day."""
     wh = Warehouse(spark, root)
-    store = _stored(spark, wh, store_root)
+    store = bars_in_store(spark, wh, store_root)
     store.compact(now or wh.as_of())
     return bar_store.storage_report(store)
+
+
+def storage_maintenance(spark: SparkSession, root: str, now=None, older_than="7 days", months: int | None = 6,
+                        store_root: str | None = None) -> DataFrame:
+    wh = Warehouse(spark, root)
+    store = bars_in_store(spark, wh, store_root)
+    return bar_store.storage_maintenance(store, now or wh.as_of(), older_than, months)

@@ -7,41 +7,60 @@ processes everything landed and stops, and returns the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.time import collect_times, SLOT, to_utc, ts
+from marketlake.operators import gaps
+from marketlake.plans.monitoring import append_to_ledger
+from marketlake.plans.storage_jobs import bars_in_store
 from marketlake.session import scratch_path
-from marketlake.sources.bar_store import BarStore
 from marketlake.sources.tables import Warehouse, stream_path, table_path
-from marketlake.sources.versioned import read_current, write_version
+from marketlake.sources.versioned import read_current, read_or, write_version
 from marketlake.streaming import ingest, slot_stats
 
 
-def _seeded_store(spark: SparkSession, wh: Warehouse) -> BarStore:
-    store = BarStore(spark, scratch_path(spark, "prices"))
-    store.append(wh.prices)
-    return store
-
+def live_bar_ingest(spark: SparkSession, root: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Adds the bars of everything landed to the store at `store_root`, or to a new copy of the folder's bars.
 
-def live_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    store = _seeded_store(spark, wh)
+    With the `checkpoint` of an earlier run, only payloads landed since then are read.
+    """
+    store = bars_in_store(spark, Warehouse(spark, root), store_root)
     inbox = stream_path(spark, table_path(root, "payloads"))
-    ingest.stream_prices(spark, inbox, store.root, scratch_path(spark, "ingest-ckpt"),
+    ingest.stream_prices(spark, inbox, store.root, checkpoint or scratch_path(spark, "ingest-ckpt"),
                          available_now=True).awaitTermination()
     return store.read().select(*schemas.PRICE_COLUMNS)
 
 
-def backfill_load(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    store = _seeded_store(spark, wh)
+def backfill_load(spark: SparkSession, root: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Like `live_bar_ingest`, for the payloads of backfill feeds."""
+    store = bars_in_store(spark, Warehouse(spark, root), store_root)
     inbox = stream_path(spark, table_path(root, "payloads"))
-    ingest.run_backfill(spark, inbox, store.root, scratch_path(spark, "backfill-ckpt")).awaitTermination()
+    ingest.run_backfill(spark, inbox, store.root, checkpoint or scratch_path(spark, "backfill-ckpt")).awaitTermination()
     return store.read().select(*schemas.PRICE_COLUMNS)
 
 
+def gap_repair_cycle(spark: SparkSession, root: str, start=None, end=None, now=None, filled_by: str = "gap_check",
+                     store_root: str | None = None, ledger_root: str | None = None) -> DataFrame:
+    """Records missing slots as gaps, loads the landed backfill bars, closes the gaps they fill.
+
+    Each step works on what the one before stored. Returns every gap of the final ledger with the
+    number of its slots that still have no bar. By default the day before `now` is scanned.
+    """
+    wh = Warehouse(spark, root)
+    now = to_utc(now or wh.as_of())
+    start, end = start or now - dt.timedelta(days=1), end or now - SLOT
+    store, ledger = bars_in_store(spark, wh, store_root), ledger_root or scratch_path(spark, "data_gaps")
+    append_to_ledger(store.read(), read_or(wh.data_gaps, ledger), start, end, now, ledger)
+    backfill_load(spark, root, store.root)
+    bars = store.read()
+    write_version(gaps.resolve_gaps(read_current(spark, ledger, schemas.DATA_GAPS), bars, now, filled_by), ledger)
+    return gaps.remaining_intervals(read_current(spark, ledger, schemas.DATA_GAPS), bars)
+
+
 def latest_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     snapshot = scratch_path(spark, "latest_prices")

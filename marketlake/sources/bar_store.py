@@ -10,7 +10,11 @@ version (see `versioned`). Readers read one committed manifest and open only
 the listed folders of the days they ask for, so they always see a consistent
 table, and a day range prunes to its folders before any file is listed. Files
 are never modified; a day rewrite (compaction) or drop only changes which
-batches the manifest lists.
+batches the manifest lists. What it no longer lists is deleted by `sweep`, once no
+reader holds it.
+
+Bars without a timestamp are kept under a day of their own, null. A manifest also
+names the ingest runs it holds, so a run that is repeated after a crash adds nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ import datetime as dt
 import uuid
 import warnings
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +32,24 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from marketlake import schemas
 from marketlake.functions.time import minus_months, to_span, to_utc, ts
-from marketlake.sources.versioned import VersionConflict, newest_version, read_current, version_path, write_version
+from marketlake.sources.own_files import delete, file_system, written
+from marketlake.sources.versioned import VersionConflict, newest_version, read_or, version_path, write_version
 
 MANIFEST = StructType([
     StructField("batch", StringType()),
     StructField("day", DateType()),
     StructField("compacted_from_bytes", LongType()),
+    # Rows without a batch: an ingest run that has committed its bars, and what it notes about itself.
+    StructField("run", StringType()),
+    StructField("run_note", StringType()),
 ])
 STORED = StructType(schemas.PRICES.fields + [StructField("day", DateType())])
 # Rows per output file; keeps files a few hundred MB at most.
 MAX_RECORDS_PER_FILE = 5_000_000
+# The day folder of bars without a timestamp.
+NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
+# A reader that has held its files for longer than this is taken for lost.
+LEASE = dt.timedelta(days=1)
 
 
 class BarStore:
@@ -44,12 +58,20 @@ class BarStore:
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
         self.manifest_root = f"{self.root}/manifest"
+        # (version, folder): day folders that commits of this object have taken off the manifest.
+        self._unlisted: list[tuple[int, str]] = []
 
     # -- reading -----------------------------------------------------------------------------
+    def _manifest(self) -> DataFrame:
+        return read_or(self.spark.createDataFrame([], MANIFEST), self.manifest_root)
+
     def manifest(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], MANIFEST)
-        return read_current(self.spark, self.manifest_root, MANIFEST)
+        """The live (batch, day) pairs."""
+        return self._manifest().filter(F.col("batch").isNotNull()).drop("run", "run_note")
+
+    def runs(self) -> DataFrame:
+        """(run, run_note) of the ingest runs whose bars are in the store."""
+        return self._manifest().filter(F.col("run").isNotNull()).select("run", "run_note")
 
     def exists(self) -> bool:
         """Whether anything has ever been committed to the store."""
@@ -63,8 +85,8 @@ class BarStore:
             m = m.filter(F.col("day") <= F.lit(last_day))
         return m.collect()
 
-    def _paths(self, entries) -> list[str]:
-        return [f"{self.data}/batch={e.batch}/day={e.day.isoformat()}" for e in entries]
+    def _folder(self, entry) -> str:
+        return f"{self.data}/batch={entry.batch}/{f'day={entry.day.isoformat()}' if entry.day else NO_DAY}"
 
     def read(self, start=None, end=None) -> DataFrame:
         """Stored rows, optionally with start <= timestamp <= end; only the days in range are opened."""
@@ -81,6 +103,17 @@ class BarStore:
             rows = rows.filter(F.col("timestamp") <= ts(end))
         return rows.select(*STORED.fieldNames())
 
+    @contextmanager
+    def reading(self, start=None, end=None) -> Iterator[DataFrame]:
+        """`read` for the length of a `with` block, in which no sweep deletes the files it needs."""
+        lease = written(f"{self.root}/readers/{uuid.uuid4().hex}={newest_version(self.spark, self.manifest_root)}")
+        fs, path = file_system(self.spark, lease)
+        fs.createNewFile(path)
+        try:
+            yield self.read(start, end)
+        finally:
+            delete(self.spark, lease)
+
     def read_days(self, days: list[dt.date]) -> DataFrame:
         """Stored rows of exactly these UTC days; no other day is opened."""
         entries = self.manifest().filter(F.col("day").isin(days)).collect() if days else []
@@ -92,7 +125,7 @@ class BarStore:
         # Each path is `.../batch=<id>/day=<d>`; with `data` as base path Spark adds
         # both partition columns, and `batch` is dropped again.
         schema = StructType(STORED.fields + [StructField("batch", StringType())])
-        return (self.spark.read.schema(schema).option("basePath", self.data).parquet(*self._paths(entries))
+        return (self.spark.read.schema(schema).option("basePath", self.data).parquet(*map(self._folder, entries))
                 .drop("batch"))
 
     # -- writing -----------------------------------------------------------------------------
@@ -108,83 +141,125 @@ class BarStore:
                   .sortWithinPartitions("day", "item_id", order))
         (staged.write.mode("errorifexists").option("compression", "zstd")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-         .partitionBy("day").parquet(f"{self.data}/batch={batch}"))
+         .partitionBy("day").parquet(written(f"{self.data}/batch={batch}")))
         return batch, self._days_of(f"{self.data}/batch={batch}")
 
     def _days_of(self, folder: str) -> DataFrame:
         """The `day=` partitions a batch folder holds, listed from the file system."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        days = [dt.date.fromisoformat(st.getPath().getName()[4:]) for st in fs.listStatus(path)
-                if st.isDirectory() and st.getPath().getName().startswith("day=")]
+        fs, path = file_system(self.spark, folder)
+        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        days = [None if name == NO_DAY else dt.date.fromisoformat(name[4:]) for name in names if name.startswith("day=")]
         return self.spark.createDataFrame([(d,) for d in days], "day date")
 
-    def _commit(self, change) -> None:
-        """Commits `change` of the manifest, again on top of any version committed meanwhile."""
+    def _commit(self, change) -> int:
+        """Commits `change` of the manifest, again on top of any version committed meanwhile; returns
+        the new version. A change that turns out to be needless is None and commits nothing (0)."""
         while True:
             version = newest_version(self.spark, self.manifest_root)
             manifest = (self.spark.read.schema(MANIFEST).parquet(version_path(self.manifest_root, version)) if version
                         else self.spark.createDataFrame([], MANIFEST))
+            changed = change(manifest)
+            if changed is None:
+                return 0
             try:
-                write_version(change(manifest).coalesce(1), self.manifest_root, after=version)
-                return
+                path = write_version(changed.coalesce(1), self.manifest_root, after=version)
+                return int(path.rpartition("=")[2])
             except VersionConflict:
                 continue
 
-    def append(self, rows: DataFrame, unique: bool = False) -> None:
+    def append(self, rows: DataFrame, unique: bool = False, run: str | None = None, run_note: str | None = None) -> None:
         """Adds rows as a new batch and commits it. Rows that come out of a join or an aggregation
-        must be `unique` by timestamp and item, and say so."""
+        must be `unique` by timestamp and item, and say so. A named `run` is committed once at most:
+        its bars and its note appear together, and repeating it adds nothing."""
         batch, days = self._write_batch(rows, unique=unique)
-        added = days.select(F.lit(batch).alias("batch"), "day", F.lit(None).cast("bigint").alias("compacted_from_bytes"))
-        self._commit(lambda manifest: manifest.unionByName(added))
+        added = days.select(F.lit(batch).alias("batch"), "day")
+        if run is not None:
+            added = added.unionByName(self.spark.createDataFrame([(run, run_note)], "run string, run_note string"),
+                                      allowMissingColumns=True)
+
+        def change(manifest: DataFrame) -> DataFrame | None:
+            known = run is not None and not manifest.filter(F.col("run") == run).isEmpty()
+            return None if known else manifest.unionByName(added, allowMissingColumns=True)
+
+        if not self._commit(change):
+            delete(self.spark, f"{self.data}/batch={batch}")
 
     def compact(self, now, older_than="7 days") -> list:
         """Rewrites each day ending at or before now - older_than into one batch clustered by
         item, newest first. Rows are unchanged; days that are one compacted batch already are left
         alone, and bars appended meanwhile stay. Returns the rewritten days."""
         limit = to_utc(now) - to_span(older_than)
-        old = [e for e in self.manifest().collect() if _day_end(e.day) <= limit]
+        old = [e for e in self.manifest().collect() if e.day and _day_end(e.day) <= limit]
         batches = Counter(e.day for e in old)
         old = [e for e in old if batches[e.day] > 1 or e.compacted_from_bytes is None]
         old_days = sorted({e.day for e in old})
         if not old_days:
             return []
-        before = self.file_sizes().filter(F.col("day").isin(old_days)).groupBy("day").agg(
-            F.sum("bytes").alias("compacted_from_bytes"))
+        before = Counter()
+        for entry in old:
+            before[entry.day] += self.disk_bytes(entry)
+        sizes = self.spark.createDataFrame(list(before.items()), "day date, compacted_from_bytes bigint")
         rows = self._read_batches(old)
         batch, days = self._write_batch(rows, newest_first=True)
         rewritten = self.spark.createDataFrame([(e.batch, e.day) for e in old], "batch string, day date")
-        added = days.join(before, "day", "left").select(F.lit(batch).alias("batch"), "day", "compacted_from_bytes")
-        self._commit(lambda manifest: manifest.join(rewritten, ["batch", "day"], "left_anti").unionByName(added))
+        added = days.join(sizes, "day", "left").select(F.lit(batch).alias("batch"), "day", "compacted_from_bytes")
+        self._unlist(old, self._commit(lambda manifest: manifest.join(rewritten, ["batch", "day"], "left_anti")
+                                       .unionByName(added, allowMissingColumns=True)))
         return old_days
 
     def drop_before(self, cutoff) -> list:
         """Drops every whole day d with d + 1 day <= cutoff; returns the dropped days."""
         cutoff = to_utc(cutoff)
-        dropped = sorted({e.day for e in self.manifest().collect() if _day_end(e.day) <= cutoff})
+        expired = [e for e in self.manifest().collect() if e.day and _day_end(e.day) <= cutoff]
+        dropped = sorted({e.day for e in expired})
         if dropped:
-            self._commit(lambda manifest: manifest.filter(~F.col("day").isin(dropped)))
+            self._unlist(expired, self._commit(
+                lambda manifest: manifest.filter(F.col("day").isNull() | ~F.col("day").isin(dropped))))
         return dropped
 
-    # -- reporting ---------------------------------------------------------------------------
-    def file_sizes(self) -> DataFrame:
-        """(day, file, bytes) for every live data file.
+    def _unlist(self, entries: list, version: int) -> None:
+        self._unlisted += [(version, self._folder(entry)) for entry in entries]
 
-        Listed from the file system for the folders the manifest names, so no
-        data file is opened.
+    def sweep(self) -> list[str]:
+        """Deletes the day folders that this object has taken off the manifest; returns them.
+
+        Folders that a reader (see `reading`) may still need stay for a later sweep. So do those that
+        another process has written: `leftovers` lists them for whoever administers the storage.
         """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        rows = []
-        for entry in self.manifest().collect():
-            folder = jvm.org.apache.hadoop.fs.Path(f"{self.data}/batch={entry.batch}/day={entry.day.isoformat()}")
-            fs = folder.getFileSystem(conf)
-            for status in fs.listStatus(folder):
-                name = status.getPath().getName()
-                if status.isFile() and name.endswith(".parquet"):
-                    rows.append((entry.day, status.getPath().toString(), status.getLen()))
-        return self.spark.createDataFrame(rows, "day date, file string, bytes bigint")
+        held = self._oldest_reader()
+        free = [folder for version, folder in self._unlisted if held is None or version <= held]
+        self._unlisted = [(version, folder) for version, folder in self._unlisted if folder not in free]
+        return [folder for folder in free if delete(self.spark, folder)]
+
+    def _oldest_reader(self) -> int | None:
+        """The oldest manifest version that a reader holds."""
+        fs, path = file_system(self.spark, f"{self.root}/readers")
+        lost = (dt.datetime.now(dt.timezone.utc) - LEASE).timestamp() * 1000
+        leases = [st.getPath().getName() for st in fs.listStatus(path) if st.getModificationTime() > lost] if fs.exists(path) else []
+        return min((int(name.partition("=")[2]) for name in leases if not name.startswith(".")), default=None)
+
+    def leftovers(self) -> list[str]:
+        """Day folders on disk that the manifest doesn't list: replaced, expired or never committed."""
+        fs, path = file_system(self.spark, self.data)
+        live = {self._folder(entry).rpartition("/data/")[2] for entry in self.manifest().collect()}
+        batches = [st.getPath() for st in fs.listStatus(path)] if fs.exists(path) else []
+        found = [f"{batch.getName()}/{st.getPath().getName()}" for batch in batches for st in fs.listStatus(batch) if st.isDirectory()]
+        return sorted(f"{self.data}/{folder}" for folder in set(found) - live)
+
+    # -- reporting ---------------------------------------------------------------------------
+    def disk_bytes(self, entry) -> int:
+        """Bytes on disk of a (batch, day) pair, 0 once it is deleted."""
+        fs, path = file_system(self.spark, self._folder(entry))
+        return fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+
+    def data_files(self, entry) -> list[int]:
+        """The size of every data file of a live (batch, day) pair; no file is opened."""
+        fs, path = file_system(self.spark, self._folder(entry))
+        return [st.getLen() for st in fs.listStatus(path) if st.isFile() and st.getPath().getName().endswith(".parquet")]
+
+    def rows_by_day(self) -> dict[dt.date | None, int]:
+        """Stored rows per UTC day."""
+        return {r.day: r["count"] for r in self.read().groupBy("day").count().collect()}
 
 
 def _day_end(day: dt.date) -> dt.datetime:
@@ -229,18 +304,51 @@ def apply_retention(store: BarStore, log: DataFrame, now, months: int = 6) -> Da
 
 
 def storage_report(store: BarStore) -> DataFrame:
-    """Per UTC day, newest first: stored rows, data files, bytes and the share saved by compaction."""
-    entries = store.manifest().collect()
-    if not entries:
-        return store.spark.createDataFrame([], "day date, rows bigint, files bigint, bytes bigint, saved_pct double")
-    rows = store.read().groupBy(F.to_date("timestamp").alias("day")).agg(F.count("*").alias("rows"))
-    files = store.file_sizes().groupBy("day").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-    before = store.manifest().groupBy("day").agg(F.max("compacted_from_bytes").alias("before"))
-    saved = F.round(F.try_divide((F.col("before") - F.col("bytes")) * F.lit(100.0), F.col("before")), 2)
-    return (rows.join(files, "day", "left").join(before, "day", "left")
-            .select("day", "rows", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-                    F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"), saved.alias("saved_pct"))
-            .orderBy(F.desc("day")))
+    """Per UTC day, newest first: stored rows, data files, bytes and the share saved by compaction.
+
+    Bars without a timestamp come last, as a day that is null.
+    """
+    files, before = {}, {}
+    for entry in store.manifest().collect():
+        files.setdefault(entry.day, []).extend(store.data_files(entry))
+        before[entry.day] = max(before.get(entry.day, 0), entry.compacted_from_bytes or 0)
+    rows = [(day, n, len(files[day]), sum(files[day]),
+             round((before[day] - sum(files[day])) * 100 / before[day], 2) if before[day] else None)
+            for day, n in store.rows_by_day().items()]
+    return store.spark.createDataFrame(
+        rows, "day date, rows bigint, files bigint, bytes bigint, saved_pct double").orderBy(F.desc_nulls_last("day"))
+
+
+def storage_maintenance(store: BarStore, now, older_than="7 days", months: int | None = 6) -> DataFrame:
+    """Applies the storage policy and reports it per UTC day: action, rows before and after, bytes freed.
+
+    Days that end `months` calendar months before `now` or earlier are dropped (none if null), others
+    that end `older_than` before `now` or earlier are compacted, unless they are already. Then the files
+    that no reader needs any more are deleted. A repeated run rewrites nothing. Bars without a timestamp
+    stay and have no row.
+    """
+    entries, rows_before = store.manifest().collect(), store.rows_by_day()
+    freed = Counter()
+    for entry in entries:
+        freed[entry.day] += store.disk_bytes(entry)
+    cutoff = None if months is None else retention_cutoff(now, months)
+    if cutoff:
+        store.drop_before(cutoff)
+    store.compact(now, older_than)
+    store.sweep()
+    listed = {(e.batch, e.day): e for e in entries + store.manifest().collect()}
+    for entry in listed.values():
+        freed[entry.day] -= store.disk_bytes(entry)
+    rows_after, old = store.rows_by_day(), to_utc(now) - to_span(older_than)
+
+    def action(day: dt.date) -> str:
+        if cutoff and _day_end(day) <= cutoff:
+            return "dropped"
+        return "compacted" if _day_end(day) <= old else "kept"
+
+    return store.spark.createDataFrame(
+        [(day, action(day), n, rows_after.get(day, 0), freed[day]) for day, n in rows_before.items() if day],
+        "day date, action string, rows_before bigint, rows_after bigint, bytes_freed bigint")
 
 
 # Expected-result SQL (DuckDB) for the store jobs; the reporting time is the hour after the newest bar.
@@ -266,3 +374,14 @@ APPLY_RETENTION_SQL = _STORE_AS_OF + """
 SELECT rows.* FROM rows, as_of
 WHERE CAST(CAST("timestamp" AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) > now - INTERVAL 6 MONTH
 """
+
+# The bytes freed depend on the files and are left out.
+STORAGE_MAINTENANCE_SQL = _STORE_AS_OF + """,
+days AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS n FROM rows WHERE "timestamp" IS NOT NULL GROUP BY 1),
+judged AS (
+    SELECT day, n, CASE WHEN day + INTERVAL 1 DAY <= now - INTERVAL 6 MONTH THEN 'dropped'
+                        WHEN day + INTERVAL 1 DAY <= now - INTERVAL 7 DAY THEN 'compacted' ELSE 'kept' END AS action
+    FROM days, as_of
+)
+SELECT day, action, n AS rows_before, CASE WHEN action = 'dropped' THEN 0 ELSE n END AS rows_after FROM judged
+"""

@@ -7,7 +7,7 @@ parsed once into a Variant; every decoder below is a column expression plus an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -118,10 +118,15 @@ def _entries(tagged: DataFrame, *keep: str) -> DataFrame:
     return exploded.withColumn("item_id", J.digits_to_long(F.col("_key"))).filter(F.col("item_id").isNotNull())
 
 
-def bar_entries(payloads: DataFrame) -> DataFrame:
+def bar_entries(payloads: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Every data entry with a decimal-integer key of usable bar payloads, with its
-    measures (non-integer values read as null) and the payload's slot."""
+    measures (non-integer values read as null) and the payload's slot.
+
+    `seen` counts the bar payloads, and the unusable ones among them, while they are decoded."""
     tagged = tag_payloads(payloads.filter(F.col("kind") == "5m"))
+    if seen is not None:
+        tagged = tagged.observe(seen, F.count("*").alias("payloads"),
+                                F.count_if(~F.col("tag").isin(OK, EMPTY)).alias("unusable_payloads"))
     slot, _ = slot_rule()
     tagged = tagged.withColumn("slot", slot)
     entries = _entries(tagged, "arrival", "feed", "requested_ts", "received_at", "body_timestamp", "slot")
@@ -133,12 +138,12 @@ def has_price():
     return F.col("avg_high_price").isNotNull() | F.col("avg_low_price").isNotNull()
 
 
-def decode_bars(payloads: DataFrame) -> DataFrame:
+def decode_bars(payloads: DataFrame, seen: Observation | None = None) -> DataFrame:
     """One row per (payload, item) bar with the four measures, body_ts and slot.
 
-    Entries whose two prices are both null are dropped; a zero price is kept.
+    Entries whose two prices are both null are dropped; a zero price is kept. `seen`: see `bar_entries`.
     """
-    bars = bar_entries(payloads).filter(has_price())
+    bars = bar_entries(payloads, seen).filter(has_price())
     return bars.select("arrival", "feed", "item_id", *BAR_FIELDS, from_epoch_seconds("body_timestamp").alias("body_ts"),
                        "requested_ts", "received_at", "slot")
 

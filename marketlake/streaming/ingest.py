@@ -8,7 +8,8 @@ is no watermark on ingest, so late payloads of any age are accepted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ def inbox_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | N
     return reader.parquet(inbox)
 
 
-def append_new_bars(store: BarStore, bars: DataFrame) -> int:
-    """Appends, for each (slot, item) not yet stored, the bar of the smallest arrival.
+@contextmanager
+def new_bars(store: BarStore, bars: DataFrame) -> Iterator[DataFrame]:
+    """For each (slot, item) not yet stored, the bar of the smallest arrival, held for a `with` block.
 
     Only the days the incoming bars touch are read from the store.
     """
@@ -46,16 +48,22 @@ def append_new_bars(store: BarStore, bars: DataFrame) -> int:
         stored = store.read_days(collect_days(incoming, "timestamp")).select("timestamp", "item_id").distinct()
         new = incoming.join(stored, ["timestamp", "item_id"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            count = new.count()
-            if count:
-                store.append(new, unique=True)
-            return count
+            yield new
         finally:
             new.unpersist()
     finally:
         incoming.unpersist()
 
 
+def append_new_bars(store: BarStore, bars: DataFrame) -> int:
+    """Appends the new ones of these bars; returns how many."""
+    with new_bars(store, bars) as new:
+        count = new.count()
+        if count:
+            store.append(new, unique=True)
+        return count
+
+
 def _bar_sink(store: BarStore, backfill_only: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         payloads = batch.filter(F.col("kind") == "5m")

@@ -200,3 +200,65 @@ def test_ingest_reads_only_the_days_that_bars_touch(spark, tmp_path, monkeypatch
     assert ingest.append_new_bars(store, arriving) == 2
     assert sorted(e.day.day for e in opened) == [1, 28]
     assert sorted(r.item_id for r in merge.append_prices(_bars(spark, (1, 1), (9, 2)), arriving).collect()) == [1, 2, 2]
+
+
+def test_bars_without_a_timestamp_are_kept(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path / "store"))
+    lost = _bars(spark, (1, 7)).withColumn("timestamp", F.lit(None).cast("timestamp"))
+    store.append(_bars(spark, (1, 1), (2, 1)).unionByName(lost))
+    store.append(lost)
+    now = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    ids = lambda rows: sorted(r.item_id for r in rows.collect())
+    assert ids(store.read()) == [1, 1, 7, 7] and ids(store.read(dt.datetime(2024, 1, 1), now)) == [1, 1]
+    assert ids(bar_store.compact_prices(store, now)) == [1, 1, 7, 7]
+    assert [(r.day and r.day.day, r.rows) for r in bar_store.storage_report(store).collect()] == [(2, 1), (1, 1), (None, 2)]
+    assert len(bar_store.storage_maintenance(store, now, months=1).collect()) == 2
+    assert ids(store.read()) == [7, 7]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_maintenance_matches_expected_sql_and_frees_the_disk(spark, data_dir, folder, tmp_path):
+    root, store_root = f"{data_dir}/{folder}", str(tmp_path / "store")
+    report = storage_jobs.storage_maintenance(spark, root, store_root=store_root)
+    assert_same(rows_of_spark(report.drop("bytes_freed")), rows_of_sql(duck(root), bar_store.STORAGE_MAINTENANCE_SQL))
+    assert BarStore(spark, store_root).leftovers() == []
+
+
+def test_maintenance_deletes_dropped_and_replaced_files_once_no_reader_needs_them(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path / "store"))
+    for item in (1, 2):
+        store.append(_bars(spark, *[(day, item) for day in (1, 2, 20, 30)]))
+    now = dt.datetime(2024, 2, 2, tzinfo=dt.timezone.utc)
+    files = lambda: len(list((tmp_path / "store" / "data").rglob("*.parquet")))
+    before = files()
+    with store.reading() as rows:
+        report = bar_store.storage_maintenance(store, now, months=1)
+        assert sorted((r.day.day, r.action, r.rows_before, r.rows_after) for r in report.collect()) == [
+            (1, "dropped", 2, 0), (2, "compacted", 2, 2), (20, "compacted", 2, 2), (30, "kept", 2, 2)]
+        assert {r.bytes_freed <= 0 for r in report.collect()} == {True}
+        assert rows.count() == 8 and files() > before and len(store.leftovers()) == 6
+    assert len(store.sweep()) == 6 and store.leftovers() == [] and files() < before
+    assert store.read().count() == 6
+    again = bar_store.storage_maintenance(store, now, months=1)
+    assert sorted((r.day.day, r.action, r.bytes_freed) for r in again.collect()) == [
+        (2, "compacted", 0), (20, "compacted", 0), (30, "kept", 0)]
+
+
+def test_files_of_another_process_are_listed_and_not_deleted(spark, tmp_path, monkeypatch):
+    from marketlake.sources import own_files
+
+    store = BarStore(spark, str(tmp_path / "store"))
+    store.append(_bars(spark, (1, 1)))
+    monkeypatch.setattr(own_files, "_written", set())
+    [r] = bar_store.storage_maintenance(store, dt.datetime(2025, 1, 1)).collect()
+    assert (r.action, r.rows_after, r.bytes_freed) == ("dropped", 0, 0) and len(store.leftovers()) == 1
+
+
+def test_a_writer_keeps_its_newest_versions_only(spark, tmp_path, monkeypatch):
+    from marketlake.sources import versioned
+
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    root = str(tmp_path / "table")
+    for n in range(1, 5):
+        versioned.write_version(spark.range(n), root)
+    assert versioned.committed_versions(spark, root) == [3, 4] and versioned.read_current(spark, root).count() == 4
