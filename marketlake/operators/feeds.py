@@ -28,6 +28,7 @@ from marketlake.functions.time import (
     ts,
 )
 from marketlake.operators.gaps import grid
+from marketlake.operators.plain_state import plain_state
 from marketlake.operators.state_fold import fold_state
 
 # Seconds per remaining slot assumed by the backfill finish estimate.
@@ -40,9 +41,9 @@ def feed_state(log: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     A save sets cursor, status, metadata ('{}' when null) and updated_at; an
     error records itself and turns the status to 'error' once five errors
     precede it in the streak; a clear ends the streak and the last error but
-    leaves the status. Computed as a block-parallel scan (see `state_fold`).
+    leaves the status. Run it on a new slice of the log with the last state as `previous`.
     """
-    return fold_state(log, guarded=False, previous=previous)
+    return plain_state(log, previous)
 
 
 def feed_state_guarded(log: DataFrame, previous: DataFrame | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def feed_state_guarded(log: DataFrame, previous: DataFrame | None = None) -> Dat
     and clears end the error streak. Run it on each new slice of the log with
     the last state as `previous`; the result equals a fold over the whole log.
     """
-    return fold_state(log, guarded=True, previous=previous)
+    return fold_state(log, previous)
 
 
 def feed_status(state: DataFrame, now) -> DataFrame:

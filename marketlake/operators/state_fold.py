@@ -1,4 +1,4 @@
-"""Collector state as a block-parallel scan over ingest_log control events.
+"""Collector state under the guarded save rule, as a block-parallel scan over ingest_log control events.
 
 A collector's state row is a left fold over its save, error and clear events in
 seq order. The fold's choices depend on history only through a small control
@@ -7,7 +7,7 @@ state: whether the status is 'error', and the error streak capped at the limit
 as a parallel prefix scan:
 
 1. Events are cut into contiguous seq blocks of about BLOCK_EVENTS events per
-   collector (bursts are split until they fit; see `_with_blocks`).
+   collector (bursts are split until they fit; see `with_blocks`).
    For every (collector, block), in parallel, the block is simulated from all
    13 start states at once, giving its transition table.
 2. Per collector, the tables of its blocks (one small row per block) are chained
@@ -54,20 +54,18 @@ def _encode(in_error: bool, streak: int) -> int:
     return (STREAK_LIMIT + 1) * int(in_error) + min(streak, STREAK_LIMIT)
 
 
-def step(state: int, event: str, status, guarded: bool) -> tuple[int, str | None]:
+def step(state: int, event: str, status) -> tuple[int, str | None]:
     """One transition: (next control state, tag of the event or None when it has no effect)."""
     status = None if status is None or (isinstance(status, float) and pd.isna(status)) else status
     if state == NOT_STARTED:
-        if event == "save" and (status is not None or not guarded):
+        if event == "save" and status is not None:
             return _encode(status == "error", 0), START
         return state, None
     in_error, streak = divmod(state, STREAK_LIMIT + 1)
     if event == "save":
-        if guarded:
-            if status is None or (in_error and status != "running"):
-                return state, None
-            return _encode(status == "error", 0), ACCEPT
-        return _encode(status == "error", streak), ACCEPT
+        if status is None or (in_error and status != "running"):
+            return state, None
+        return _encode(status == "error", 0), ACCEPT
     if event == "error":
         sets = streak >= STREAK_LIMIT
         return _encode(bool(in_error) or sets, streak + 1), ERROR_SETS if sets else ERROR
@@ -76,9 +74,9 @@ def step(state: int, event: str, status, guarded: bool) -> tuple[int, str | None
     return state, None
 
 
-def resets_streak(tag: str | None, guarded: bool) -> bool:
-    """Whether an event with this tag ends the error streak (accepted saves only under the guarded rule)."""
-    return tag in (START, CLEAR) or (guarded and tag == ACCEPT)
+def resets_streak(tag: str | None) -> bool:
+    """Whether an event with this tag ends the error streak."""
+    return tag in (START, ACCEPT, CLEAR)
 
 
 def _status_class(status):
@@ -88,40 +86,38 @@ def _status_class(status):
     return status if status in ("running", "error") else "other"
 
 
-def _transition_arrays(event: str, status_class, guarded: bool):
+def _transition_arrays(event: str, status_class):
     """For one kind of event: next state, reset flag and error flag for each of the 13 current states."""
     status = {"other": "paused"}.get(status_class, status_class)
     nxt, resets, errors = [], [], []
     for state in range(STATES):
-        after, tag = step(state, event, status, guarded)
+        after, tag = step(state, event, status)
         nxt.append(after)
-        resets.append(resets_streak(tag, guarded))
+        resets.append(resets_streak(tag))
         errors.append(tag in (ERROR, ERROR_SETS))
     return np.array(nxt), np.array(resets), np.array(errors, dtype=np.int64)
 
 
-def _transition_tables(guarded: bool):
-    def table(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
-        events = events.sort_values("seq", kind="stable")
-        cache = {}
-        state = np.arange(STATES)
-        reset = np.zeros(STATES, dtype=bool)
-        since = np.zeros(STATES, dtype=np.int64)
-        totals = np.zeros(STATES, dtype=np.int64)
-        # All 13 start states advance together, one vectorised step per event.
-        for event, status in zip(events["event"], events["status"]):
-            kind = (event, _status_class(status))
-            if kind not in cache:
-                cache[kind] = _transition_arrays(event, kind[1], guarded)
-            nxt, resets, errors = cache[kind]
-            hit_reset, hit_error = resets[state], errors[state]
-            since = np.where(hit_reset, 0, since + hit_error)
-            totals = totals + hit_error
-            reset = reset | hit_reset
-            state = nxt[state]
-        return pd.DataFrame({"collector_name": [key[0]], "block": [key[1]], "ends": [state.tolist()],
-                             "resets": [reset.tolist()], "after": [since.tolist()], "totals": [totals.tolist()]})
-    return table
+def _transition_table(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
+    events = events.sort_values("seq", kind="stable")
+    cache = {}
+    state = np.arange(STATES)
+    reset = np.zeros(STATES, dtype=bool)
+    since = np.zeros(STATES, dtype=np.int64)
+    totals = np.zeros(STATES, dtype=np.int64)
+    # All 13 start states advance together, one vectorised step per event.
+    for event, status in zip(events["event"], events["status"]):
+        kind = (event, _status_class(status))
+        if kind not in cache:
+            cache[kind] = _transition_arrays(event, kind[1])
+        nxt, resets, errors = cache[kind]
+        hit_reset, hit_error = resets[state], errors[state]
+        since = np.where(hit_reset, 0, since + hit_error)
+        totals = totals + hit_error
+        reset = reset | hit_reset
+        state = nxt[state]
+    return pd.DataFrame({"collector_name": [key[0]], "block": [key[1]], "ends": [state.tolist()],
+                         "resets": [reset.tolist()], "after": [since.tolist()], "totals": [totals.tolist()]})
 
 
 def _chain(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
@@ -139,23 +135,21 @@ def _chain(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
                          "start_streak": streaks})
 
 
-def _replay(guarded: bool):
-    def replay(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
-        events = events.sort_values("seq", kind="stable")
-        state = int(events["start"].iloc[0])
-        streak = int(events["start_streak"].iloc[0])
-        tags, streaks = [], []
-        for event, status in zip(events["event"], events["status"]):
-            state, tag = step(state, event, status, guarded)
-            if resets_streak(tag, guarded):
-                streak = 0
-            elif tag in (ERROR, ERROR_SETS):
-                streak += 1
-            tags.append(tag)
-            streaks.append(streak)
-        out = events.drop(columns=["start", "start_streak", "block"]).assign(tag=tags, streak=streaks)
-        return out[out["tag"].notna()]
-    return replay
+def _replay(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
+    events = events.sort_values("seq", kind="stable")
+    state = int(events["start"].iloc[0])
+    streak = int(events["start_streak"].iloc[0])
+    tags, streaks = [], []
+    for event, status in zip(events["event"], events["status"]):
+        state, tag = step(state, event, status)
+        if resets_streak(tag):
+            streak = 0
+        elif tag in (ERROR, ERROR_SETS):
+            streak += 1
+        tags.append(tag)
+        streaks.append(streak)
+    out = events.drop(columns=["start", "start_streak", "block"]).assign(tag=tags, streak=streaks)
+    return out[out["tag"].notna()]
 
 
 _EVENT_COLUMNS = ["collector_name", "seq", "event", "event_ts", "status", "metadata", "message", "slot"]
@@ -165,7 +159,7 @@ _TABLES = ("collector_name string, block bigint, ends array<int>, resets array<b
            "totals array<int>")
 
 
-def _with_blocks(events: DataFrame, block_events: int) -> DataFrame:
+def with_blocks(events: DataFrame, block_events: int) -> DataFrame:
     """Adds `block`: contiguous seq ranges of at most `block_events` events per collector, named by
     their lower bound.
 
@@ -189,13 +183,12 @@ def _with_blocks(events: DataFrame, block_events: int) -> DataFrame:
                   .withColumn("block", F.coalesce(part, "block")).drop("first", "width"))
 
 
-def tag_events(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
-               block_events: int = BLOCK_EVENTS) -> DataFrame:
+def tag_events(log: DataFrame, previous: DataFrame | None = None, block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Control events with the tag the fold gives them and the error streak after each
     (events without effect are dropped)."""
     events = log.filter(F.col("event").isin("save", "error", "clear")).select(*_EVENT_COLUMNS)
-    events = _with_blocks(events, block_events)
-    tables = events.groupBy("collector_name", "block").applyInPandas(_transition_tables(guarded), _TABLES)
+    events = with_blocks(events, block_events)
+    tables = events.groupBy("collector_name", "block").applyInPandas(_transition_table, _TABLES)
     if previous is not None:
         in_error = F.when(F.col("status") == "error", F.lit(STREAK_LIMIT + 1)).otherwise(F.lit(0))
         streak = F.coalesce("consecutive_errors", F.lit(0))
@@ -209,13 +202,12 @@ def tag_events(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
     starts = tables.groupBy("collector_name").applyInPandas(
         _chain, "collector_name string, block bigint, start int, start_streak int")
     return (events.join(starts, ["collector_name", "block"])
-            .groupBy("collector_name", "block").applyInPandas(_replay(guarded), _TAGGED))
+            .groupBy("collector_name", "block").applyInPandas(_replay, _TAGGED))
 
 
-def fold_state(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
-               block_events: int = BLOCK_EVENTS) -> DataFrame:
+def fold_state(log: DataFrame, previous: DataFrame | None = None, block_events: int = BLOCK_EVENTS) -> DataFrame:
     """State rows (schemas.COLLECTOR_STATE) from the tagged events, in one aggregation."""
-    tagged = tag_events(log, guarded, previous, block_events).withColumns({
+    tagged = tag_events(log, previous, block_events).withColumns({
         "started_at": F.lit(None).cast("timestamp"), "updated_at": F.lit(None).cast("timestamp"),
         "last_error_at": F.lit(None).cast("timestamp")})
     if previous is not None:
@@ -226,22 +218,14 @@ def fold_state(log: DataFrame, guarded: bool, previous: DataFrame | None = None,
     errors = tag.isin(ERROR, ERROR_SETS)
     status_value = F.when(tag == ERROR_SETS, F.lit("error")).otherwise(F.col("status"))
     sets_status = saves | (tag == ERROR_SETS)
-    if guarded:
-        empty = F.col("metadata").isNull() | _empty_object(F.col("metadata"))
-        meta_value = F.when(tag == START, F.coalesce("metadata", F.lit("{}"))).otherwise(F.col("metadata"))
-        sets_meta = (tag == START) | prev | ((tag == ACCEPT) & ~empty)
-        resets = tag.isin(START, ACCEPT, CLEAR)
-        touches = saves | errors
-        started = F.coalesce(
-            F.max_by("started_at", F.when(prev, seq)),
-            F.min_by("event_ts", F.when(tag.isin(START, ACCEPT) & (F.col("status") == "running"), seq)))
-    else:
-        meta_value = F.when(saves & ~prev, F.coalesce("metadata", F.lit("{}"))).otherwise(F.col("metadata"))
-        sets_meta = saves
-        resets = tag.isin(START, CLEAR)
-        touches = saves
-        started = F.coalesce(F.max_by("started_at", F.when(prev, seq)),
-                             F.min_by("event_ts", F.when(tag == START, seq)))
+    empty = F.col("metadata").isNull() | _empty_object(F.col("metadata"))
+    meta_value = F.when(tag == START, F.coalesce("metadata", F.lit("{}"))).otherwise(F.col("metadata"))
+    sets_meta = (tag == START) | prev | ((tag == ACCEPT) & ~empty)
+    resets = tag.isin(START, ACCEPT, CLEAR)
+    touches = saves | errors
+    started = F.coalesce(
+        F.max_by("started_at", F.when(prev, seq)),
+        F.min_by("event_ts", F.when(tag.isin(START, ACCEPT) & (F.col("status") == "running"), seq)))
     # The last error is current only when no reset follows it; the previous state's
     # last error is a candidate that any new reset or error supersedes.
     error_candidate = errors | (prev & (F.col("last_error_at").isNotNull() | F.col("message").isNotNull()))

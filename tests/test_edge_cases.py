@@ -326,12 +326,12 @@ def test_backfill_slots_edges(spark):
 
 
 def test_state_blocks_stay_bounded_for_bursts(spark):
-    from marketlake.operators.state_fold import _with_blocks
+    from marketlake.operators.state_fold import with_blocks
 
     # Made-up seq values: a sparse stretch, then a stray event and a burst of 3,000 in a narrow seq range.
     seqs = [i * 1000 for i in range(200)] + [9_700_000] + [10_000_000 + i for i in range(3000)]
     events = spark.createDataFrame([("c", s) for s in seqs], "collector_name string, seq bigint")
-    sizes = [r["count"] for r in _with_blocks(events, 100).groupBy("block").count().collect()]
+    sizes = [r["count"] for r in with_blocks(events, 100).groupBy("block").count().collect()]
     assert sum(sizes) == len(seqs) and max(sizes) <= 100
 
 

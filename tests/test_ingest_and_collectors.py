@@ -1,6 +1,8 @@
 import pytest
 
 from marketlake.operators import errors, feeds, merge, quality
+from marketlake.operators.plain_state import plain_state
+from marketlake.operators.state_fold import fold_state
 from marketlake.plans import collector_jobs, ingest_jobs
 from marketlake.sources import payloads
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
@@ -41,18 +43,17 @@ def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     assert_same(got, want)
 
 
-@pytest.mark.parametrize("guarded", [False, True])
-def test_state_scan_is_independent_of_blocks_and_increments(spark, sf_dir, guarded):
+@pytest.mark.parametrize("fold", [plain_state, fold_state])
+def test_state_is_independent_of_blocks_and_increments(spark, sf_dir, fold):
     from pyspark.sql import functions as F
 
-    from marketlake.operators.state_fold import fold_state
     from marketlake.sources.tables import Warehouse
 
     log = Warehouse(spark, sf_dir).ingest_log
-    whole = sorted(rows_of_spark(fold_state(log, guarded)))
+    whole = sorted(rows_of_spark(fold(log)))
     assert whole
-    assert sorted(rows_of_spark(fold_state(log, guarded, block_events=7))) == whole
+    assert sorted(rows_of_spark(fold(log, block_events=7))) == whole
     middle = log.approxQuantile("seq", [0.5], 0.0)[0]
-    first = fold_state(log.filter(F.col("seq") < middle), guarded, block_events=5)
-    rest = fold_state(log.filter(F.col("seq") >= middle), guarded, previous=first, block_events=5)
+    first = fold(log.filter(F.col("seq") < middle), block_events=5)
+    rest = fold(log.filter(F.col("seq") >= middle), previous=first, block_events=5)
     assert sorted(rows_of_spark(rest)) == whole

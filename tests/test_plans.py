@@ -29,7 +29,7 @@ REPORTS = [
     market_reports.item_daily_rollup, monitoring.presence_heatmap, monitoring.item_gap_runs,
     monitoring.missing_slots_day, monitoring.monitoring_snapshot, ingest_jobs.decode_bars, ingest_jobs.append_prices,
     ingest_jobs.read_payloads, ingest_jobs.check_constraints, collector_jobs.backfill_progress_report,
-    collector_jobs.error_summary, collector_jobs.slot_outcomes,
+    collector_jobs.error_summary, collector_jobs.slot_outcomes, collector_jobs.feed_status, collector_jobs.feed_lag,
 ]
 
 
