@@ -38,10 +38,20 @@ def text_parts(text: Column) -> Column:
 
 
 def _flatten(parts: Column) -> Column:
-    """The visitor: the parts of a turn as one text with placeholders."""
-    return F.array_join(F.transform(parts, lambda p: F.when(
-        F.coalesce(p.type, F.lit("text")) == "text", escape(F.coalesce(p.text, F.lit(""))))
-        .otherwise(F.concat(F.lit("<|"), escape(p.type), F.lit("|>")))), "")
+    """The visitor: the parts of a turn as one text with placeholders.
+
+    Neighbouring text parts are joined before they are escaped, as they could form a control string.
+    """
+    string = lambda text: text.cast("string")
+
+    def visit(seen: Column, part: Column) -> Column:
+        is_text = F.coalesce(part.type, F.lit("text")) == "text"
+        closed = F.concat(seen.done, escape(seen.open), F.lit("<|"), escape(part.type), F.lit("|>"))
+        return F.struct(F.when(is_text, seen.done).otherwise(closed).alias("done"),
+                        F.when(is_text, F.concat(seen.open, F.coalesce(part.text, F.lit("")))).otherwise("").alias("open"))
+
+    nothing = F.struct(string(F.lit("")).alias("done"), string(F.lit("")).alias("open"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen.done, escape(seen.open)))
 
 
 def _attachments(turns: Column, rates: dict[str, float]) -> Column:

@@ -44,5 +44,16 @@ def test_typed_parts_become_placeholders_with_attachments(spark):
     assert r.attachment_tokens == 1152 + 38 + 800 + 9
 
 
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.lists(CONTROL, max_size=4), min_size=10, max_size=20))
+def test_control_strings_split_over_parts_are_read_back(spark, contents):
+    contents = contents + [["<", "|end|>"], ["<|", "text|>x", ""], ["[IN", "ST]"]]
+    rows = [(n, 0, "assistant", [("text", text, None, None) for text in texts]) for n, texts in enumerate(contents)]
+    table = spark.createDataFrame(rows, f"conv_id int, turn int, role string, content {PARTS}")
+    found = format_conversations(table, parts=F.col("content")).select("conv_id", read_turns(F.col("formatted")).alias("turns"))
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in found.collect()} == {
+        n: [("assistant", "".join(texts))] for n, texts in enumerate(contents)}
+
+
 def test_no_rows(spark):
     assert format_digest(spark.createDataFrame([], SCHEMA)).collect() == []
