@@ -3,7 +3,7 @@
 A huge document is encoded in overlapping chunks. Two neighbours are spliced inside their overlap at a
 boundary where both start a token and which is proven stable: a single space between two other
 characters, which no token of a supported tokenizer spans. Where the overlap holds no such boundary it
-is widened, and in the end the chunk itself.
+is widened, and in the end the chunk itself; a stretch without one is encoded in one piece.
 """
 
 from __future__ import annotations
@@ -88,9 +88,16 @@ def count_long(text: str, tokenizer: Tokenizer, chunk: int = CHUNK_CHARS, overla
     # `begin` is where the left chunk starts, `cut` the boundary up to which tokens are counted.
     cut, left = 0, None
     while end < len(text):
+        boundary = _boundary(text, cut + 1, end)
+        if boundary is None:  # the rest can only be encoded in one piece
+            left = None
+            break
+        if boundary >= end - 1:
+            end, left = boundary + overlap, None
+            continue
         if left is None:
             left = [begin + s for s in tokenizer.starts(text[begin:end])]
-        shared = max(cut + 1, end - overlap)
+        shared = max(cut + 1, min(boundary - 1, end - overlap))
         right = [shared + s for s in tokenizer.starts(text[shared:end + chunk])]
         splice = _splice(text, shared, end, left, right)
         if splice is not None:
@@ -100,15 +107,28 @@ def count_long(text: str, tokenizer: Tokenizer, chunk: int = CHUNK_CHARS, overla
         elif shared > cut + 1:
             overlap *= 4
         else:
-            end, left = end + chunk, None
+            end, left = begin + 2 * (end - begin), None
     left = left if left is not None else [begin + s for s in tokenizer.starts(text[begin:])]
     return total + sum(s >= cut for s in left)
 
 
+def _boundary(text: str, start: int, end: int) -> int | None:
+    """The last stable boundary inside text[start:end], else the first one behind, if there is any."""
+    found = [m.start() for m in _STABLE.finditer(text, start + 1, end - 1)]
+    if found:
+        return found[-1]
+    match = _STABLE.search(text, max(start + 1, end - 1))
+    return match and match.start()
+
+
 def _splice(text: str, start: int, end: int, left: list[int], right: list[int]) -> int | None:
-    """The last stable boundary in text[start:end] at which both encodings start a token."""
+    """The last stable boundary in text[start:end] at which both encodings start a token.
+
+    Some tokenizers leave the space out of the token, which then starts behind it.
+    """
     common = set(left) & set(right)
-    found = [m.start() for m in _STABLE.finditer(text, start + 1, end - 1) if m.start() in common]
+    found = [m.start() if m.start() in common else m.end() for m in _STABLE.finditer(text, start + 1, end - 1)
+             if m.start() in common or m.end() in common]
     return found[-1] if found else None
 
 

@@ -31,3 +31,14 @@ def test_counts_of_a_table_with_odd_rows(spark, name):
     counts = opened(name).counts([text or "" for _, text in rows])
     expected = [(key, len((text or "").encode()), n, n > 500) for (key, text), n in zip(rows, counts)]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_long_stretches_without_a_boundary_are_encoded_a_few_times_at_most(name, monkeypatch):
+    tokenizer, encoded = opened(name), []
+    starts = tokenizer.starts
+    monkeypatch.setattr(tokenizer, "starts", lambda text: encoded.append(len(text)) or starts(text))
+    for text in ("ab" * 100_000, ("x" * 30_000 + " y ") * 6, "a b" + "-" * 90_000 + " end"):
+        encoded.clear()
+        assert count_long(text, tokenizer, 1000, 16) == tokenizer.counts([text])[0]
+        assert sum(encoded) < 3 * len(text)
