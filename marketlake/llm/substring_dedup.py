@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.shingles import mix, powers
@@ -245,6 +245,16 @@ def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([keys, pa.array(spans, kind), pa.array(digests)], ["key", "spans", "kept_sha256"])
 
 
+def _key(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def _clashing(info: DataFrame) -> list[str]:
+    """The SHA-256 of texts whose short key another text has too: a handful among ten billion texts."""
+    clashes = info.groupBy("key").agg(F.min("sha256").alias("low"), F.max("sha256").alias("high")).filter("low <> high")
+    return [digest for row in clashes.collect() for digest in (row.low, row.high)]
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       length: int = LENGTH) -> DataFrame:
     """For each document the bytes that lie in a string of `length` bytes found more than once.
@@ -255,10 +265,17 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     the remaining bytes. Rows that repeat an id are documents of their own; other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     # Equal texts are looked at once; being repeated as a whole, they go as a whole.
-    info = stored(rows.select("id", "key", F.octet_length("text").cast("bigint").alias("n_bytes"),
-                              F.sha2("text", 256).alias("sha256")), "texts")
+    info = stored(rows.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("sha256"),
+                              _key(F.col("text")).alias("key")), "texts")
+    clashing = _clashing(info)
+    if clashing:
+        info = info.withColumn("key", F.when(F.col("sha256").isin(clashing), F.xxhash64("sha256")).otherwise(F.col("key")))
+        digest = F.sha2("text", 256)
+        rows = rows.withColumn("key", F.when(digest.isin(clashing), F.xxhash64(digest)).otherwise(_key(F.col("text"))))
+    else:
+        rows = rows.withColumn("key", _key(F.col("text")))
     copies = info.groupBy("key").agg(F.count("*").alias("copies"))
     runs = stored(rows.select("key", "text").mapInArrow(
         _anchors(length), "key bigint, anchor bigint, start bigint, strings bigint, times bigint"), "anchors").distinct()

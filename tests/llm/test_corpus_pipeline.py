@@ -27,3 +27,14 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert ids == [kept | {100, 101, 102}, kept | {101, 102}, kept | {102}, kept]
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {doc for r in mixed for doc in r.doc_ids} <= kept and sum(r.n_words for r in mixed) > 0
+
+
+def test_rows_that_share_an_id_are_judged_on_their_own(spark, tmp_path):
+    prose = lambda *words: " ".join(words * 12)
+    first, second = prose("the", "cat", "and", "this", "dog"), prose("from", "with", "that", "have", "been")
+    rows = [(5, first), (5, first), (7, first + " "), (7, second), (None, second), (None, prose("they", "were", "not", "there"))]
+    docs = stored(spark.createDataFrame([(*row, "en", "s", 0) for row in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint"), "test")
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        left = [r.text.strip() for r in stage(spark, docs, str(tmp_path)).collect()]
+        assert sorted(left) == sorted({text.strip() for _, text in rows})
+    assert corpus_pipeline.known_languages(spark, docs, str(tmp_path)).count() == 6

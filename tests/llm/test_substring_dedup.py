@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketlake.llm import substring_dedup
 from marketlake.llm.substring_dedup import repeated_passages
@@ -66,3 +67,11 @@ def test_spans_match_brute_force(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_texts_with_the_same_short_key_stay_apart(spark, monkeypatch):
+    texts = ["a" * 30, "b" * 30, "b" * 30, "cd" * 9, "once only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    whole = sorted(map(str, repeated_passages(docs, length=20).collect()))
+    monkeypatch.setattr(substring_dedup, "_key", lambda text: F.ascii(text).cast("bigint") % 2)
+    assert sorted(map(str, repeated_passages(docs, length=20).collect())) == whole
