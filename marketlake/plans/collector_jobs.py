@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake import schemas
 from marketlake.operators import errors, feeds
-from marketlake.session import scratch_path
-from marketlake.sources.tables import Warehouse
+from marketlake.session import configure, scratch_path
+from marketlake.sources.tables import Warehouse, stream_path, table_path
 from marketlake.sources.versioned import newest_version, read_current, read_or, write_version
+from marketlake.streaming import collector_state
 
 
 def feed_state_rebuild(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
@@ -19,6 +21,15 @@ def feed_state_rebuild(spark: SparkSession, root: str, state_root: str | None =
     return read_current(spark, target)
 
 
+def live_collector_state(spark: SparkSession, root: str, state_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Collector state rows kept by a stream over ingest_log; a later run with the same folders goes on from there."""
+    log = configure(spark).readStream.schema(schemas.INGEST_LOG).parquet(stream_path(spark, table_path(root, "ingest_log")))
+    target = state_root or scratch_path(spark, "live-state")
+    collector_state.stream_collector_state(log, target, checkpoint or scratch_path(spark, "live-state-ckpt"),
+                                           available_now=True).awaitTermination()
+    return collector_state.state_table(spark, target).read().drop("seq")
+
+
 def feed_state_guarded(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Folds the log events since the last run at `state_root` into its state, and writes the result there."""
     log = Warehouse(spark, root).ingest_log

@@ -20,7 +20,7 @@ from marketlake.plans.storage_jobs import bars_in_store
 from marketlake.session import scratch_path
 from marketlake.sources.tables import Warehouse, stream_path, table_path
 from marketlake.sources.versioned import read_current, read_or, write_version
-from marketlake.streaming import ingest, slot_stats
+from marketlake.streaming import ingest, rollup, slot_stats
 
 
 def live_bar_ingest(spark: SparkSession, root: str, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -61,14 +61,30 @@ def gap_repair_cycle(spark: SparkSession, root: str, start=None, end=None, now=N
     return gaps.remaining_intervals(read_current(spark, ledger, schemas.DATA_GAPS), bars)
 
 
-def latest_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+def hourly_rollup_refresh(spark: SparkSession, root: str, store_root: str | None = None, rollup_root: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Live ingest that keeps the hourly rollup of the bars up to date; returns the rollup."""
+    store = bars_in_store(spark, Warehouse(spark, root), store_root)
+    table = rollup.rollup_table(spark, rollup_root or scratch_path(spark, "hourly-rollup"))
+    refresh = lambda: rollup.refresh_rollup(store, table)
+    refresh()
+    inbox = stream_path(spark, table_path(root, "payloads"))
+    ingest.stream_prices(spark, inbox, store.root, checkpoint or scratch_path(spark, "rollup-ckpt"), available_now=True,
+                         then=refresh).awaitTermination()
+    return table.read()
+
+
+def latest_snapshot_refresh(spark: SparkSession, root: str, snapshot_root: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Applies everything landed to the snapshot at `snapshot_root`, or to a new copy of the folder's."""
     wh = Warehouse(spark, root)
-    snapshot = scratch_path(spark, "latest_prices")
-    write_version(wh.latest_prices, snapshot)
+    snapshot = ingest.latest_table(spark, snapshot_root or scratch_path(spark, "latest_prices"))
+    if not snapshot.exists():
+        snapshot.write(wh.latest_prices)
     inbox = stream_path(spark, table_path(root, "payloads"))
-    ingest.stream_latest(spark, inbox, lambda: Warehouse(spark, root).item_catalog, snapshot, scratch_path(spark, "latest-ckpt"),
-                         available_now=True).awaitTermination()
-    return read_current(spark, snapshot, schemas.LATEST_PRICES)
+    ingest.stream_latest(spark, inbox, lambda: Warehouse(spark, root).item_catalog, snapshot.root,
+                         checkpoint or scratch_path(spark, "latest-ckpt"), available_now=True).awaitTermination()
+    return snapshot.read()
 
 
 def stream_slot_stats(spark: SparkSession, root: str, lateness: str = "15 minutes") -> DataFrame:

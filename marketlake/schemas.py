@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -147,6 +148,18 @@ COLLECTOR_STATE = _struct(
     ("consecutive_errors", IntegerType()),
 )
 
+HOURLY_ROLLUP = _struct(
+    ("item_id", LongType()),
+    ("hour", TimestampType()),
+    ("bars", LongType()),
+    ("high_priced_bars", LongType()),
+    ("low_priced_bars", LongType()),
+    ("avg_high_price", DoubleType()),
+    ("avg_low_price", DoubleType()),
+    ("high_volume", LongType()),
+    ("low_volume", LongType()),
+)
+
 TABLES = {
     "prices": PRICES,
     "payloads": PAYLOADS,

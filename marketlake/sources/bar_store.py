@@ -116,7 +116,10 @@ class BarStore:
 
     def read_days(self, days: list[dt.date]) -> DataFrame:
         """Stored rows of exactly these UTC days; no other day is opened."""
-        entries = self.manifest().filter(F.col("day").isin(days)).collect() if days else []
+        return self.read_entries(self.manifest().filter(F.col("day").isin(days)).collect() if days else [])
+
+    def read_entries(self, entries: list) -> DataFrame:
+        """Stored rows of these rows of the manifest."""
         if not entries:
             return self.spark.createDataFrame([], STORED)
         return self._read_batches(entries).select(*STORED.fieldNames())

@@ -22,7 +22,7 @@ from marketlake.operators import merge
 from marketlake.session import configure
 from marketlake.sources import payloads as P
 from marketlake.sources.bar_store import BarStore
-from marketlake.sources.versioned import read_current, write_version
+from marketlake.sources.keyed_table import KeyedTable
 
 
 def inbox_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,24 +64,28 @@ def append_new_bars(store: BarStore, bars: DataFrame) -> int:
         return count
 
 
-def _bar_sink(store: BarStore, backfill_only: bool):
+def _bar_sink(store: BarStore, backfill_only: bool, then: Callable[[], object] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         payloads = batch.filter(F.col("kind") == "5m")
         if backfill_only:
             payloads = payloads.filter(P.is_backfill() & F.col("requested_ts").isNotNull())
         append_new_bars(store, P.decode_bars(payloads))
+        if then is not None:
+            then()
     return write
 
 
 def stream_prices(spark: SparkSession, inbox: str, store_root: str, checkpoint: str,
-                  available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+                  available_now: bool = False, processing_time: str = "1 minute",
+                  then: Callable[[], object] | None = None) -> StreamingQuery:
     """Continuous inbox -> decode -> first-arrival append into the bar store.
 
     Restarts resume from `checkpoint` without loss; replays add nothing. With
     `available_now`, everything landed so far is processed and the query stops.
+    `then` is called after each micro-batch, to refresh what depends on the store.
     """
     store = BarStore(spark, store_root)
-    writer = (inbox_stream(spark, inbox).writeStream.foreachBatch(_bar_sink(store, backfill_only=False))
+    writer = (inbox_stream(spark, inbox).writeStream.foreachBatch(_bar_sink(store, False, then))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -94,18 +98,26 @@ def run_backfill(spark: SparkSession, inbox: str, store_root: str, checkpoint: s
     would see the bars that the other is about to commit, and both could store them.
     """
     store = BarStore(spark, store_root)
-    return (inbox_stream(spark, inbox).writeStream.foreachBatch(_bar_sink(store, backfill_only=True))
+    return (inbox_stream(spark, inbox).writeStream.foreachBatch(_bar_sink(store, True))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def latest_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The latest-price snapshot: one row per item."""
+    return KeyedTable(spark, root, schemas.LATEST_PRICES, ["item_id"])
+
+
 def _snapshot_sink(snapshot_root: str, items: Callable[[], DataFrame], by_event_time: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         live = batch.filter(~P.is_backfill())
-        candidates = merge.live_bar_candidates(live).unionByName(merge.quote_candidates(live))
-        spark = batch.sparkSession
-        current = read_current(spark, snapshot_root, schemas.LATEST_PRICES)
-        updated = merge.upsert_latest(current, candidates, items(), by_event_time=by_event_time)
-        write_version(updated, snapshot_root)
+        candidates = merge.live_bar_candidates(live).unionByName(merge.quote_candidates(live)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            known = candidates.join(items().select("item_id"), "item_id", "left_semi")
+            table = latest_table(batch.sparkSession, snapshot_root)
+            current = table.read().join(known.select("item_id").distinct(), "item_id", "left_semi")
+            table.write(merge.upsert_latest(current, known, known.select("item_id").distinct(), by_event_time=by_event_time))
+        finally:
+            candidates.unpersist()
     return write
 
 
@@ -114,8 +126,8 @@ def stream_latest(spark: SparkSession, inbox: str, items: Callable[[], DataFrame
                   processing_time: str = "1 minute") -> StreamingQuery:
     """Keeps the latest-price snapshot current from live bars and quotes, last arrival winning.
 
-    Each micro-batch writes a new snapshot version and readers switch to it;
-    backfill payloads never touch the snapshot. `items` returns the item catalog; it is called for
+    Each micro-batch adds the rows of the items it names to the snapshot (see `latest_table`);
+    backfill payloads never touch it. `items` returns the item catalog; it is called for
     each micro-batch, so items added while the stream runs are not skipped.
     """
     writer = (inbox_stream(spark, inbox).writeStream

@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.operators import errors, feeds, merge, quality
 from marketlake.operators.plain_state import plain_state
 from marketlake.operators.state_fold import fold_state
 from marketlake.plans import collector_jobs, ingest_jobs
 from marketlake.sources import payloads
+from marketlake.sources.tables import Warehouse
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -18,6 +20,7 @@ CASES = [
     (ingest_jobs.payload_quality_report, quality.PAYLOAD_QUALITY_REPORT_SQL),
     (ingest_jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
     (collector_jobs.feed_state_rebuild, feeds.FEED_STATE_REBUILD_SQL),
+    (collector_jobs.live_collector_state, feeds.FEED_STATE_REBUILD_SQL),
     (collector_jobs.feed_state_guarded, feeds.FEED_STATE_GUARDED_SQL),
     (collector_jobs.feed_status, feeds.FEED_STATUS_SQL),
     (collector_jobs.feed_lag, feeds.FEED_LAG_SQL),
@@ -45,10 +48,6 @@ def test_matches_expected_sql(spark, data_dir, folder, job, sql):
 
 @pytest.mark.parametrize("fold", [plain_state, fold_state])
 def test_state_is_independent_of_blocks_and_increments(spark, sf_dir, fold):
-    from pyspark.sql import functions as F
-
-    from marketlake.sources.tables import Warehouse
-
     log = Warehouse(spark, sf_dir).ingest_log
     whole = sorted(rows_of_spark(fold(log)))
     assert whole
@@ -57,3 +56,12 @@ def test_state_is_independent_of_blocks_and_increments(spark, sf_dir, fold):
     first = fold(log.filter(F.col("seq") < middle), block_events=5)
     rest = fold(log.filter(F.col("seq") >= middle), previous=first, block_events=5)
     assert sorted(rows_of_spark(rest)) == whole
+
+
+def test_live_state_goes_on_after_a_restart(spark, sf_dir, tmp_path):
+    log = Warehouse(spark, sf_dir).ingest_log
+    middle = log.approxQuantile("seq", [0.4], 0.0)[0]
+    state = lambda: rows_of_spark(collector_jobs.live_collector_state(spark, str(tmp_path), str(tmp_path / "state"), str(tmp_path / "ckpt")))
+    for part, upto in ((f"seq < {middle}", log.filter(f"seq < {middle}")), (f"seq >= {middle}", log)):
+        log.filter(part).write.mode("append").parquet(str(tmp_path / "ingest_log.parquet"))
+        assert sorted(state(), key=str) == sorted(rows_of_spark(plain_state(upto)), key=str)

@@ -10,7 +10,7 @@ from marketlake.session import scratch_path
 from marketlake.sources import bar_store
 from marketlake.sources.bar_store import BarStore
 from marketlake.sources.tables import Warehouse, stream_path, table_path
-from marketlake.streaming import ingest
+from marketlake.streaming import ingest, rollup
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (stream_jobs.live_bar_ingest, merge.LIVE_BAR_INGEST_SQL),
     (stream_jobs.backfill_load, merge.BACKFILL_LOAD_SQL),
     (stream_jobs.latest_snapshot_refresh, merge.LATEST_SNAPSHOT_REFRESH_SQL),
+    (stream_jobs.hourly_rollup_refresh, merge.HOURLY_ROLLUP_SQL),
 ]
 
 
@@ -115,22 +116,14 @@ def test_dashboard_publishes_every_panel_together(spark, sf_dir):
     assert committed_versions(spark, target) == [1, 2]
 
 
-def test_snapshot_stream_restart_and_replay_change_nothing(spark, sf_dir):
-    from marketlake.sources.versioned import committed_versions, read_current, write_version
-
-    wh = Warehouse(spark, sf_dir)
-    snapshot = scratch_path(spark, "latest-test")
-    write_version(wh.latest_prices, snapshot)
-    inbox = stream_path(spark, table_path(sf_dir, "payloads"))
-    checkpoint = scratch_path(spark, "latest-ckpt-test")
-    ingest.stream_latest(spark, inbox, lambda: wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
-    first = sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES)))
-    versions = committed_versions(spark, snapshot)
-    ingest.stream_latest(spark, inbox, lambda: wh.item_catalog, snapshot, checkpoint, available_now=True).awaitTermination()
-    assert committed_versions(spark, snapshot) == versions
-    ingest.stream_latest(spark, inbox, lambda: wh.item_catalog, snapshot, scratch_path(spark, "latest-ckpt-test"),
-                         available_now=True).awaitTermination()
-    assert sorted(rows_of_spark(read_current(spark, snapshot, schemas.LATEST_PRICES))) == first
+def test_snapshot_stream_restart_and_replay_change_nothing(spark, sf_dir, tmp_path):
+    snapshot, checkpoint = str(tmp_path / "latest"), str(tmp_path / "checkpoint")
+    parts = lambda: len(list((tmp_path / "latest" / "parts").iterdir()))
+    first = sorted(rows_of_spark(stream_jobs.latest_snapshot_refresh(spark, sf_dir, snapshot, checkpoint)))
+    written = parts()
+    assert sorted(rows_of_spark(stream_jobs.latest_snapshot_refresh(spark, sf_dir, snapshot, checkpoint))) == first
+    assert parts() == written
+    assert sorted(rows_of_spark(stream_jobs.latest_snapshot_refresh(spark, sf_dir, snapshot))) == first
 
 
 def _bars(spark, *rows):
@@ -262,3 +255,36 @@ def test_a_writer_keeps_its_newest_versions_only(spark, tmp_path, monkeypatch):
     for n in range(1, 5):
         versioned.write_version(spark.range(n), root)
     assert versioned.committed_versions(spark, root) == [3, 4] and versioned.read_current(spark, root).count() == 4
+
+
+def test_keyed_table_keeps_the_newest_row_of_each_key_when_folded(spark, tmp_path, monkeypatch):
+    from marketlake.sources import keyed_table
+
+    monkeypatch.setattr(keyed_table, "FOLD_AFTER", 3)
+    schema = spark.createDataFrame([], "id int, v string").schema
+    table, expected = keyed_table.KeyedTable(spark, str(tmp_path / "t"), schema, ["id"]), {}
+    assert table.read().count() == 0 and table.note() is None
+    for n, rows in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "z"}, {}, {4: "d"}, {4: "e"}]):
+        table.write(spark.createDataFrame(list(rows.items()), schema), f"note {n}")
+        expected |= rows
+        assert dict(map(tuple, table.read().collect())) == expected and table.note() == f"note {n}"
+    assert len(list((tmp_path / "t" / "parts").iterdir())) < 7
+
+
+def test_rollup_follows_late_bars_and_reads_touched_days_only(spark, tmp_path):
+    store, table = BarStore(spark, str(tmp_path / "store")), rollup.rollup_table(spark, str(tmp_path / "rollup"))
+
+    def same_as_afresh():
+        return sorted(map(tuple, table.read().collect())) == sorted(map(tuple, rollup.hourly_rollup(store.read()).collect()))
+
+    store.append(_bars(spark, (1, 1), (1, 1), (2, 1), (2, 2), (9, 1)))
+    assert rollup.refresh_rollup(store, table) == 3 and same_as_afresh()
+    store.append(_bars(spark, (2, 3)), unique=True)
+    assert rollup.refresh_rollup(store, table) == 1 and same_as_afresh()
+    newest = max((tmp_path / "rollup" / "parts").iterdir(), key=lambda part: part.stat().st_mtime)
+    assert [r.item_id for r in spark.read.parquet(str(newest)).collect()] == [3]
+    # Bars that a compaction takes in before the rollup has seen them are not lost.
+    store.append(_bars(spark, (1, 7)), unique=True)
+    store.compact(dt.datetime(2024, 1, 10))
+    assert rollup.refresh_rollup(store, table) == 2 and same_as_afresh()
+    assert rollup.refresh_rollup(store, table) == 0
