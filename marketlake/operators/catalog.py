@@ -12,8 +12,9 @@ def catalog_changes_history(catalog_payloads: DataFrame) -> DataFrame:
     """Per item and fetch date, the attributes that differ from the item's last earlier entry.
 
     Each date counts with the payload chosen for it. A first appearance and an absence are no change.
+    The decoded rows are checkpointed, so the large bodies are parsed once.
     """
-    decoded = decode_catalog(catalog_payloads)
+    decoded = decode_catalog(catalog_payloads).checkpoint()
     chosen = chosen_payloads(catalog_payloads, decoded.select("arrival", "item_id"))
     entries = decoded.join(chosen.select("arrival", F.col("fetch_date").alias("change_date")), "arrival")
     # At most one row for each fetch date.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from marketlake.operators import catalog, merge, quality
 from marketlake.plans.storage_jobs import bars_in_store
@@ -74,11 +74,11 @@ def catalog_refresh(spark: SparkSession, root: str, now=None, catalog_root: str
     many items were added and updated."""
     wh = Warehouse(spark, root)
     items, incoming = read_or(wh.item_catalog, catalog_root), P.newest_catalog(wh.catalog_payloads)
-    merged = merge.merge_items(items, incoming, now or wh.as_of("catalog_payloads", "received_at"))
-    counts = dict(merge.merge_items_changes(items, incoming).groupBy("action").count().collect())
-    log.info("catalog refresh: %d items added, %d updated", counts.get("added", 0), counts.get("updated", 0))
+    counts = Observation()
+    merged = merge.merge_items(items, incoming, now or wh.as_of("catalog_payloads", "received_at"), counts)
     target = catalog_root or scratch_path(spark, "item_catalog")
     write_version(merged, target)
+    log.info("catalog refresh: %d items added, %d updated", counts.get["added"], counts.get["updated"])
     return read_current(spark, target)
 
 

@@ -93,9 +93,9 @@ def resale_margins(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 def quote_vs_bar_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Quotes against the stored bars and those that the landed payloads add."""
+    """Quotes against the stored bars and those that the landed payloads add; each payload is parsed once."""
     wh = Warehouse(spark, root)
-    added = merge.append_prices(wh.prices, P.decode_bars(wh.payloads), P.resolve_slots(wh.payloads))
+    added = merge.append_prices(wh.prices, P.decode_bars(wh.payloads).checkpoint())
     return trading.quote_vs_bar_drift(P.decode_quotes(wh.payloads), wh.prices.unionByName(added))
 
 
