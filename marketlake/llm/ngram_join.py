@@ -4,7 +4,8 @@ Two sets that are similar enough share a shingle among the rarest few of each. S
 in the groups of their rarest shingles. Length and positional filters thin the pairs out there, and a
 suffix filter and the exact overlap decide each remaining pair once. Equal sets are one from the start.
 Large groups of near copies are joined through their most typical member first; after that, only pairs
-that would join two different components are still looked at.
+that would join two different components are still looked at. A group that is still large is split by
+the same prefix filter: its members' shingles are put in order anew, rare ones in the group first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
@@ -34,6 +35,10 @@ LISTED = 10
 FREQUENT_SHARE = 100_000
 FREQUENT_PART = 200
 
+# Members from which on a group is split, and how often its parts are split again.
+SPLIT_MEMBERS = 32
+SPLITS = 3
+
 _KEY_BYTES = 6
 _PROFILE = 8
 
@@ -230,6 +235,40 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(overlap >= required).select("a", "b")
 
 
+def _in_two_components(placed: DataFrame) -> DataFrame:
+    """The rows of groups whose members lie in several components."""
+    mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low <> high").select("token"))
+    return placed.join(mixed, "token")
+
+
+def _split(placed: DataFrame, sets: DataFrame) -> DataFrame | None:
+    """The groups in `placed` with the large ones split up; None if there is no large group.
+
+    What many members share moves to the end of the group's own order, out of their prefixes, so texts
+    that have only that in common don't meet again. Similar ones do: the prefix filter holds in any order.
+    """
+    who = F.xxhash64("first")
+    groups = placed.groupBy("token").agg(F.count("*").alias("members"), F.bit_xor(who).alias("mark"),
+                                         F.sum(F.shiftright(who, 32)).alias("sum"))
+    # Shingles of one passage tend to have the same members, so one group stands for all of these.
+    large = (groups.filter(F.col("members") > SPLIT_MEMBERS).groupBy("members", "mark", "sum")
+             .agg(F.min("token").alias("token")).select("token"))
+    if large.isEmpty():
+        return None
+    inside = (placed.join(large, "token").select(F.col("token").alias("group"), "first", "component")
+              .join(sets.select("first", "n", "alone", "tokens"), "first")
+              .select("group", "first", "n", "component", "alone", F.explode("tokens").alias("token")))
+    times = inside.groupBy("group", "token").agg(F.count("*").alias("times"))
+    order = Window.partitionBy("group", "first").orderBy("times", "token")
+    again = (inside.join(times, ["group", "token"]).withColumn("at", F.col("alone") + F.row_number().over(order) - 1)
+             .filter((F.col("at") <= F.floor(F.col("n") / OF)) & (F.col("times") > 1))
+             .select(F.xxhash64("group", "token").alias("token"), "first", "n", "at", "component"))
+    small = placed.join(groups.filter(F.col("members") <= SPLIT_MEMBERS).select("token"), "token")
+    return small.select("token", "first", "n", "at", "component").union(_in_two_components(again).select(
+        "token", "first", "n", "at", "component"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For each document the size of its shingle set and its group of near duplicates.
 
@@ -271,9 +310,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Every other pair that meets in a group and lies in two components.
     placed = (prefixes.join(found.withColumnRenamed("node", "first"), "first", "left")
               .withColumn("component", F.coalesce("component", "first")))
-    mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low <> high").select("token"))
-    placed = placed.join(mixed, "token").select("token", "first", "n", "at", "component")
+    placed = stored(_in_two_components(placed).select("token", "first", "n", "at", "component"), "groups")
+    for _ in range(SPLITS):
+        parts = _split(placed, sets)
+        if parts is None:
+            break
+        placed = stored(parts, "groups")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.first") < F.col("y.first")) & (
         F.col("x.component") != F.col("y.component"))
