@@ -35,8 +35,9 @@ LISTED = 10
 FREQUENT_SHARE = 100_000
 FREQUENT_PART = 200
 
-# Members from which on a group is split, and how often its parts are split again.
-SPLIT_MEMBERS = 32
+# A group is split if it has more pairs than so many times the shingles of its members, which splitting
+# has to look at; its parts are split again up to so often.
+SPLIT_GAIN = 1.0
 SPLITS = 3
 
 _KEY_BYTES = 6
@@ -249,10 +250,11 @@ def _split(placed: DataFrame, sets: DataFrame) -> DataFrame | None:
     that have only that in common don't meet again. Similar ones do: the prefix filter holds in any order.
     """
     who = F.xxhash64("first")
-    groups = placed.groupBy("token").agg(F.count("*").alias("members"), F.bit_xor(who).alias("mark"),
-                                         F.sum(F.shiftright(who, 32)).alias("sum"))
+    groups = placed.groupBy("token").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
+                                         F.bit_xor(who).alias("mark"), F.sum(F.shiftright(who, 32)).alias("sum"))
+    is_large = F.col("members") * (F.col("members") - 1) / 2 > F.col("shingles") * SPLIT_GAIN
     # Shingles of one passage tend to have the same members, so one group stands for all of these.
-    large = (groups.filter(F.col("members") > SPLIT_MEMBERS).groupBy("members", "mark", "sum")
+    large = (groups.filter(is_large).groupBy("members", "mark", "sum")
              .agg(F.min("token").alias("token")).select("token"))
     if large.isEmpty():
         return None
@@ -264,7 +266,7 @@ def _split(placed: DataFrame, sets: DataFrame) -> DataFrame | None:
     again = (inside.join(times, ["group", "token"]).withColumn("at", F.col("alone") + F.row_number().over(order) - 1)
              .filter((F.col("at") <= F.floor(F.col("n") / OF)) & (F.col("times") > 1))
              .select(F.xxhash64("group", "token").alias("token"), "first", "n", "at", "component"))
-    small = placed.join(groups.filter(F.col("members") <= SPLIT_MEMBERS).select("token"), "token")
+    small = placed.join(groups.filter(~is_large).select("token"), "token")
     return small.select("token", "first", "n", "at", "component").union(_in_two_components(again).select(
         "token", "first", "n", "at", "component"))
 

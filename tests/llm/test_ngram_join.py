@@ -75,7 +75,7 @@ def test_long_texts_hash_like_short_ones(monkeypatch):
 
 
 def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "SPLIT_MEMBERS", 3)
+    monkeypatch.setattr(ngram_join, "SPLIT_GAIN", 0.01)
     for seed in (3, 4):
         rows = invented(seed)
         assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())) == brute_force(rows)
@@ -89,6 +89,7 @@ def test_texts_of_common_blocks_give_few_candidates(spark, monkeypatch):
         return verified(pairs, sets)
 
     monkeypatch.setattr(ngram_join, "_verified", counted)
+    monkeypatch.setattr(ngram_join, "SPLIT_GAIN", 0.2)
     blocks = [" ".join(f"b{block}w{i}" for i in range(40)) for block in range(16)]
     for size in (400, 800):
         # Two of the blocks and a few words of the text's own: most texts have one block in common.
