@@ -250,9 +250,12 @@ def _split(placed: DataFrame, sets: DataFrame) -> DataFrame | None:
     that have only that in common don't meet again. Similar ones do: the prefix filter holds in any order.
     """
     who = F.xxhash64("first")
-    groups = placed.groupBy("token").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
-                                         F.bit_xor(who).alias("mark"), F.sum(F.shiftright(who, 32)).alias("sum"))
-    is_large = F.col("members") * (F.col("members") - 1) / 2 > F.col("shingles") * SPLIT_GAIN
+    groups = placed.groupBy("token", "component").agg(
+        F.count("*").alias("n"), F.sum("n").alias("shingles"), F.bit_xor(who).alias("mark"), F.sum(F.shiftright(who, 32)).alias("sum"),
+    ).groupBy("token").agg(F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("own"), F.sum("shingles").alias("shingles"),
+                           F.bit_xor("mark").alias("mark"), F.sum("sum").alias("sum"))
+    # Only members of different components make pairs.
+    is_large = (F.col("members") * F.col("members") - F.col("own")) / 2 > F.col("shingles") * SPLIT_GAIN
     # Shingles of one passage tend to have the same members, so one group stands for all of these.
     large = (groups.filter(is_large).groupBy("members", "mark", "sum")
              .agg(F.min("token").alias("token")).select("token"))
@@ -312,7 +315,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Every other pair that meets in a group and lies in two components.
     placed = (prefixes.join(found.withColumnRenamed("node", "first"), "first", "left")
               .withColumn("component", F.coalesce("component", "first")))
-    placed = stored(_in_two_components(placed).select("token", "first", "n", "at", "component"), "groups")
+    placed = _in_two_components(placed).select("token", "first", "n", "at", "component")
     for _ in range(SPLITS):
         parts = _split(placed, sets)
         if parts is None:
