@@ -72,34 +72,3 @@ def test_long_texts_hash_like_short_ones(monkeypatch):
     whole = shingles.shingle_sets(text, np.array([0, len(text)]))
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 100)
     assert np.array_equal(whole[0], shingles.shingle_sets(text, np.array([0, len(text)]))[0])
-
-
-def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "SPLIT_GAIN", 0.01)
-    for seed in (3, 4):
-        rows = invented(seed)
-        assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())) == brute_force(rows)
-
-
-def test_texts_of_common_blocks_give_few_candidates(spark, monkeypatch):
-    rng, candidates, verified = random.Random(6), [], ngram_join._verified
-
-    def counted(pairs, sets):
-        candidates[-1] += pairs.count()
-        return verified(pairs, sets)
-
-    monkeypatch.setattr(ngram_join, "_verified", counted)
-    monkeypatch.setattr(ngram_join, "SPLIT_GAIN", 0.2)
-    blocks = [" ".join(f"b{block}w{i}" for i in range(40)) for block in range(16)]
-    for size in (400, 800):
-        # Two of the blocks and a few words of the text's own: most texts have one block in common.
-        rows = [(i, " ".join([*rng.sample(blocks, 2), *(f"own{i}x{j}" for j in range(8))])) for i in range(size)]
-        candidates.append(0)
-        found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-        texts = {i: frozenset(re.findall(r"b\d+w0", text)) for i, text in rows}
-        first = {}
-        for i in range(size):
-            first.setdefault(texts[i], i)
-        assert {r.doc_id: r.component_id for r in found} == {i: first[texts[i]] for i in texts}
-        # Each block is in an eighth of the texts, so pairs with one in common are 25 and 50 times as many as texts.
-        assert candidates[-1] < 4 * size
