@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import ratio_pct, volume
-from marketlake.functions.time import floor_to, minutes_between, ts
+from marketlake.functions.time import floor_to, minutes_between, plus, ts
 from marketlake.operators.bars import first_arrival, in_last
 from marketlake.operators.sql_parts import BARS_CTE
 
@@ -86,6 +86,28 @@ def resale_margins(latest: DataFrame, items: DataFrame, prices: DataFrame, now)
         ((high - low) * units).alias("potential_profit"))
 
 
+def resale_backtest(prices: DataFrame, items: DataFrame) -> DataFrame:
+    """What buying each item at the mean low price of every past buy-limit period, and selling at the mean high
+    price of the next one, would have earned.
+
+    The units are bounded by the buy limit and by what was traded on each side. Fees are not deducted.
+    """
+    period = floor_to("timestamp", BUY_LIMIT_PERIOD).alias("period")
+    periods = first_arrival(prices).groupBy("item_id", period).agg(
+        F.avg("avg_low_price").alias("buy"), F.avg("avg_high_price").alias("sell"),
+        F.sum("low_price_volume").alias("bought"), F.sum("high_price_volume").alias("sold"))
+    # At most six rows for each day of an item's history, so a window stays small.
+    following = F.lead(F.struct("period", "sell", "sold")).over(Window.partitionBy("item_id").orderBy("period"))
+    trades = (periods.withColumn("next", following).filter(F.col("next.period") == plus(F.col("period"), BUY_LIMIT_PERIOD))
+              .join(items.select("item_id", "name", "buy_limit"), "item_id")
+              .withColumn("units", F.least("buy_limit", F.coalesce("bought", F.lit(0)), F.coalesce("next.sold", F.lit(0))))
+              .withColumn("profit", F.col("units") * (F.col("next.sell") - F.col("buy")))
+              .filter("units > 0 and profit is not null"))
+    return trades.groupBy("item_id").agg(
+        F.first("name").alias("name"), F.count("*").alias("trades"), F.count_if(F.col("next.sell") > F.col("buy")).alias("winning_trades"),
+        F.sum("units").alias("units"), F.sum("profit").alias("profit"), F.min("profit").alias("worst_trade"))
+
+
 def quote_vs_bar_drift(quotes: DataFrame, prices: DataFrame) -> DataFrame:
     """Per item and hour, the mean distance of the quotes from the mean bar price, in percent.
 
@@ -165,3 +187,20 @@ SELECT item_id, name, margin, 100.0 * margin / nullif(low, 0) AS margin_pct,
        (epoch_us(now) - epoch_us(quoted_at)) / 6e7 AS quote_age_minutes, units, margin * units AS potential_profit
 FROM offers, as_of
 """
+
+RESALE_BACKTEST_SQL = BARS_CTE + """,
+periods AS (
+    SELECT item_id, time_bucket(INTERVAL 4 HOUR, ts, TIMESTAMP '1970-01-01') AS period, avg(avg_low_price) AS buy, avg(avg_high_price) AS sell,
+           coalesce(sum(low_price_volume), 0) AS bought, coalesce(sum(high_price_volume), 0) AS sold
+    FROM bars GROUP BY ALL
+),
+trades AS (
+    SELECT a.item_id, i.name, a.buy, b.sell, least(coalesce(i.buy_limit, 9223372036854775807), a.bought, b.sold) AS units
+    FROM periods a JOIN periods b ON b.item_id = a.item_id AND b.period = a.period + INTERVAL 4 HOUR
+    JOIN item_catalog i ON i.item_id = a.item_id
+    WHERE a.buy IS NOT NULL AND b.sell IS NOT NULL
+)
+SELECT item_id, name, count(*) AS trades, count(*) FILTER (sell > buy) AS winning_trades, CAST(sum(units) AS BIGINT) AS units,
+       sum(units * (sell - buy)) AS profit, min(units * (sell - buy)) AS worst_trade
+FROM trades WHERE units > 0 GROUP BY item_id, name
+"""

@@ -10,7 +10,7 @@ from marketlake.operators import errors, feeds
 from marketlake.session import configure, scratch_path
 from marketlake.sources.tables import Warehouse, stream_path, table_path
 from marketlake.sources.versioned import newest_version, read_current, read_or, write_version
-from marketlake.streaming import collector_state
+from marketlake.streaming import alerts, collector_state
 
 
 def feed_state_rebuild(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
@@ -30,6 +30,14 @@ def live_collector_state(spark: SparkSession, root: str, state_root: str | None
     return collector_state.state_table(spark, target).read().drop("seq")
 
 
+def collector_alerts(spark: SparkSession, root: str, alerts_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Error alerts kept by a stream over ingest_log; a later run with the same folders goes on from there."""
+    log = configure(spark).readStream.schema(schemas.INGEST_LOG).parquet(stream_path(spark, table_path(root, "ingest_log")))
+    target = alerts_root or scratch_path(spark, "alerts")
+    alerts.stream_alerts(log, target, checkpoint or scratch_path(spark, "alerts-ckpt"), available_now=True).awaitTermination()
+    return alerts.AlertBook(spark, target).read()
+
+
 def feed_state_guarded(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Folds the log events since the last run at `state_root` into its state, and writes the result there."""
     log = Warehouse(spark, root).ingest_log

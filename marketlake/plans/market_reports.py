@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import bars, catalog, market, merge, trading
+from marketlake.operators import bars, catalog, comovement, forecast, market, merge, trading
 from marketlake.sources import payloads as P
 from marketlake.sources.tables import Warehouse
 
@@ -101,3 +103,18 @@ def quote_vs_bar_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_changes_history(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_changes_history(Warehouse(spark, root).catalog_payloads)
+
+
+def resale_backtest(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return trading.resale_backtest(wh.prices, wh.item_catalog)
+
+
+def co_moving_items(spark: SparkSession, root: str, k: int = 10, min_hours: int = 30) -> DataFrame:
+    return comovement.co_moving_items(Warehouse(spark, root).prices, k, min_hours)
+
+
+def price_forecast(spark: SparkSession, root: str, origin=None) -> DataFrame:
+    """Forecasts a day from `origin` on, by default the newest day with bars, so that they can be compared."""
+    wh = Warehouse(spark, root)
+    return forecast.price_forecast(wh.prices, origin or wh.as_of() - dt.timedelta(hours=forecast.HOURS_AHEAD))

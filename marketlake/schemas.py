@@ -148,6 +148,16 @@ COLLECTOR_STATE = _struct(
     ("consecutive_errors", IntegerType()),
 )
 
+COLLECTOR_ALERTS = _struct(
+    ("collector_name", StringType()),
+    ("first_seq", LongType()),
+    ("opened_at", TimestampType()),
+    ("errors", LongType()),
+    ("last_error_message", StringType()),
+    ("escalated_at", TimestampType()),
+    ("closed_at", TimestampType()),
+)
+
 HOURLY_ROLLUP = _struct(
     ("item_id", LongType()),
     ("hour", TimestampType()),

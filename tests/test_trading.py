@@ -6,7 +6,7 @@ import json
 import pytest
 
 from marketlake import schemas
-from marketlake.operators import catalog, errors, trading
+from marketlake.operators import catalog, comovement, errors, forecast, trading
 from marketlake.plans import collector_jobs, market_reports
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -31,7 +31,9 @@ def _prices(spark, *rows):
     (market_reports.hourly_candles, trading.HOURLY_CANDLES_SQL),
     (market_reports.market_price_index, trading.MARKET_PRICE_INDEX_SQL),
     (market_reports.resale_margins, trading.RESALE_MARGINS_SQL),
-], ids=["candles", "index", "margins"])
+    (market_reports.resale_backtest, trading.RESALE_BACKTEST_SQL),
+    (market_reports.co_moving_items, comovement.CO_MOVING_ITEMS_SQL),
+], ids=["candles", "index", "margins", "backtest", "comovement"])
 def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     assert_same(rows_of_spark(job(spark, root)), rows_of_sql(duck(root), sql))
@@ -120,3 +122,45 @@ def test_refresh_log_judges_each_payload_by_the_catalog_before_it(spark, tmp_pat
     assert run() == [(1, 0, 0, 1), (0, 1, 0, 1), (0, 0, 0, 1), (1, 1, 1, 2)]
     assert sorted((r.item_id, r.name) for r in read_current(spark, target).collect()) == [(4, "Rush"), (5, "Moss")]
     assert run() == [(0, 1, 1, 2), (0, 1, 0, 2), (0, 0, 0, 2), (0, 2, 1, 2)]
+
+
+def test_backtest_sells_in_the_very_next_period(spark):
+    # Periods start at 08:00, 12:00 and so on; the fourth one is missing.
+    rows = _prices(spark, (0, 1, 9, 10, 5), (240, 1, 13, 20, 3), (480, 1, 15, None, 9), (960, 1, 99, 1, 9),
+                   (0, 2, 5, 5, 5), (240, 2, 5, 5, 0), (0, 3, 1, 0, 4), (240, 3, 2, 0, 4))
+    items = spark.createDataFrame([(1, "tin ", 4), (2, "ash", None), (3, "oak", None)], "item_id bigint, name string, buy_limit int")
+    got = sorted(tuple(r) for r in trading.resale_backtest(rows, items).collect())
+    assert got == [(1, "tin ", 2, 1, 6, 3 * 3.0 - 3 * 5.0, -15.0), (3, "oak", 1, 1, 4, 8.0, 8.0)]
+
+
+def test_comovement_is_the_same_for_any_tiling(spark):
+    # Items 1 and 2 move alike at different prices, 3 moves against them, 4 stands still.
+    steps = [0, 1, 3, 2, 4, 3, 6, 5]
+    rows = _prices(spark, *[(60 * h, item, price(s), None, 1) for h, s in enumerate(steps) for item, price in
+                            [(1, lambda s: 100 * 2 ** s), (2, lambda s: 700 * 2 ** s), (3, lambda s: 2 ** (20 - s)), (4, lambda s: 8)]])
+    expected = [(1, 1, 2, 7, 1.0), (1, 2, 3, 7, -1.0), (2, 1, 1, 7, 1.0), (2, 2, 3, 7, -1.0), (3, 1, 1, 7, -1.0), (3, 2, 2, 7, -1.0)]
+    for tile_items in (1, 2, 100):
+        got = comovement.co_moving_items(rows, min_hours=7, tile_items=tile_items).collect()
+        assert sorted(tuple(r) for r in got) == expected
+    assert comovement.co_moving_items(rows, min_hours=8).count() == 0
+
+
+def test_forecast_knows_nothing_of_the_day_it_forecasts(spark):
+    past = [(-60 * 24 * 300, 1, 50, None, 1), (-120, 2, 100, None, 1), (-5, 2, 400, None, 1), (-1, 2, None, 7, 1), (-5, 3, 0, None, 1)]
+    future = [(0, 2, 10, None, 1), (30, 2, 20, None, 1), (23 * 60, 1, 5, None, 1), (24 * 60, 1, 9, None, 1), (0, 4, 5, None, 1)]
+    known = forecast.price_forecast(_prices(spark, *past, *future), T0).collect()
+    blind = forecast.price_forecast(_prices(spark, *past), T0).collect()
+    key = ["item_id", "hour", "forecast_price", "last_price"]
+    assert sorted([r[c] for c in key] for r in known) == sorted([r[c] for c in key] for r in blind)
+    assert len(known) == 48 and {r.last_price for r in known if r.item_id == 2} == {400}
+    assert {(r.item_id, r.hour, r.actual_price) for r in known if r.actual_price} == {(2, naive(0), 15.0), (1, naive(23 * 60), 5.0)}
+    assert all(r.forecast_price == pytest.approx(50) for r in known if r.item_id == 1)
+    assert all(100 < r.forecast_price < 400 for r in known if r.item_id == 2)
+
+
+@pytest.mark.parametrize("folder,allowed", [("sf0.01", 1.05), ("sf0.1", 0.98)])
+def test_forecasts_beat_the_last_price(spark, data_dir, folder, allowed):
+    rows = market_reports.price_forecast(spark, f"{data_dir}/{folder}").filter("actual_price is not null")
+    error, last = rows.selectExpr("avg(abs(forecast_price - actual_price) / actual_price)",
+                                  "avg(abs(last_price - actual_price) / actual_price)").first()
+    assert rows.count() >= 1000 and error <= allowed * last
