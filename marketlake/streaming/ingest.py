@@ -25,12 +25,15 @@ from marketlake.sources.bar_store import BarStore
 from marketlake.sources.keyed_table import KeyedTable
 
 
-def inbox_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def inbox_stream(spark: SparkSession, inbox: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed payloads as a stream, with the declared schema.
 
-    `inbox` is a folder (or glob) that landing jobs add Parquet files to.
+    `inbox` is a folder (or glob) that landing jobs add Parquet files to, or a stream with the same
+    columns, such as raw response files (see `sources.responses`).
     """
     configure(spark)
+    if isinstance(inbox, DataFrame):
+        return inbox
     reader = spark.readStream.schema(schemas.PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -75,7 +78,7 @@ def _bar_sink(store: BarStore, backfill_only: bool, then: Callable[[], object] |
     return write
 
 
-def stream_prices(spark: SparkSession, inbox: str, store_root: str, checkpoint: str,
+def stream_prices(spark: SparkSession, inbox: str | DataFrame, store_root: str, checkpoint: str,
                   available_now: bool = False, processing_time: str = "1 minute",
                   then: Callable[[], object] | None = None) -> StreamingQuery:
     """Continuous inbox -> decode -> first-arrival append into the bar store.
@@ -91,7 +94,7 @@ def stream_prices(spark: SparkSession, inbox: str, store_root: str, checkpoint:
     return writer.start()
 
 
-def run_backfill(spark: SparkSession, inbox: str, store_root: str, checkpoint: str) -> StreamingQuery:
+def run_backfill(spark: SparkSession, inbox: str | DataFrame, store_root: str, checkpoint: str) -> StreamingQuery:
     """Loads every landed backfill bar payload (slot = requested slot), then stops.
 
     Must not run at the same time as `stream_prices` on the same store: neither
@@ -121,7 +124,7 @@ def _snapshot_sink(snapshot_root: str, items: Callable[[], DataFrame], by_event_
     return write
 
 
-def stream_latest(spark: SparkSession, inbox: str, items: Callable[[], DataFrame], snapshot_root: str, checkpoint: str,
+def stream_latest(spark: SparkSession, inbox: str | DataFrame, items: Callable[[], DataFrame], snapshot_root: str, checkpoint: str,
                   available_now: bool = False, by_event_time: bool = False,
                   processing_time: str = "1 minute") -> StreamingQuery:
     """Keeps the latest-price snapshot current from live bars and quotes, last arrival winning.
