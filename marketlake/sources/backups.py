@@ -23,13 +23,18 @@ _MANIFEST = "backup string, made_at timestamp, table_name string, columns string
 REPORT = "table_name string, rows bigint, restored_rows bigint, differing_rows bigint, bytes bigint"
 
 
-def differing_rows(left: DataFrame, right: DataFrame) -> int:
-    """How many rows only one side holds, copies counted; nulls are equal. Columns must agree in name and type."""
+def compare_rows(left: DataFrame, right: DataFrame) -> tuple[int, int, int]:
+    """(rows of left, rows of right, rows that only one side holds), from one pass over both.
+
+    Copies count and nulls are equal. Where columns differ in name, order or type, every row differs.
+    """
     if left.dtypes != right.dtypes:
-        return left.count() + right.count()
-    sides = left.withColumn("copies", F.lit(1)).unionByName(right.withColumn("copies", F.lit(-1)))
-    surplus = sides.groupBy(*left.columns).agg(F.abs(F.sum("copies")).alias("surplus"))
-    return surplus.agg(F.coalesce(F.sum("surplus"), F.lit(0))).first()[0]
+        sizes = left.count(), right.count()
+        return *sizes, sum(sizes)
+    sides = left.withColumn("side", F.lit(1)).unionByName(right.withColumn("side", F.lit(-1)))
+    counts = sides.groupBy(*left.columns).agg(F.count_if(F.col("side") > 0).alias("ours"), F.count_if(F.col("side") < 0).alias("theirs"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return tuple(counts.agg(total("ours"), total("theirs"), total(F.abs(F.col("ours") - F.col("theirs")))).first())
 
 
 class Backups:
@@ -102,8 +107,7 @@ def verified_backup(backups: Backups, tables: dict[str, DataFrame], now: dt.date
     backup = backups.write(tables, now)
     restored = backups.restore(restore_root, backup)
     size = {row.table_name: row.bytes for row in backups.manifest().filter(F.col("backup") == backup).collect()}
-    report = [(name, rows.count(), restored[name].count(), differing_rows(rows, restored[name]), size[name])
-              for name, rows in tables.items()]
+    report = [(name, *compare_rows(rows, restored[name]), size[name]) for name, rows in tables.items()]
     if not any(row[3] for row in report):
         backups.expire(to_utc(now) - dt.timedelta(days=retention_days))
     delete(backups.spark, restore_root)

@@ -26,6 +26,7 @@ def test_flagship_pushes_time_filter_and_broadcasts_catalog(spark, sf_dir):
 
 REPORTS = [
     market_reports.top_volume_items, market_reports.widest_spreads, market_reports.volume_change,
+    market_reports.resale_backtest, market_reports.price_forecast,
     market_reports.item_daily_rollup, monitoring.presence_heatmap, monitoring.item_gap_runs,
     monitoring.missing_slots_day, monitoring.monitoring_snapshot, ingest_jobs.decode_bars, ingest_jobs.append_prices,
     ingest_jobs.read_payloads, ingest_jobs.check_constraints, collector_jobs.backfill_progress_report,

@@ -30,7 +30,7 @@ def test_repaired_tables_break_no_rule_and_lose_no_row(spark, data_dir, folder,
     assert [(r.quarantined_rows, r.remaining_rows) for r in again] == [(0, row[3]) for row in first]
     for name, rows in tables.items():
         moved = read_current(spark, f"{target}/quarantine/{name}").select(*rows.columns)
-        assert backups.differing_rows(getattr(wh, name), rows.unionByName(moved)) == 0
+        assert backups.compare_rows(getattr(wh, name), rows.unionByName(moved))[2] == 0
 
 
 def test_the_earliest_of_repeated_bars_stays_whole(spark):
@@ -40,8 +40,8 @@ def test_the_earliest_of_repeated_bars_stays_whole(spark):
     repaired = repair.repair_prices(spark.createDataFrame(rows, schemas.PRICES))
     kept = spark.createDataFrame([rows[0], rows[4], rows[5]], schemas.PRICES)
     moved = spark.createDataFrame([rows[1], rows[2], rows[3]], schemas.PRICES)
-    assert backups.differing_rows(repaired.kept, kept) == 0
-    assert backups.differing_rows(repaired.quarantined.drop("rule"), moved) == 0
+    assert backups.compare_rows(repaired.kept, kept)[2] == 0
+    assert backups.compare_rows(repaired.quarantined.drop("rule"), moved)[2] == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -54,9 +54,9 @@ def test_a_backup_restores_every_row(spark, data_dir, folder):
 
 def test_copies_nulls_and_types_count_as_differences(spark):
     left = spark.createDataFrame([(1, None)] * 3 + [(2, "a"), (3, "b")], "x int, y string")
-    assert backups.differing_rows(left, spark.createDataFrame([(1, None), (2, "a"), (3, "B")], "x int, y string")) == 4
-    assert backups.differing_rows(left, left) == 0
-    assert backups.differing_rows(left, left.withColumn("x", left.x.cast("bigint"))) == 10
+    assert backups.compare_rows(left, spark.createDataFrame([(1, None), (2, "a"), (3, "B")], "x int, y string"))[2] == 4
+    assert backups.compare_rows(left, left) == (5, 5, 0)
+    assert backups.compare_rows(left, left.withColumn("x", left.x.cast("bigint")))[2] == 10
 
 
 def test_damage_is_found_and_old_backups_expire(spark, tmp_path, monkeypatch):

@@ -6,7 +6,7 @@ import os
 from marketlake import schemas
 from marketlake.operators import merge
 from marketlake.sources import payloads as P
-from marketlake.sources.backups import differing_rows
+from marketlake.sources.backups import compare_rows
 from marketlake.sources.bar_store import BarStore
 from marketlake.sources.responses import read_responses, response_path
 from marketlake.streaming import ingest
@@ -37,7 +37,7 @@ def test_files_read_like_the_payloads_they_hold(spark, data_dir, tmp_path):
         (tmp_path / name).write_text("{}")
     files = read_responses(spark, str(tmp_path))
     assert files.dtypes == table.dtypes
-    assert differing_rows(files.drop("arrival"), table.drop("arrival")) == 0
+    assert compare_rows(files.drop("arrival"), table.drop("arrival"))[2] == 0
     assert files.select("arrival").distinct().count() == table.count()
 
 
@@ -52,4 +52,4 @@ def test_ingest_of_files_goes_on_after_a_restart(spark, data_dir, tmp_path):
     expected = merge.first_arrivals(P.decode_bars(table.filter("kind = '5m'")))
     keys = ["timestamp", "item_id"]
     assert store.read().count() > 0
-    assert differing_rows(store.read().select(*keys), expected.select(*keys)) == 0
+    assert compare_rows(store.read().select(*keys), expected.select(*keys))[2] == 0

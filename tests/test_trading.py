@@ -6,7 +6,7 @@ import json
 import pytest
 
 from marketlake import schemas
-from marketlake.operators import catalog, comovement, errors, forecast, trading
+from marketlake.operators import catalog, comovement, errors, forecast, gaps, market, trading
 from marketlake.plans import collector_jobs, market_reports
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -124,6 +124,34 @@ def test_refresh_log_judges_each_payload_by_the_catalog_before_it(spark, tmp_pat
     assert run() == [(0, 1, 1, 2), (0, 1, 0, 2), (0, 0, 0, 2), (0, 2, 1, 2)]
 
 
+def test_daily_rollup_counts_a_repeated_bar_once(spark):
+    # T0 is 08:00, so 16 hours later the next day begins.
+    rows = _prices(spark, (0, 1, 10, None, 2), (5, 1, 20, 4, None), (16 * 60, 1, None, None, 3), (0, 2, 0, 0, 0))
+    again = rows.filter("item_id = 1").selectExpr("timestamp", "item_id", "99 avg_high_price", "99 avg_low_price",
+                                                  "99 high_price_volume", "99 low_price_volume", "inserted_at + interval 1 hour inserted_at")
+    day = T0.date()
+    got = sorted(tuple(r) for r in market.item_daily_rollup(rows.unionByName(again)).collect())
+    assert got == [(1, day, 2, naive(0), naive(5), 15.0, 4.0, 4), (1, day + dt.timedelta(days=1), 1, naive(960), naive(960), None, None, 6),
+                   (2, day, 1, naive(0), naive(0), 0.0, 0.0, 0)]
+
+
+def test_only_a_far_off_spread_of_an_often_priced_item_is_an_outlier(spark):
+    usual = [(5 * i, item, 100 + i % 2, 90, 1) for i in range(40) for item in (1, 2)]
+    rows = _prices(spark, *usual, (200, 1, 500, 90, 1), (200, 2, None, 90, 1), *[(5 * i, 3, 10, 9, 1) for i in range(8)], (40, 3, 999, 1, 1))
+    got = market.spread_outliers(rows, at(300)).collect()
+    assert [(r.timestamp, r.item_id, r.spread) for r in got] == [(naive(200), 1, 410)]
+    assert got[0].z_score == pytest.approx((410 - got[0].mean_spread) / got[0].spread_stddev) and got[0].z_score > 6
+    assert market.spread_outliers(rows, at(200 + 24 * 60)).count() == 0
+
+
+def test_ledger_trend_keeps_statuses_apart(spark):
+    ledger = [(1, 7, 10, "open", 2, 0), (2, 7, 15, "open", None, 1), (3, None, 5, "open", 1, 2), (4, 8, 5, "Open", 1, 3), (5, 8, 5, None, 1, 960)]
+    rows = [dict(gap_id=g, item_id=item, duration_minutes=length, status=status, missing_intervals=missing, detected_at=at(minute))
+            for g, item, length, status, missing, minute in ledger]
+    got = {(str(r.day), r.status): tuple(r)[2:] for r in gaps.gap_ledger_trend(spark.createDataFrame(rows, schemas.DATA_GAPS)).collect()}
+    assert got == {("2024-03-05", "open"): (3, 1, 3, 30), ("2024-03-05", "Open"): (1, 1, 1, 5), ("2024-03-06", None): (1, 1, 1, 5)}
+
+
 def test_backtest_sells_in_the_very_next_period(spark):
     # Periods start at 08:00, 12:00 and so on; the fourth one is missing.
     rows = _prices(spark, (0, 1, 9, 10, 5), (240, 1, 13, 20, 3), (480, 1, 15, None, 9), (960, 1, 99, 1, 9),
