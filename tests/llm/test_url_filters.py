@@ -1,5 +1,8 @@
 import random
+import re
+from collections import Counter
 
+from marketlake.llm import url_filters
 from marketlake.llm.components import connected_components
 from marketlake.llm.url_filters import RULES, judge_urls, page_aliases
 
@@ -54,3 +57,54 @@ def test_blocks_reach_aliases_but_not_explicitly_allowed_ones(spark):
     htmls[4] += '<link rel=canonical href="http://e.net/6">'
     verdicts = {i: v[3] for i, v in judged(spark, urls, htmls).items()}
     assert verdicts == {0: "block", 1: "block", 2: "block", 3: "allow", 4: "block", 5: "block"}
+
+
+def _judge_plainly(pages, rules):
+    """(page_id, host, path, rule, verdict) by loops over all pages, rules and links."""
+    def split(url):
+        if url is None or "://" not in url:
+            return "", "", None
+        host, path, query = re.match(r"([^/?#]*)([^?#]*)(\?[^#]*)?", url.split("://", 1)[1]).groups()
+        return host.lower(), path, host.lower() + path + (query or "")
+
+    def rule_of(host, path):
+        fitting = [(-len(h + p), verdict, h + p) for h, p, verdict in rules
+                   if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return min(fitting)[1:] if fitting else (None, None)
+
+    groups = []
+    for _, url, html in pages:
+        link = re.search(r'(?:href|url)="?([^"]+)"', html or "")
+        if link and split(url)[2] and split(link[1])[2]:
+            ends = {split(url)[2], split(link[1])[2]}
+            touching = [group for group in groups if group & ends]
+            groups = [group for group in groups if not group & ends] + [ends.union(*touching)]
+    blocked = {address for group in groups for address in group
+               if any(rule_of(*split("http://" + other)[:2])[0] == "block" for other in group)}
+    for page_id, url, _ in pages:
+        host, path, address = split(url)
+        verdict, rule = rule_of(host, path)
+        yield page_id, host, path, rule, verdict or ("block" if address in blocked else "allow")
+
+
+def test_whole_report_matches_loops_over_pages_rules_and_links(spark, tmp_path):
+    # Made-up pages, many of which link to each other, are repeated or lack a usable URL.
+    chance = random.Random(5)
+    hosts = ["example.org", "www.Example.org", "shop.com", "a.shop.com", "misc.net", "notorg", "x.net"]
+    urls = [f"https://{host}{path}" for host in hosts for path in ("", "/es/1", "/en/1", "/en/12?q=/es/", "/fr/a", "/de/b#top", "/zz")]
+    links = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    pages = [(i, chance.choice(urls), chance.choice(links).format(chance.choice(urls)) if chance.random() < 0.4 else chance.choice([None, "", "<p>"]))
+             for i in range(60)]
+    pages += [(60, None, None), (61, "no scheme/es/", links[0].format(urls[0])), (62, "://", ""), pages[0], pages[0]]
+    schema = "page_id bigint, url string, html string"
+    spark.createDataFrame(pages, schema).selectExpr("*", "'x' host", "1 verdict").write.parquet(str(tmp_path / "pages.parquet"))
+    got = url_filters.url_report(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict").collect()
+    expected = list(_judge_plainly(pages, url_filters.RULES))
+    assert Counter(map(tuple, got)) == Counter(expected)
+    by_alias = [row for row in expected if row[3] is None and row[4] == "block"]
+    assert by_alias and len({row[4] for row in expected}) == 2
+
+
+def test_report_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert url_filters.url_report(spark, str(tmp_path)).count() == 0
